@@ -92,7 +92,7 @@ def scaled_rows(
 ) -> DataFrame:
     """Complete rows with the scaled features added as ``_s0 .. _s{k-1}``."""
     rows = complete_rows(products, roles)
-    xs = scaled([F.col(c) for c in roles.numeric], deviations)
+    xs = scaled(roles.numeric, deviations)
     return rows.select(
         "*", *[x.alias(name) for x, name in zip(xs, scaled_names(len(roles.numeric)))]
     )

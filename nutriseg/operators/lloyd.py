@@ -7,6 +7,11 @@ grouped average per cluster.  The aggregate is partial per task, so only
 ``k`` rows per task cross the shuffle and only ``k`` centres reach the driver.
 Centres stay literals in the plan, so the lineage does not grow with the
 iterations.
+
+Several models (for example one per k of a sweep) can iterate together: each
+row is paired with its nearest centre of every active model and one grouped
+aggregate over ``(model, cluster)`` updates them all, so a sweep costs one scan
+per update instead of one per model and update.
 """
 
 from __future__ import annotations
@@ -17,70 +22,143 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nutriseg.functions.geometry import euclidean, nearest_centre
+from nutriseg.operators.silhouette import ClusterMoments
 
 MAX_ITER = 20
 TOL = 1e-4
+# Centres evaluated together in one fused pass (see pass_groups).
+CENTRES_PER_PASS = 12
+
+Centres = tuple[tuple[int, tuple[float, ...]], ...]
 
 
 @dataclass(frozen=True)
 class LloydResult:
-    centres: tuple[tuple[int, tuple[float, ...]], ...]
+    centres: Centres
     iterations: int
     sizes: dict[int, int]
     costs: dict[int, float]
+    moments: list[ClusterMoments]
 
 
-def _label(rows: DataFrame, xcols: list[str], centres) -> DataFrame:
-    near = nearest_centre([F.col(x) for x in xcols], centres)
-    return rows.select(*xcols, near.alias("_near")).select(
-        *xcols, F.col("_near.cluster").alias("_c"), F.col("_near.distance").alias("_d")
-    )
-
+def _normalise(start) -> Centres:
+    centres = tuple(sorted((int(k), tuple(float(v) for v in c)) for k, c in start))
+    if not centres:
+        raise ValueError("no start centres")
+    return centres
 
-def _update(rows: DataFrame, xcols: list[str], centres):
-    """One Lloyd update: new centre per cluster (empty clusters keep theirs)."""
-    agg = (
-        _label(rows, xcols, centres)
-        .groupBy("_c")
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(x).alias(x) for x in xcols])
-        .collect()
-    )
-    means = {int(r["_c"]): tuple(float(r[x]) for x in xcols) for r in agg}
-    return tuple((k, means.get(k, c)) for k, c in centres)
 
+def _paired(rows: DataFrame, xcols: list[str], models: dict[int, Centres]) -> DataFrame:
+    """Each row once per model, with that model's nearest cluster and distance.
 
-def final_assignment(rows: DataFrame, xcols: list[str], centres) -> tuple[dict[int, int], dict[int, float]]:
-    """Sizes and within-cluster squared-distance sums under the given centres."""
-    agg = (
-        _label(rows, xcols, centres)
-        .groupBy("_c")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_cost"))
-        .collect()
+    The nearest centres are projected first, so the explode only copies the
+    computed values.  With one model there is nothing to explode.
+    """
+    near = rows.select(
+        *xcols, *[nearest_centre(xcols, centres).alias(f"_near{m}") for m, centres in models.items()]
+    )
+    if len(models) == 1:
+        (m,) = models
+        return near.select(
+            *xcols, F.lit(m).alias("_m"), F.col(f"_near{m}.cluster").alias("_c"), F.col(f"_near{m}.distance").alias("_d")
+        )
+    pairs = F.array(
+        *[
+            F.struct(F.lit(m).alias("_m"), F.col(f"_near{m}.cluster").alias("_c"), F.col(f"_near{m}.distance").alias("_d"))
+            for m in models
+        ]
     )
-    return {int(r["_c"]): int(r["_n"]) for r in agg}, {int(r["_c"]): float(r["_cost"]) for r in agg}
+    return near.select(*xcols, F.inline(pairs))
 
 
-def lloyd(
-    rows: DataFrame,
-    xcols: list[str],
-    start: list[tuple[int, tuple[float, ...]]] | tuple,
-    max_iter: int = MAX_ITER,
-    tol: float = TOL,
-) -> LloydResult:
-    """Run updates until ``max_iter`` or until no centre moves more than ``tol``.
+def pass_groups(models: dict[int, Centres], budget: int = CENTRES_PER_PASS) -> list[list[int]]:
+    """Pack models into passes of at most ``budget`` centres (a model never splits).
+
+    Every centre adds a features-long distance sum to one generated method; the
+    budget keeps that method under the JVM's 64 KB limit, so the pass stays in
+    whole-stage code generation.
+    """
+    groups: list[list[int]] = []
+    load: list[int] = []
+    for m in sorted(models, key=lambda m: -len(models[m])):
+        k = len(models[m])
+        for i, g in enumerate(groups):
+            if load[i] + k <= budget:
+                g.append(m)
+                load[i] += k
+                break
+        else:
+            groups.append([m])
+            load.append(k)
+    return groups
+
+
+def _means(rows: DataFrame, xcols: list[str], models: dict[int, Centres]) -> dict[int, dict[int, tuple[float, ...]]]:
+    out: dict[int, dict[int, tuple[float, ...]]] = {m: {} for m in models}
+    for group in pass_groups(models):
+        agg = (
+            _paired(rows, xcols, {m: models[m] for m in group})
+            .groupBy("_m", "_c")
+            .agg(*[F.avg(x).alias(x) for x in xcols])
+            .collect()
+        )
+        for r in agg:
+            out[int(r["_m"])][int(r["_c"])] = tuple(float(r[x]) for x in xcols)
+    return out
+
+
+def final_statistics(rows: DataFrame, xcols: list[str], models: dict[int, Centres]):
+    """Per model and cluster: size, cost and the moments the silhouette needs, in one pass."""
+    aggs = [F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_cost")]
+    for j, x in enumerate(xcols):
+        aggs += [F.avg(x).alias(f"_m{j}"), F.var_pop(x).alias(f"_v{j}")]
+    agg = []
+    for group in pass_groups(models):
+        agg += _paired(rows, xcols, {m: models[m] for m in group}).groupBy("_m", "_c").agg(*aggs).collect()
+    sizes = {m: {} for m in models}
+    costs = {m: {} for m in models}
+    moments = {m: [] for m in models}
+    for r in agg:
+        m, c = int(r["_m"]), int(r["_c"])
+        sizes[m][c] = int(r["_n"])
+        costs[m][c] = float(r["_cost"])
+        moments[m].append(
+            ClusterMoments(
+                c,
+                int(r["_n"]),
+                tuple(float(r[f"_m{j}"]) for j in range(len(xcols))),
+                tuple(float(r[f"_v{j}"]) for j in range(len(xcols))),
+            )
+        )
+    return sizes, costs, {m: sorted(v, key=lambda cm: cm.cluster) for m, v in moments.items()}
+
+
+def lloyd_many(
+    rows: DataFrame, xcols: list[str], starts: dict[int, object], max_iter: int = MAX_ITER, tol: float = TOL
+) -> dict[int, LloydResult]:
+    """Iterate several models together; each stops on its own after ``max_iter``
+    updates or once none of its centres moved more than ``tol`` (Euclidean).
 
     ``rows`` should be persisted by the caller: every update reads it once.
     """
-    centres = tuple(sorted((int(k), tuple(float(v) for v in c)) for k, c in start))
-    if not centres:
-        raise ValueError("no start centres")
-    iterations = 0
-    while iterations < max_iter:
-        new = _update(rows, xcols, centres)
-        iterations += 1
-        moved = max(euclidean(a, b) for (_, a), (_, b) in zip(centres, new))
-        centres = new
-        if moved <= tol:
-            break
-    sizes, costs = final_assignment(rows, xcols, centres)
-    return LloydResult(centres, iterations, sizes, costs)
+    current = {m: _normalise(s) for m, s in starts.items()}
+    iterations = {m: 0 for m in current}
+    active = {m for m in current if max_iter > 0}
+    while active:
+        means = _means(rows, xcols, {m: current[m] for m in active})
+        for m in sorted(active):
+            new = tuple((k, means[m].get(k, c)) for k, c in current[m])
+            moved = max(euclidean(a, b) for (_, a), (_, b) in zip(current[m], new))
+            current[m] = new
+            iterations[m] += 1
+            if moved <= tol or iterations[m] >= max_iter:
+                active.discard(m)
+    sizes, costs, moments = final_statistics(rows, xcols, current)
+    return {
+        m: LloydResult(current[m], iterations[m], sizes[m], costs[m], moments[m]) for m in current
+    }
+
+
+def lloyd(rows: DataFrame, xcols: list[str], start, max_iter: int = MAX_ITER, tol: float = TOL) -> LloydResult:
+    """Lloyd updates of one model from ``start`` centres."""
+    return lloyd_many(rows, xcols, {0: start}, max_iter, tol)[0]

@@ -76,7 +76,7 @@ def load_run(
 
 def assign(rows: DataFrame, xcols: list[str], centres) -> DataFrame:
     """Add ``prediction`` (nearest centre, ties to the lower cluster) and ``distance``."""
-    near = nearest_centre([F.col(c) for c in xcols], centres)
+    near = nearest_centre(xcols, centres)
     return rows.withColumn("_near", near).select(
         *[c for c in rows.columns],
         F.col("_near.cluster").alias("prediction"),
@@ -94,6 +94,6 @@ def score_products(products: DataFrame, roles: FeatureRoles, model: CentroidMode
         raise ValueError(f"run {model.run_id} has no saved scaler")
     rows = complete_rows(products, roles)
     names = scaled_names(len(roles.numeric))
-    xs = scaled([F.col(c) for c in roles.numeric], model.deviations)
+    xs = scaled(roles.numeric, model.deviations)
     rows = rows.select("*", *[x.alias(n) for x, n in zip(xs, names)])
     return assign(rows, names, model.centres)

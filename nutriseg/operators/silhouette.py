@@ -72,12 +72,11 @@ def with_silhouette(
     """Add each row's silhouette ``s`` as column ``out``; needs two non-empty clusters."""
     if len(moments) < 2:
         raise ValueError("silhouette needs at least two non-empty clusters")
-    xs = [F.col(x) for x in xcols]
-    dnames = {m.cluster: f"_D{m.cluster}" for m in moments}
+    dnames = {m.cluster: f"_D{out}_{m.cluster}" for m in moments}
     with_d = labelled.select(
         "*",
         *[
-            (squared_distance(xs, m.means) + F.lit(float(sum(m.variances)))).alias(dnames[m.cluster])
+            (squared_distance(xcols, m.means) + F.lit(float(sum(m.variances)))).alias(dnames[m.cluster])
             for m in moments
         ],
     )
@@ -101,11 +100,12 @@ def with_silhouette(
         },
     )
     single = _case(lab, {m.cluster: F.lit(m.n == 1) for m in moments})
-    with_ab = with_d.select("*", a.alias("_a"), b.alias("_b"), single.alias("_single"))
+    an, bn, sn = f"_a{out}", f"_b{out}", f"_single{out}"
+    with_ab = with_d.select("*", a.alias(an), b.alias(bn), single.alias(sn))
     s = (
-        F.when(F.col("_single"), F.lit(0.0))
-        .when(F.col("_a") == F.col("_b"), F.lit(0.0))
-        .otherwise((F.col("_b") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_b")))
+        F.when(F.col(sn), F.lit(0.0))
+        .when(F.col(an) == F.col(bn), F.lit(0.0))
+        .otherwise((F.col(bn) - F.col(an)) / F.greatest(F.col(an), F.col(bn)))
     )
     keep = [c for c in labelled.columns]
     return with_ab.select(*keep, s.alias(out))

@@ -141,7 +141,7 @@ def run_silhouette_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     try:
         for r in runs:
             model = load_run(t.model_runs, t.run_centres, int(r["run_id"]))
-            xs = scaled([F.col(c) for c in roles.numeric], model.deviations)
+            xs = scaled(roles.numeric, model.deviations)
             labelled = assign(base.select(*[x.alias(n) for x, n in zip(xs, xcols)]), xcols, model.centres)
             moments = cluster_moments(labelled, xcols)
             if len(moments) < 2:
