@@ -19,12 +19,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriseg.operators.features import complete_rows
 from nutriseg.operators.scoring import load_run, score_products
 from nutriseg.schema import LABEL_COLUMN, LOADED_COLUMNS, PRODUCT_COLUMNS
 from nutriseg.session import broadcast_if_small, scratch_path
 from nutriseg.sources.catalog import add_label_column, append_rows, create_product_table
-from nutriseg.sources.export_lines import parse_export_lines, typed_fields
+from nutriseg.sources.export_lines import is_header, parse_export_lines, typed_fields
 from nutriseg.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -115,11 +114,29 @@ def listed_lines(lines: DataFrame, export_files: DataFrame) -> DataFrame:
 
 
 def parsed_rows(lines: DataFrame) -> DataFrame:
-    """Every non-header line with its status, reason and typed product columns."""
-    parsed = parse_export_lines(lines).filter(F.col("status") != "header")
+    """Every non-header line with its status and typed product columns.
+
+    Headers are dropped by a cheap test before the split, so the parse runs
+    once per line (a filter on the parsed status would be pushed below the
+    projection and repeat the split).
+    """
+    parsed = parse_export_lines(lines.filter(~is_header()))
     return parsed.select("file_name", "line_no", "line", "status", *typed_fields(parsed))
 
 
+def stage_exports(spark: SparkSession, lines: DataFrame, export_files: DataFrame, path: str) -> DataFrame:
+    """Parse the lines of listed files once into a staging folder, with each file's export time.
+
+    Every later step (quarantine, winners, merge) reads the staged rows, so the
+    text is split once and the lineage is cut at a reliable copy.
+    """
+    files = broadcast_if_small(latest_deliveries(export_files).select("file_name", "exported_at"))
+    parsed_rows(lines.join(files.select("file_name"), "file_name", "left_semi")).join(files, "file_name").write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """Accepted data lines as product rows with their origin, prediction null."""
     return parsed.filter(F.col("status") == "ok").select(
@@ -192,17 +209,17 @@ def product_ingest_job(spark: SparkSession, tables_dir: str, location: str | Non
 
 # -- upsert and incremental rescoring --------------------------------------------------------
 
-def upsert_winners(lines: DataFrame, export_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted export rows of listed files, and the winning row per real code.
+def upsert_winners(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows of staged export lines, and the winning row per real code.
 
     For each non-null, non-zero code the winner is the row from the file with the
     latest export time (ties: greater file name), then the greatest line number.
     ``max`` over that ordered struct is a partial aggregate, so a code repeated
     across many files is reduced per task before the shuffle.
     """
-    files = broadcast_if_small(latest_deliveries(export_files).select("file_name", "exported_at"))
-    parsed = parsed_rows(lines.join(files.select("file_name"), "file_name", "left_semi"))
-    good = accepted(parsed).join(files, "file_name")
+    good = staged.filter(F.col("status") == "ok").select(
+        "file_name", "line_no", "exported_at", *LOADED_COLUMNS, F.lit(None).cast("int").alias(LABEL_COLUMN)
+    )
     real = good.filter(F.col("code").isNotNull() & (F.col("code") != 0))
     best = F.max(F.struct("exported_at", "file_name", "line_no", *[c for c in LOADED_COLUMNS if c != "code"]))
     winners = real.groupBy("code").agg(best.alias("w")).select(
@@ -241,9 +258,9 @@ def export_upsert_by_code(
     base = scratch_path(spark, "export_upsert")
     out_path = out_path or f"{base}/food_products"
     quarantine_path = quarantine_path or f"{base}/quarantine"
-    listed = listed_lines(t.product_csv_lines, t.export_files)
-    rejected(parsed_rows(listed)).write.mode("overwrite").parquet(quarantine_path)
-    good, winners = upsert_winners(t.product_csv_lines, t.export_files)
+    staged = stage_exports(spark, t.product_csv_lines, t.export_files, f"{base}/staging")
+    rejected(staged).write.mode("overwrite").parquet(quarantine_path)
+    good, winners = upsert_winners(staged)
     merge_by_code(t.food_products, good, winners).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
@@ -259,8 +276,8 @@ def incremental_rescore(
     """
     t = Tables(spark, tables_dir)
     model = load_run(t.model_runs, t.run_centres, run_id)
-    good, winners = upsert_winners(t.product_csv_lines, t.export_files)
     base = scratch_path(spark, "incremental_rescore")
+    good, winners = upsert_winners(stage_exports(spark, t.product_csv_lines, t.export_files, f"{base}/staging"))
     changed = f"{base}/changed"
     winners.write.mode("overwrite").parquet(changed)
     winners = spark.read.parquet(changed)

@@ -70,6 +70,11 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return with_fields.select("*", n.cast("int").alias("n_fields"), status.alias("status"))
 
 
+def is_header() -> Column:
+    """Line 1 of a file, or a line equal to the header (after dropping a trailing CR)."""
+    return (F.col("line_no") == 1) | (F.regexp_replace(F.col("line"), "\r$", "") == F.lit(EXPORT_HEADER))
+
+
 def typed_fields(parsed: DataFrame) -> list[Column]:
     """The 18 loaded columns typed from ``fields`` (valid on ``ok`` lines)."""
     cols = []
