@@ -50,3 +50,16 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def make_tables(spark, tmp_path):
+    """Write small tables as ``<dir>/<name>.parquet`` and return the folder."""
+
+    def write(**tables):
+        root = tmp_path / "tables"
+        for name, (rows, schema) in tables.items():
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(str(root / f"{name}.parquet"))
+        return str(root)
+
+    return write
