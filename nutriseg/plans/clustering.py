@@ -23,6 +23,7 @@ from nutriseg.operators.model_store import load_model, model_rows, save_model
 from nutriseg.operators.scoring import CentroidModel, assign, latest_run, load_run, run_centres_of
 from nutriseg.operators.silhouette import with_silhouette
 from nutriseg.session import scratch_path
+from nutriseg.plans.sql_text import scored_cte
 from nutriseg.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -263,3 +264,9 @@ def model_save_reload(
     if reloaded.centres != model.centres or reloaded.deviations != model.deviations:
         raise RuntimeError("reloaded model differs from the saved one")
     return model_rows(spark, path, model.run_id)
+
+
+KMEANS_ASSIGN_GIVEN_CENTRES_SQL = f"""
+WITH {scored_cte(own_space=True)}
+SELECT code, CAST(prediction AS INTEGER) AS prediction, distance FROM scored
+"""

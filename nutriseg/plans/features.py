@@ -12,6 +12,7 @@ from nutriseg.operators.features import (
     scaler_stats,
     stats_table,
 )
+from nutriseg.plans.sql_text import X, complete_rows_cte, own_deviation_cte, own_scaled
 from nutriseg.sources.tables import Tables
 
 
@@ -63,3 +64,28 @@ def nutrient_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and sample deviation of each nutrient over the complete rows."""
     t = Tables(spark, tables_dir)
     return stats_table(t.food_products, t.roles)
+
+
+FEATURE_MART_SQL = f"""
+WITH {complete_rows_cte()},
+{own_deviation_cte()}
+SELECT code, product_name, categories_en,
+       [{', '.join(X)}] AS features,
+       [{', '.join(own_scaled(j) for j in range(len(X)))}] AS scaled_features
+FROM ok, st
+"""
+
+FEATURE_MART_EXPORT_SQL = f"""
+WITH {complete_rows_cte()},
+{own_deviation_cte()}
+SELECT code, product_name, categories_en, {', '.join(f'{own_scaled(j)} AS scaled_{x}' for j, x in enumerate(X))}
+FROM ok, st
+"""
+
+NUTRIENT_SCALER_STATS_SQL = f"""
+WITH {complete_rows_cte()}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS feature, {j} AS position, count(*) AS n, avg({x}) AS mean, "
+    f"CASE WHEN count(*) < 2 THEN 0.0 ELSE stddev_samp({x}) END AS stddev FROM ok"
+    for j, x in enumerate(X)
+)

@@ -299,7 +299,7 @@ def product_name_length_check(spark: SparkSession, tables_dir: str, width: int =
 # -- category tags -----------------------------------------------------------------------
 
 # DuckDB text of the tag normalisation, for the reference queries below.
-_TAG_LIST_SQL = (
+TAG_LIST_SQL = (
     "list_filter(list_transform(string_split(categories_en, ','), "
     "lambda x: regexp_replace(regexp_replace(lower(replace(regexp_replace("
     "regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '^(?i)en:', ''), '-', ' ')), '\\s+', ' ', 'g'), '^ | $', '', 'g')), "
@@ -307,13 +307,13 @@ _TAG_LIST_SQL = (
 )
 
 CATEGORY_TAGS_SQL = f"""
-WITH t AS (SELECT code, {_TAG_LIST_SQL} AS l FROM food_products),
+WITH t AS (SELECT code, {TAG_LIST_SQL} AS l FROM food_products),
 k AS (SELECT code, list_filter(l, lambda x, i: NOT list_contains(l[1:i - 1], x)) AS tags FROM t)
 SELECT code, unnest(tags) AS tag, CAST(generate_subscripts(tags, 1) AS INTEGER) AS depth FROM k
 """
 
 CATEGORY_TAG_COUNTS_SQL = f"""
-WITH t AS (SELECT code, unnest(list_distinct({_TAG_LIST_SQL})) AS tag FROM food_products)
+WITH t AS (SELECT code, unnest(list_distinct({TAG_LIST_SQL})) AS tag FROM food_products)
 SELECT tag, count(*) AS rows, count(DISTINCT CASE WHEN code <> 0 THEN code END) AS products
 FROM t GROUP BY tag
 """

@@ -18,6 +18,8 @@ from nutriseg.operators.scoring import CentroidModel, load_run, score_products
 from nutriseg.operators.silhouette import silhouette_by_cluster, silhouette_summary
 from nutriseg.schema import LABEL_COLUMN, PRODUCT_COLUMNS
 from nutriseg.session import scratch_path
+from nutriseg.plans.quality import TAG_LIST_SQL
+from nutriseg.plans.sql_text import X, scored_cte, silhouette_cte
 from nutriseg.sources.tables import Tables
 
 MAX_RUNS = 10_000
@@ -176,3 +178,61 @@ def prediction_writeback_append(
         *PRODUCT_COLUMNS
     ).write.mode("append").parquet(target)
     return spark.read.parquet(target)
+
+
+_SCORED = scored_cte(own_space=False)
+
+MODEL_LOAD_SCORE_SQL = f"""
+WITH {_SCORED}
+SELECT code, CAST(prediction AS INTEGER) AS prediction, distance FROM scored
+"""
+
+LABELLED_PREVIEW_SQL = MODEL_LOAD_SCORE_SQL + "ORDER BY code NULLS LAST, distance, prediction LIMIT 20\n"
+
+CLUSTERING_COST_SQL = f"""
+WITH {_SCORED}
+SELECT CAST(prediction AS INTEGER) AS cluster, count(*) AS rows, sum(distance) AS cost FROM scored GROUP BY prediction
+"""
+
+CLUSTER_NUTRIENT_PROFILE_SQL = f"""
+WITH {_SCORED}
+SELECT CAST(prediction AS INTEGER) AS cluster, count(*) AS rows, {', '.join(f'avg({x}) AS mean_{x}' for x in X)}
+FROM scored GROUP BY prediction
+"""
+
+CLUSTER_CATEGORY_MIX_SQL = f"""
+WITH {_SCORED},
+t AS (SELECT CAST(prediction AS INTEGER) AS cluster, ({TAG_LIST_SQL})[1] AS tag FROM scored),
+g AS (SELECT cluster, tag, count(*) AS rows FROM t GROUP BY cluster, tag)
+SELECT cluster, tag, rows, rows / sum(rows) OVER (PARTITION BY cluster) AS share FROM g
+"""
+
+CLUSTER_OUTLIERS_SQL = f"""
+WITH {_SCORED},
+k AS (SELECT CAST(prediction AS INTEGER) AS cluster,
+             CAST(row_number() OVER (PARTITION BY prediction ORDER BY distance DESC, code ASC NULLS LAST) AS INTEGER) AS rank,
+             code, distance FROM scored)
+SELECT cluster, rank, code, distance FROM k WHERE rank <= 100
+"""
+
+CLUSTER_REPRESENTATIVES_SQL = f"""
+WITH {_SCORED},
+k AS (SELECT CAST(prediction AS INTEGER) AS cluster,
+             CAST(row_number() OVER (PARTITION BY prediction ORDER BY distance ASC, code ASC NULLS LAST) AS INTEGER) AS rank,
+             code, product_name, distance FROM scored)
+SELECT cluster, rank, code, product_name, distance FROM k WHERE rank <= 5
+"""
+
+SILHOUETTE_SCORE_SQL = f"""
+WITH {_SCORED},
+{silhouette_cte()}
+SELECT (SELECT run_id FROM r) AS run_id, count(*) AS rows, CAST((SELECT count(*) FROM cs) AS INTEGER) AS clusters,
+       avg(s) AS silhouette
+FROM sil
+"""
+
+SILHOUETTE_PER_CLUSTER_SQL = f"""
+WITH {_SCORED},
+{silhouette_cte()}
+SELECT CAST(c AS INTEGER) AS cluster, count(*) AS rows, avg(s) AS silhouette FROM sil GROUP BY c
+"""

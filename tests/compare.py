@@ -36,7 +36,7 @@ def _key(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append((1, float(f"{v:.6g}")))
+            out.append((1, float(f"{v:.12g}")))
         elif v is None:
             out.append((0, 0))
         else:

@@ -7,9 +7,22 @@ import os
 import pytest
 
 from compare import check_query
-from nutriseg.plans import ingest, labels, quality, runs
+from nutriseg.plans import clustering, features, ingest, labels, quality, runs, scored
 
 CASES = [
+    (features.feature_mart, features.FEATURE_MART_SQL),
+    (features.feature_mart_export, features.FEATURE_MART_EXPORT_SQL),
+    (features.nutrient_scaler_stats, features.NUTRIENT_SCALER_STATS_SQL),
+    (scored.model_load_score, scored.MODEL_LOAD_SCORE_SQL),
+    (scored.labelled_preview, scored.LABELLED_PREVIEW_SQL),
+    (scored.clustering_cost, scored.CLUSTERING_COST_SQL),
+    (scored.cluster_nutrient_profile, scored.CLUSTER_NUTRIENT_PROFILE_SQL),
+    (scored.cluster_category_mix, scored.CLUSTER_CATEGORY_MIX_SQL),
+    (scored.cluster_outliers, scored.CLUSTER_OUTLIERS_SQL),
+    (scored.cluster_representatives, scored.CLUSTER_REPRESENTATIVES_SQL),
+    (scored.silhouette_score, scored.SILHOUETTE_SCORE_SQL),
+    (scored.silhouette_per_cluster, scored.SILHOUETTE_PER_CLUSTER_SQL),
+    (clustering.kmeans_assign_given_centres, clustering.KMEANS_ASSIGN_GIVEN_CENTRES_SQL),
     (labels.label_write_duplicates, labels.LABEL_WRITE_DUPLICATES_SQL),
     (labels.label_conflicts, labels.LABEL_CONFLICTS_SQL),
     (labels.label_orphans, labels.LABEL_ORPHANS_SQL),
