@@ -62,11 +62,16 @@ def nearest_centre(xs: Sequence[str], centres: Sequence[tuple[int, Sequence[floa
 
 
 def scaled(names: Sequence[str], deviations: Sequence[float]) -> list[Column]:
-    """Each value divided by its deviation, or 0 where the deviation is 0 (no centring)."""
+    """Each value divided by its deviation, or 0 where the deviation is 0 (no centring).
+
+    Meant for complete rows, whose values are never null; the result is declared
+    non-null (``coalesce``) so the distance code generated over it carries no
+    null checks and stays small enough for the JIT compiler.
+    """
     if len(names) != len(deviations):
         raise ValueError(f"{len(deviations)} deviations for {len(names)} features")
     return [
-        F.lit(0.0) if float(d) == 0.0 else F.expr(f"{quote(n)} / {sql_double(d)}")
+        F.lit(0.0) if float(d) == 0.0 else F.expr(f"coalesce({quote(n)} / {sql_double(d)}, 0D)")
         for n, d in zip(names, deviations)
     ]
 

@@ -20,14 +20,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from nutriseg.functions.geometry import euclidean, nearest_centre
+from nutriseg.functions.geometry import euclidean, quote
 from nutriseg.operators.silhouette import ClusterMoments
 
 MAX_ITER = 20
 TOL = 1e-4
 # Centres evaluated together in one fused pass (see pass_groups).
-CENTRES_PER_PASS = 12
+CENTRES_PER_PASS = 36
 
 Centres = tuple[tuple[int, tuple[float, ...]], ...]
 
@@ -48,27 +49,57 @@ def _normalise(start) -> Centres:
     return centres
 
 
+# Coordinate of an unused centre slot: far enough that it never is the nearest.
+UNUSED_SLOT = 1e300
+
+
+def _centre_table(spark, models: dict[int, Centres], dim: int) -> DataFrame:
+    """One row per model: its id and its centres in slots ``_k{s}`` / ``_c{s}_{j}``.
+
+    Every column is declared non-null, so the distance code generated over the
+    joined columns needs no null checks.  Slots a model does not use hold a far
+    sentinel centre, whose squared distance is infinite.
+    """
+    kmax = max(len(c) for c in models.values())
+    fields = [T.StructField("_m", T.IntegerType(), False)]
+    for slot in range(kmax):
+        fields.append(T.StructField(f"_k{slot}", T.IntegerType(), False))
+        fields += [T.StructField(f"_c{slot}_{j}", T.DoubleType(), False) for j in range(dim)]
+    rows = []
+    for m, cents in models.items():
+        row = [int(m)]
+        for slot in range(kmax):
+            if slot < len(cents):
+                k, c = cents[slot]
+                row += [int(k), *[float(v) for v in c]]
+            else:
+                row += [int(cents[-1][0]), *([UNUSED_SLOT] * dim)]
+        rows.append(tuple(row))
+    return spark.createDataFrame(rows, T.StructType(fields))
+
+
 def _paired(rows: DataFrame, xcols: list[str], models: dict[int, Centres]) -> DataFrame:
     """Each row once per model, with that model's nearest cluster and distance.
 
-    The nearest centres are projected first, so the explode only copies the
-    computed values.  With one model there is nothing to explode.
+    The centres come from a broadcast table joined on the model id rather than
+    from literals, so the generated code is the same at every update and is
+    compiled once per loop, not once per update.  The table has one row per
+    model, so its size is bounded by the models, not by the data.
     """
-    near = rows.select(
-        *xcols, *[nearest_centre(xcols, centres).alias(f"_near{m}") for m, centres in models.items()]
-    )
-    if len(models) == 1:
-        (m,) = models
-        return near.select(
-            *xcols, F.lit(m).alias("_m"), F.col(f"_near{m}.cluster").alias("_c"), F.col(f"_near{m}.distance").alias("_d")
-        )
-    pairs = F.array(
-        *[
-            F.struct(F.lit(m).alias("_m"), F.col(f"_near{m}.cluster").alias("_c"), F.col(f"_near{m}.distance").alias("_d"))
-            for m in models
-        ]
+    dim = len(xcols)
+    table = _centre_table(rows.sparkSession, models, dim)
+    kmax = max(len(c) for c in models.values())
+    ids = F.array(*[F.lit(int(m)) for m in models])
+    exploded = rows.select(*xcols, F.explode(ids).alias("_m"))
+    joined = exploded.join(F.broadcast(table), "_m")
+    cands = []
+    for slot in range(kmax):
+        dist = " + ".join(f"({quote(x)} - _c{slot}_{j}) * ({quote(x)} - _c{slot}_{j})" for j, x in enumerate(xcols))
+        cands.append(f"named_struct('distance', {dist}, 'cluster', _k{slot})")
+    near = F.expr(cands[0] if kmax == 1 else "least(" + ", ".join(cands) + ")")
+    return joined.select(*xcols, "_m", near.alias("_near")).select(
+        *xcols, "_m", F.col("_near.cluster").alias("_c"), F.col("_near.distance").alias("_d")
     )
-    return near.select(*xcols, F.inline(pairs))
 
 
 def pass_groups(models: dict[int, Centres], budget: int = CENTRES_PER_PASS) -> list[list[int]]:
@@ -76,7 +107,8 @@ def pass_groups(models: dict[int, Centres], budget: int = CENTRES_PER_PASS) -> l
 
     Every centre adds a features-long distance sum to one generated method; the
     budget keeps that method under the JVM's 64 KB limit, so the pass stays in
-    whole-stage code generation.
+    whole-stage code generation.  (The scaled inputs are declared non-null, which
+    keeps each sum free of null checks; 36 centres of 15 features fit.)
     """
     groups: list[list[int]] = []
     load: list[int] = []

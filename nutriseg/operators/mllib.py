@@ -33,3 +33,8 @@ def training_pipeline(
 def fit_pipeline(rows: DataFrame, roles: FeatureRoles, **params) -> PipelineModel:
     """Fit the training pipeline on complete rows (float-cast numerics)."""
     return training_pipeline(roles, **params).fit(rows)
+
+
+def score_with_saved_pipeline(path: str, rows: DataFrame) -> DataFrame:
+    """Apply a saved training pipeline (assembler, scaler, k-means) to complete raw rows."""
+    return PipelineModel.load(path).transform(rows)
