@@ -156,28 +156,38 @@ def run_silhouette_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.withColumn("rank", F.rank().over(W.orderBy(F.col("silhouette").desc())).cast("int"))
 
 
+def append_labels(spark: SparkSession, labels: DataFrame, table_path: str, staging_path: str) -> DataFrame:
+    """Append ``(code, prediction)`` rows to the Parquet product table at ``table_path``.
+
+    The labels are written to ``staging_path`` first, so they are fixed before
+    the append: a plan that reads the table it appends to would otherwise label
+    its own new rows.  The other 17 columns of the appended rows are null.
+    """
+    labels.select("code", F.col("prediction").cast("int").alias(LABEL_COLUMN)).write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    target = spark.read.parquet(table_path)
+    staged.unionByName(target.limit(0), allowMissingColumns=True).select(*target.columns).write.mode("append").parquet(
+        table_path
+    )
+    return spark.read.parquet(table_path)
+
+
 def prediction_writeback_append(
     spark: SparkSession, tables_dir: str, run_id: int | None = None, table_path: str | None = None
 ) -> DataFrame:
-    """Append ``(code, prediction)`` labels as new rows of a product table, as the
-    original job's write-back does; the other 17 columns of those rows are null.
+    """Write labels back as new rows of the product table, as the original job does.
 
-    The labels are written to a staging folder first, so they are fixed before
-    the append and the appended rows never label themselves.  The product table
-    is copied to ``table_path`` (default: a new folder below the checkpoint
-    folder) and the labels are appended there; the appended table is returned.
+    With ``table_path`` (the writable product table) the labels are appended
+    there.  Without it the stored table is treated as read-only: it is copied to
+    a new folder below the checkpoint folder and the labels appended to the copy.
+    Returns the product table after the append.
     """
     rows, _, t = scored(spark, tables_dir, run_id)
     base = scratch_path(spark, "writeback")
-    staging = f"{base}/labels"
-    target = table_path or f"{base}/food_products"
-    rows.select("code", F.col("prediction").cast("int").alias(LABEL_COLUMN)).write.mode("overwrite").parquet(staging)
-    t.food_products.select(*PRODUCT_COLUMNS).write.mode("overwrite").parquet(target)
-    labels = spark.read.parquet(staging)
-    labels.unionByName(t.food_products.select(*PRODUCT_COLUMNS).limit(0), allowMissingColumns=True).select(
-        *PRODUCT_COLUMNS
-    ).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    if table_path is None:
+        table_path = f"{base}/food_products"
+        t.food_products.select(*PRODUCT_COLUMNS).write.mode("overwrite").parquet(table_path)
+    return append_labels(spark, rows.select("code", "prediction"), table_path, f"{base}/labels")
 
 
 _SCORED = scored_cte(own_space=False)

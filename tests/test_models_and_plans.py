@@ -33,3 +33,21 @@ def test_top_rows_per_cluster_limit_before_the_shuffle(spark, sf001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_reloaded_run_scores_like_the_stored_run(spark, sf001, tmp_path):
+    from nutriseg.operators.scoring import load_run, score_products
+    from nutriseg.plans.clustering import model_save_reload
+    from nutriseg.sources.tables import Tables
+
+    path = str(tmp_path / "saved")
+    saved = {r["cluster"]: r for r in model_save_reload(spark, sf001, path=path).collect()}
+    t = Tables(spark, sf001)
+    stored = load_run(t.model_runs, t.run_centres)
+    assert {k: tuple(c) for k, c in stored.centres} == {k: tuple(r["centre"]) for k, r in saved.items()}
+    assert all(tuple(r["scaler_std"]) == stored.deviations for r in saved.values())
+    reloaded, meta = load_model(spark, path)
+    assert reloaded.params["k"] == stored.k
+    a = score_products(t.food_products, t.roles, stored).select("code", "prediction", "distance")
+    b = score_products(t.food_products, t.roles, reloaded).select("code", "prediction", "distance")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
