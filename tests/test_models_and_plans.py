@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from nutriseg.operators.model_store import load_model, save_model
 from nutriseg.operators.scoring import CentroidModel
 from nutriseg.plans import features, scored
@@ -22,10 +24,31 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def read_schemas(plan: str) -> list[str]:
+    return re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
+
+
 def test_feature_mart_prunes_the_scan_and_stays_in_the_jvm(spark, sf001):
-    plan = plan_text(features.feature_mart(spark, sf001))
-    assert "prediction" not in plan.split("ReadSchema:")[-1].split("\n")[0] if "ReadSchema:" in plan else True
+    df = features.feature_mart(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = read_schemas(formatted_plan(df))
+    assert schemas and all("prediction" not in s for s in schemas)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "WholeStageCodegen" in plan or "*(" in df._jdf.queryExecution().toString()
+
+
+def test_label_report_reads_only_what_it_needs(spark, sf001):
+    from nutriseg.plans.labels import label_orphans
+
+    schemas = read_schemas(formatted_plan(label_orphans(spark, sf001)))
+    assert any(s == "struct<code:bigint>" for s in schemas)
+    assert all("product_name" not in s for s in schemas)
 
 
 def test_top_rows_per_cluster_limit_before_the_shuffle(spark, sf001):
