@@ -98,7 +98,7 @@ def cluster_job_warm_start(
         labelled = assign(cached, xcols, res.centres)
         s = silhouettes(cached, xcols, {0: (res.centres, res.moments)})[0]
         log.info("warm start from run %s: silhouette %s after %d updates", source_run, s, res.iterations)
-        labelled.select("code", F.col("prediction").cast("int")).write.mode("overwrite").parquet(labels_path)
+        labelled.select("code", F.col("prediction").cast("int")).write.mode("errorifexists").parquet(labels_path)
     finally:
         cached.unpersist()
     return spark.read.parquet(labels_path)
@@ -240,7 +240,7 @@ def cluster_training_job(
             metricName="silhouette", distanceMeasure="squaredEuclidean",
         ).evaluate(labelled) if len(model.stages[-1].clusterCenters()) > 1 else None
         model.write().overwrite().save(model_path)
-        labelled.select("code", F.col("prediction").cast("int")).write.mode("overwrite").parquet(labels_path)
+        labelled.select("code", F.col("prediction").cast("int")).write.mode("errorifexists").parquet(labels_path)
     finally:
         rows.unpersist()
     log.info("training run: silhouette %s, model saved to %s", silhouette, model_path)

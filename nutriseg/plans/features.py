@@ -33,7 +33,7 @@ def feature_mart(
     rows = scaled_rows(products, roles, stats.deviations)
     out = rows.select(*roles.carried, *feature_vectors(rows, roles))
     if out_path:
-        out.write.mode("overwrite").parquet(out_path)
+        out.write.mode("errorifexists").parquet(out_path)
         return spark.read.parquet(out_path)
     return out
 
@@ -56,7 +56,7 @@ def feature_mart_export(spark: SparkSession, tables_dir: str, out_path: str | No
         *roles.carried, *[F.col(s).alias(f"scaled_{c}") for s, c in zip(names, roles.numeric)]
     )
     path = out_path or scratch_path(spark, "feature_mart_export")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

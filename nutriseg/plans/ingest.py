@@ -185,7 +185,7 @@ def ingest_exports(
     )
     todo = listed_lines(lines, export_files).join(spark.table(ledger).select("file_name"), "file_name", "left_anti")
     staging = f"{location}/_staging/{uuid.uuid4().hex[:12]}"
-    parsed_rows(todo).write.mode("overwrite").parquet(staging)
+    parsed_rows(todo).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     rejected(staged).write.insertInto(quarantine)
     good = accepted(staged)
@@ -259,9 +259,9 @@ def export_upsert_by_code(
     out_path = out_path or f"{base}/food_products"
     quarantine_path = quarantine_path or f"{base}/quarantine"
     staged = stage_exports(spark, t.product_csv_lines, t.export_files, f"{base}/staging")
-    rejected(staged).write.mode("overwrite").parquet(quarantine_path)
+    rejected(staged).write.mode("errorifexists").parquet(quarantine_path)
     good, winners = upsert_winners(staged)
-    merge_by_code(t.food_products, good, winners).write.mode("overwrite").parquet(out_path)
+    merge_by_code(t.food_products, good, winners).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -279,15 +279,15 @@ def incremental_rescore(
     base = scratch_path(spark, "incremental_rescore")
     good, winners = upsert_winners(stage_exports(spark, t.product_csv_lines, t.export_files, f"{base}/staging"))
     changed = f"{base}/changed"
-    winners.write.mode("overwrite").parquet(changed)
+    winners.write.mode("errorifexists").parquet(changed)
     winners = spark.read.parquet(changed)
     scored = score_products(winners, t.roles, model).select("code", F.col("prediction").cast("int"), "distance")
     labels_path = f"{base}/labels"
-    scored.write.mode("overwrite").parquet(labels_path)
+    scored.write.mode("errorifexists").parquet(labels_path)
     labels = spark.read.parquet(labels_path)
     labelled = winners.drop(LABEL_COLUMN).join(
         broadcast_if_small(labels.select("code", F.col("prediction").alias(LABEL_COLUMN))), "code", "left"
     )
     merged = merge_by_code(t.food_products, good, labelled.select(*PRODUCT_COLUMNS))
-    merged.write.mode("overwrite").parquet(out_path or f"{base}/food_products")
+    merged.write.mode("errorifexists").parquet(out_path or f"{base}/food_products")
     return labels

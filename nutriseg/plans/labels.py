@@ -306,7 +306,7 @@ def label_latest(spark: SparkSession, tables_dir: str, table_path: str | None =
     t = Tables(spark, tables_dir)
     latest = winning_labels(t.label_history, _runs(t))
     path = table_path or scratch_path(spark, "label_latest")
-    latest.write.mode("overwrite").parquet(path)
+    latest.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -327,7 +327,7 @@ def failed_run_label_purge(spark: SparkSession, tables_dir: str, out_path: str |
     runs = _runs(t).select("run_id", "status")
     d = distinct_labels(t.label_history).join(runs, "run_id", "left")
     path = out_path or scratch_path(spark, "label_history")
-    d.filter(F.col("status") == "succeeded").select(*LABEL_KEY).write.mode("overwrite").parquet(path)
+    d.filter(F.col("status") == "succeeded").select(*LABEL_KEY).write.mode("errorifexists").parquet(path)
     report = purge_report(t.label_history, runs)
     log.info("label purge: %s", report)
     return spark.read.parquet(path)
@@ -406,7 +406,7 @@ def prediction_merge(
     labels = per_code.filter(F.col("unique")).select("code", "label")
     merged = attach_labels(_leftover_free(t.food_products), labels)
     path = out_path or scratch_path(spark, "food_products_merged")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*PRODUCT_COLUMNS)
 
 

@@ -174,8 +174,8 @@ def nutrient_validation(
     flagged = products.select(
         "*", F.when(is_writeback_leftover(), F.array()).otherwise(_violations(products)).alias("violations")
     )
-    flagged.filter(F.size("violations") > 0).write.mode("overwrite").parquet(quarantine_path)
-    flagged.filter(F.size("violations") == 0).drop("violations").write.mode("overwrite").parquet(clean_path)
+    flagged.filter(F.size("violations") > 0).write.mode("errorifexists").parquet(quarantine_path)
+    flagged.filter(F.size("violations") == 0).drop("violations").write.mode("errorifexists").parquet(clean_path)
     return (
         spark.read.parquet(quarantine_path)
         .select("code", F.inline("violations"))
@@ -267,7 +267,7 @@ def writeback_residue_cleanup(spark: SparkSession, tables_dir: str, out_path: st
     t = Tables(spark, tables_dir)
     products = t.food_products
     path = out_path or scratch_path(spark, "food_products_clean")
-    products.filter(~is_writeback_leftover()).dropDuplicates().write.mode("overwrite").parquet(path)
+    products.filter(~is_writeback_leftover()).dropDuplicates().write.mode("errorifexists").parquet(path)
     cleaned = spark.read.parquet(path)
     counts = products.agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_writeback_leftover()).alias("leftovers")).first()
     kept = cleaned.count()

@@ -163,7 +163,7 @@ def append_labels(spark: SparkSession, labels: DataFrame, table_path: str, stagi
     the append: a plan that reads the table it appends to would otherwise label
     its own new rows.  The other 17 columns of the appended rows are null.
     """
-    labels.select("code", F.col("prediction").cast("int").alias(LABEL_COLUMN)).write.mode("overwrite").parquet(staging_path)
+    labels.select("code", F.col("prediction").cast("int").alias(LABEL_COLUMN)).write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     target = spark.read.parquet(table_path)
     staged.unionByName(target.limit(0), allowMissingColumns=True).select(*target.columns).write.mode("append").parquet(
@@ -186,7 +186,7 @@ def prediction_writeback_append(
     base = scratch_path(spark, "writeback")
     if table_path is None:
         table_path = f"{base}/food_products"
-        t.food_products.select(*PRODUCT_COLUMNS).write.mode("overwrite").parquet(table_path)
+        t.food_products.select(*PRODUCT_COLUMNS).write.mode("errorifexists").parquet(table_path)
     return append_labels(spark, rows.select("code", "prediction"), table_path, f"{base}/labels")
 
 
