@@ -12,12 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# White space in the Unicode sense (no-break and ideographic spaces included).
+WS = r"(?U)\s"
+
+
 def normalise_tag(piece: Column) -> Column:
-    t = F.regexp_replace(piece, r"^\s+|\s+$", "")
+    t = F.regexp_replace(piece, rf"^{WS}+|{WS}+$", "")
     t = F.regexp_replace(t, r"(?i)^en:", "")
     t = F.translate(t, "-", " ")
     t = F.lower(t)
-    t = F.regexp_replace(t, r"\s+", " ")
+    t = F.regexp_replace(t, rf"{WS}+", " ")
     return F.regexp_replace(t, r"^ | $", "")
 
 

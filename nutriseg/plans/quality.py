@@ -34,7 +34,7 @@ SCORE_RANGE = (-15.0, 40.0)
 
 
 def _blank(c: str):
-    return F.col(c).rlike(r"^\s*$")
+    return F.col(c).rlike(r"(?U)^\s*$")
 
 
 # -- profiling ---------------------------------------------------------------------

@@ -43,7 +43,7 @@ def py_tags(categories):
         return []
     out = []
     for piece in categories.split(","):
-        t = piece.strip(" \t\n\r\x0b\f")
+        t = piece.strip()
         if t[:3].lower() == "en:":
             t = t[3:]
         t = " ".join(t.replace("-", " ").lower().split())
