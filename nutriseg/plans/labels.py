@@ -392,20 +392,25 @@ def prediction_merge(
 ) -> DataFrame:
     """Put each product's label from run ``run_id`` on its own product row.
 
-    A code gets its label when it has exactly one distinct label in the run;
-    codes with several are reported as conflicts and left unlabelled.
+    A code gets its label when it has exactly one distinct label in the run
+    (one row per code, so the merged keys are unique by construction); codes
+    with several are written to ``<out_path>_conflicts`` and left unlabelled.
     Write-back leftovers are dropped, repeated rows stay.  The merged rows are
     written to a new table (the source is never touched) and read back.
     """
     t = Tables(spark, tables_dir)
     run = run_id if run_id is not None else latest_labelled_runs(t, 1)[0]
-    per_code = single_labels(t.label_history, run, drop_zero=False)
-    conflicts = per_code.filter(~F.col("unique")).count()
-    if conflicts:
-        log.info("prediction merge, run %s: %d codes with conflicting labels left unlabelled", run, conflicts)
+    path = out_path or scratch_path(spark, "food_products_merged")
+    per_code_path = f"{path}_labels"
+    single_labels(t.label_history, run, drop_zero=False).write.mode("errorifexists").parquet(per_code_path)
+    per_code = spark.read.parquet(per_code_path)
+    conflicts = per_code.filter(~F.col("unique"))
+    n_conflicts = conflicts.count()
+    if n_conflicts:
+        log.info("prediction merge, run %s: %d codes with conflicting labels left unlabelled", run, n_conflicts)
+    conflicts.select("code").write.mode("errorifexists").parquet(f"{path}_conflicts")
     labels = per_code.filter(F.col("unique")).select("code", "label")
     merged = attach_labels(_leftover_free(t.food_products), labels)
-    path = out_path or scratch_path(spark, "food_products_merged")
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*PRODUCT_COLUMNS)
 

@@ -38,6 +38,15 @@ def model_load_score(spark: SparkSession, tables_dir: str, run_id: int | None =
     return rows.select("code", F.col("prediction").cast("int"), "distance")
 
 
+def scoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: product rows scored (complete) and rows left unlabelled (incomplete)."""
+    from nutriseg.operators.features import COMPLETE, cast_rows
+
+    t = Tables(spark, tables_dir)
+    flag = cast_rows(t.food_products, t.roles).select(COMPLETE)
+    return flag.agg(F.count_if(F.col(COMPLETE)).alias("scored"), F.count_if(~F.col(COMPLETE)).alias("unlabelled"))
+
+
 def labelled_preview(spark: SparkSession, tables_dir: str, run_id: int | None = None, n: int = 20) -> DataFrame:
     """The first ``n`` scored rows by code (nulls last), then distance, then cluster."""
     return (
