@@ -13,12 +13,15 @@ import json
 import logging
 
 from pyspark import StorageLevel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.functions.nutrients import any_of
-from nutriseg.operators.features import scaled_names, scaled_rows, scaler_stats
-from nutriseg.operators.lloyd import MAX_ITER, TOL, lloyd, lloyd_many
+from nutriseg.functions.geometry import nearest_centre
+from nutriseg.operators.features import complete_rows, scaled_names, scaled_rows, scaler_stats
+from nutriseg.operators.lloyd import MAX_ITER, TOL, lloyd, lloyd_many, pass_groups
+from nutriseg.operators.mllib import fit_pipeline
 from nutriseg.operators.model_store import load_model, model_rows, save_model
 from nutriseg.operators.scoring import CentroidModel, assign, latest_run, load_run, run_centres_of
 from nutriseg.operators.silhouette import with_silhouette
@@ -163,13 +166,9 @@ def silhouettes(rows: DataFrame, xcols: list[str], models: dict) -> dict:
     ``models`` maps a key to ``(centres, moments)``; rows are labelled by their
     nearest centre.  Models with fewer than two non-empty clusters get ``None``.
     """
-    from nutriseg.functions.geometry import nearest_centre
-
     usable = {m: v for m, v in models.items() if len(v[1]) >= 2}
     if not usable:
         return {m: None for m in models}
-    from nutriseg.operators.lloyd import pass_groups
-
     result = {m: None for m in models}
     # Each model evaluates its centres and its cluster means: twice its k.
     for group in pass_groups({m: v[0] + v[0] for m, v in usable.items()}):
@@ -184,8 +183,6 @@ def silhouettes(rows: DataFrame, xcols: list[str], models: dict) -> dict:
 
 
 def _mllib_inputs(t: Tables):
-    from nutriseg.operators.features import complete_rows
-
     return complete_rows(t.food_products, t.roles)
 
 
@@ -193,8 +190,6 @@ def kmeans_fit(
     spark: SparkSession, tables_dir: str, k: int = 2, max_iter: int = MAX_ITER, tol: float = TOL, seed: int = 42
 ) -> DataFrame:
     """Fit MLlib k-means (k-means|| seeding) on the prepared scaled vectors; return centres."""
-    from nutriseg.operators.mllib import fit_pipeline
-
     t = Tables(spark, tables_dir)
     rows = _mllib_inputs(t).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -222,8 +217,6 @@ def cluster_training_job(
     saved, so the saved model applies to raw rows.  Labels ``(code, prediction)``
     are written to a label table and returned with the silhouette in a column.
     """
-    from nutriseg.operators.mllib import fit_pipeline
-
     t = Tables(spark, tables_dir)
     roles = t.roles
     base = scratch_path(spark, "training")
@@ -233,8 +226,6 @@ def cluster_training_job(
     try:
         model = fit_pipeline(rows, roles, k=k, max_iter=max_iter, tol=tol, seed=seed)
         labelled = model.transform(rows)
-        from pyspark.ml.evaluation import ClusteringEvaluator
-
         silhouette = ClusteringEvaluator(
             predictionCol="prediction", featuresCol="scaled_features",
             metricName="silhouette", distanceMeasure="squaredEuclidean",

@@ -13,9 +13,10 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from nutriseg.functions.tags import top_tag
-from nutriseg.operators.features import scaled_names
-from nutriseg.operators.scoring import CentroidModel, load_run, score_products
-from nutriseg.operators.silhouette import silhouette_by_cluster, silhouette_summary
+from nutriseg.functions.geometry import scaled
+from nutriseg.operators.features import COMPLETE, cast_rows, complete_rows, scaled_names
+from nutriseg.operators.scoring import CentroidModel, assign, load_run, score_products
+from nutriseg.operators.silhouette import cluster_moments, silhouette_by_cluster, silhouette_summary, with_silhouette
 from nutriseg.schema import LABEL_COLUMN, PRODUCT_COLUMNS
 from nutriseg.session import scratch_path
 from nutriseg.plans.quality import TAG_LIST_SQL
@@ -40,8 +41,6 @@ def model_load_score(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 def scoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: product rows scored (complete) and rows left unlabelled (incomplete)."""
-    from nutriseg.operators.features import COMPLETE, cast_rows
-
     t = Tables(spark, tables_dir)
     flag = cast_rows(t.food_products, t.roles).select(COMPLETE)
     return flag.agg(F.count_if(F.col(COMPLETE)).alias("scored"), F.count_if(~F.col(COMPLETE)).alias("unlabelled"))
@@ -140,11 +139,6 @@ def run_silhouette_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     if len(runs) > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} runs to compare")
-    from nutriseg.operators.features import complete_rows
-    from nutriseg.operators.silhouette import cluster_moments, with_silhouette
-    from nutriseg.functions.geometry import scaled
-    from nutriseg.operators.scoring import assign
-
     roles = t.roles
     base = complete_rows(t.food_products, roles).select(*roles.numeric).persist()
     xcols = scaled_names(len(roles.numeric))

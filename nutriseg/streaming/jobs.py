@@ -11,7 +11,8 @@ batch harmless:
   overwrite mode, so a batch retried after a failure replaces its own output.
 
 Each function starts the query, runs it until the available input is consumed
-(``availableNow``) and returns the query; readers take the results with the
+(``availableNow``; ``files_per_batch`` caps the files per micro-batch, default
+all) and returns the query; readers take the results with the
 matching ``read_*`` function.  Stopping at any point and starting again with
 the same checkpoint resumes where the last committed batch ended.
 """
@@ -26,7 +27,8 @@ from nutriseg.functions.geometry import scaled
 from nutriseg.functions.nutrients import all_of, as_float, is_finite
 from nutriseg.operators.features import scaled_names
 from nutriseg.operators.scoring import CentroidModel, assign
-from nutriseg.schema import LABEL_COLUMN, LOADED_COLUMNS, FeatureRoles
+from nutriseg.schema import LABEL_COLUMN, LOADED_COLUMNS, PRODUCT_SCHEMA, FeatureRoles
+from nutriseg.session import broadcast_if_small
 from nutriseg.sources.export_lines import is_header, parse_export_lines, typed_fields
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -66,7 +68,7 @@ def ingest_export_stream(
     export_files: DataFrame,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Parse export lines as their files land; append accepted rows, quarantine the rest.
@@ -76,8 +78,6 @@ def ingest_export_stream(
     of the same file a no-op, while a retried batch ignores its own earlier
     ledger entries and so replaces, not loses, its output.
     """
-    from nutriseg.session import broadcast_if_small
-
     listed = broadcast_if_small(export_files.select("file_name").distinct())
     ledger = f"{out_dir}/loaded_files"
     # An empty first partition, so the ledger can be read before any file is loaded.
@@ -130,7 +130,7 @@ def score_product_stream(
     sink_dir: str,
     checkpoint: str,
     schema=None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Label complete product rows with a stored model as they land; append ``(code, prediction, distance)``.
@@ -138,8 +138,6 @@ def score_product_stream(
     Scoring is a stateless projection with the model's literals; the Parquet
     file sink commits each batch exactly once.
     """
-    from nutriseg.schema import PRODUCT_SCHEMA
-
     rows = _source(spark, landing_dir, schema or PRODUCT_SCHEMA, files_per_batch)
     cast = rows.select("code", *[as_float(c).alias(c) for c in roles.numeric])
     complete = cast.filter(all_of([is_finite(F.col(c)) for c in roles.numeric]))
@@ -159,7 +157,7 @@ def label_upsert_stream(
     model_runs: DataFrame,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Keep the current label per code from the stream of label writes.
@@ -211,7 +209,7 @@ def label_count_stream(
     landing_dir: str,
     out_dir: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = False,
     lateness: str | None = None,
 ) -> StreamingQuery:
@@ -254,7 +252,7 @@ def late_delivery_stream(
     sink_dir: str,
     checkpoint: str,
     hours: float = 24.0,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Flag manifest rows received more than ``hours`` after export, as they arrive."""
@@ -274,7 +272,7 @@ def nutrient_stats_stream(
     out_dir: str,
     checkpoint: str,
     schema=None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
     """Maintain count, mean and sample deviation of each nutrient over complete rows.
@@ -283,8 +281,6 @@ def nutrient_stats_stream(
     the result does not depend on how rows are split into batches.  Each batch
     rewrites the one-row result.
     """
-    from nutriseg.schema import PRODUCT_SCHEMA
-
     rows = _source(spark, landing_dir, schema or PRODUCT_SCHEMA, files_per_batch)
     cast = rows.select(*[as_float(c).alias(c) for c in roles.numeric])
     complete = cast.filter(all_of([is_finite(F.col(c)) for c in roles.numeric]))
