@@ -26,7 +26,7 @@ from nutriseg.sources.tables import Tables
 MAX_RUNS = 10_000
 
 
-def scored(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> tuple[DataFrame, CentroidModel, Tables]:
+def _scored_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> tuple[DataFrame, CentroidModel, Tables]:
     """Complete rows scored with run ``run_id``, the run's model and the table handles."""
     t = Tables(spark, tables_dir)
     model = load_run(t.model_runs, t.run_centres, run_id)
@@ -35,7 +35,7 @@ def scored(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> t
 
 def model_load_score(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """``(code, prediction, distance)`` for every complete row, repeats included."""
-    rows, _, _ = scored(spark, tables_dir, run_id)
+    rows, _, _ = _scored_run(spark, tables_dir, run_id)
     return rows.select("code", F.col("prediction").cast("int"), "distance")
 
 
@@ -57,7 +57,7 @@ def labelled_preview(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 def clustering_cost(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Per cluster with rows: row count and the sum of squared distances to its centre."""
-    rows, _, _ = scored(spark, tables_dir, run_id)
+    rows, _, _ = _scored_run(spark, tables_dir, run_id)
     return rows.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("distance").alias("cost")
     )
@@ -65,7 +65,7 @@ def clustering_cost(spark: SparkSession, tables_dir: str, run_id: int | None = N
 
 def cluster_nutrient_profile(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Per cluster: row count and the mean float-cast (unscaled) value of each nutrient."""
-    rows, _, t = scored(spark, tables_dir, run_id)
+    rows, _, t = _scored_run(spark, tables_dir, run_id)
     return rows.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(f"mean_{c}") for c in t.roles.numeric]
     )
@@ -77,7 +77,7 @@ def cluster_category_mix(spark: SparkSession, tables_dir: str, run_id: int | Non
     The grouped counts are small (clusters x tags), so the share is a window
     over the aggregate, not over the rows.
     """
-    rows, _, _ = scored(spark, tables_dir, run_id)
+    rows, _, _ = _scored_run(spark, tables_dir, run_id)
     counts = rows.groupBy(
         F.col("prediction").cast("int").alias("cluster"), top_tag(F.col("categories_en")).alias("tag")
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -99,19 +99,19 @@ def _ranked(rows: DataFrame, order, n: int, extra: list[str]) -> DataFrame:
 
 def cluster_outliers(spark: SparkSession, tables_dir: str, run_id: int | None = None, n: int = 100) -> DataFrame:
     """The ``n`` rows farthest from their own centre in each cluster."""
-    rows, _, _ = scored(spark, tables_dir, run_id)
+    rows, _, _ = _scored_run(spark, tables_dir, run_id)
     return _ranked(rows, [F.col("distance").desc(), F.col("code").asc_nulls_last()], n, [])
 
 
 def cluster_representatives(spark: SparkSession, tables_dir: str, run_id: int | None = None, n: int = 5) -> DataFrame:
     """The ``n`` rows nearest to each centre, with their product names."""
-    rows, _, _ = scored(spark, tables_dir, run_id)
+    rows, _, _ = _scored_run(spark, tables_dir, run_id)
     return _ranked(rows, [F.col("distance").asc(), F.col("code").asc_nulls_last()], n, ["product_name"])
 
 
 def silhouette_score(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """One row: the run, scored rows, non-empty clusters and the mean silhouette."""
-    rows, model, t = scored(spark, tables_dir, run_id)
+    rows, model, t = _scored_run(spark, tables_dir, run_id)
     xcols = scaled_names(len(t.roles.numeric))
     summary = silhouette_summary(rows, xcols)
     return summary.select(F.lit(model.run_id).cast("long").alias("run_id"), "rows", "clusters", "silhouette")
@@ -119,7 +119,7 @@ def silhouette_score(spark: SparkSession, tables_dir: str, run_id: int | None =
 
 def silhouette_per_cluster(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """Per non-empty cluster: rows and the mean silhouette of its rows."""
-    rows, _, t = scored(spark, tables_dir, run_id)
+    rows, _, t = _scored_run(spark, tables_dir, run_id)
     return silhouette_by_cluster(rows, scaled_names(len(t.roles.numeric)))
 
 
@@ -185,7 +185,7 @@ def prediction_writeback_append(
     a new folder below the checkpoint folder and the labels appended to the copy.
     Returns the product table after the append.
     """
-    rows, _, t = scored(spark, tables_dir, run_id)
+    rows, _, t = _scored_run(spark, tables_dir, run_id)
     base = scratch_path(spark, "writeback")
     if table_path is None:
         table_path = f"{base}/food_products"
