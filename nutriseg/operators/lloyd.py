@@ -2,16 +2,19 @@
 
 ``pyspark.ml.clustering.KMeans`` takes no initial centres, so warm starts and
 reproducible sweeps use this loop.  Each update is one pass over the (cached)
-rows: assign every row to its nearest centre as a literal expression, then a
-grouped average per cluster.  The aggregate is partial per task, so only
+rows: every row is paired with its nearest centre, then a grouped average per
+cluster gives the new centres.  The aggregate is partial per task, so only
 ``k`` rows per task cross the shuffle and only ``k`` centres reach the driver.
-Centres stay literals in the plan, so the lineage does not grow with the
-iterations.
 
-Several models (for example one per k of a sweep) can iterate together: each
-row is paired with its nearest centre of every active model and one grouped
-aggregate over ``(model, cluster)`` updates them all, so a sweep costs one scan
-per update instead of one per model and update.
+The centres enter each pass as a one-row-per-model table broadcast to the
+tasks and joined on the model id.  The plan, and so the generated code, is the
+same at every update (only the table's values change), so code is compiled
+once per loop and the lineage does not grow with the iterations.
+
+Several models (for example one per k of a sweep) iterate together: each row is
+paired with its nearest centre of every active model and one grouped aggregate
+over ``(model, cluster)`` updates them all, so a sweep costs one scan per update
+instead of one per model and update.
 """
 
 from __future__ import annotations
