@@ -272,27 +272,62 @@ SELECT code, run_id, prediction, written_at FROM (
 """
 
 
+# A label write's precedence packed into one exact decimal(38,0), so that "the
+# newest run, then the latest write, then the smaller label" is a plain max()
+# over a fixed-width value and runs as a hash aggregate:
+#     key = run_rank * 10^24 + (written_at in microseconds + 4 * 10^18) * 10^4 + (9999 - prediction)
+# with run_rank < 10^14, 0 <= prediction <= 9999 and written_at within 100,000 years of 1970.
+_RANK_SCALE = "CAST(1000000000000000000000000 AS DECIMAL(38,0))"
+_TIME_SCALE = "CAST(10000 AS DECIMAL(38,0))"
+_TIME_SHIFT = 4 * 10**18
+MAX_LABEL = 9999
+
+
+def ranked_runs(runs: DataFrame) -> DataFrame:
+    """Succeeded runs numbered 1.. by start time (then run id); the table is one row per run."""
+    ok = runs.filter(F.col("status") == "succeeded").select("run_id", "started_at")
+    return ok.withColumn("run_rank", F.row_number().over(W.orderBy("started_at", "run_id")))
+
+
+def label_key() -> "F.Column":
+    """The packed precedence of a row with ``run_rank``, ``written_at`` and ``prediction``."""
+    p = F.col("prediction")
+    checked = F.when((p < 0) | (p > MAX_LABEL), F.raise_error(F.lit(f"label outside 0..{MAX_LABEL}"))).otherwise(p)
+    return F.expr(
+        f"CAST(run_rank AS DECIMAL(38,0)) * {_RANK_SCALE}"
+        f" + (CAST(unix_micros(written_at) AS DECIMAL(38,0)) + CAST({_TIME_SHIFT} AS DECIMAL(38,0))) * {_TIME_SCALE}"
+    ) + (F.lit(MAX_LABEL) - checked).cast("decimal(38,0)")
+
+
+def decode_label_key(key: str) -> list:
+    """Columns ``run_rank``, ``written_at`` and ``prediction`` of a packed key column."""
+    shift = f"CAST({_TIME_SHIFT} AS DECIMAL(38,0))"
+    return [
+        F.expr(f"{key} div {_RANK_SCALE}").cast("int").alias("run_rank"),
+        F.expr(f"timestamp_micros(CAST((pmod({key}, {_RANK_SCALE}) div {_TIME_SCALE}) - {shift} AS BIGINT))").alias(
+            "written_at"
+        ),
+        F.expr(f"CAST({MAX_LABEL} - pmod({key}, {_TIME_SCALE}) AS INT)").alias("prediction"),
+    ]
+
+
 def winning_labels(labels: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per code: the newest succeeded run's label, latest write, smaller label on ties.
 
-    A ``max`` over an ordered struct is an ordinary partial aggregate, so a code
-    with millions of rows is reduced inside each task before the shuffle, and
-    the result does not depend on row order or repeats.
+    The precedence is one fixed-width key per row, so the reduction is an
+    ordinary partial hash aggregate: a code with millions of rows is combined
+    inside each task before the shuffle, and the result does not depend on row
+    order or repeats.
     """
-    ok = runs.filter(F.col("status") == "succeeded").select("run_id", "started_at")
-    best = F.max(
-        F.struct(
-            F.col("started_at"), F.col("run_id"), F.col("written_at"), (-F.col("prediction")).alias("neg"),
-            F.col("prediction"),
-        )
-    )
-    return (
+    ranked = broadcast_if_small(ranked_runs(runs))
+    best = (
         labels.filter(F.col("code").isNotNull())
-        .join(ok, "run_id")
+        .join(ranked.select("run_id", "run_rank"), "run_id")
         .groupBy("code")
-        .agg(best.alias("w"))
-        .select("code", F.col("w.run_id").alias("run_id"), F.col("w.prediction").alias("prediction"), F.col("w.written_at").alias("written_at"))
+        .agg(F.max(label_key()).alias("k"))
     )
+    decoded = best.select("code", *decode_label_key("k"))
+    return decoded.join(ranked.select("run_id", "run_rank"), "run_rank").select("code", "run_id", "prediction", "written_at")
 
 
 def label_latest(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
