@@ -157,32 +157,35 @@ def nutrient_violations(products: DataFrame) -> DataFrame:
     )
 
 
-def nutrient_validation(
-    spark: SparkSession, tables_dir: str, quarantine_path: str | None = None, clean_path: str | None = None
-) -> DataFrame:
+def nutrient_validation(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Find impossible nutrient values, quarantine their rows and keep the rest as the clean set.
 
-    Rows are flagged in one scan; rows with any violation (and the rules they
-    break) go to the quarantine table, all other rows to the clean product
-    table.  The violations are returned from the quarantine copy.
+    Rows are flagged in one scan and written once, partitioned by
+    ``quarantined``: ``<out_path>/quarantined=true`` holds the rows with any
+    violation (and the rules they break), ``quarantined=false`` the clean
+    product rows.  The violations are returned from the quarantine partition.
     """
     t = Tables(spark, tables_dir)
-    base = scratch_path(spark, "nutrient_validation")
-    quarantine_path = quarantine_path or f"{base}/quarantine"
-    clean_path = clean_path or f"{base}/clean"
+    path = out_path or scratch_path(spark, "nutrient_validation")
     products = t.food_products
-    flagged = products.select(
-        "*", F.when(is_writeback_leftover(), F.array()).otherwise(_violations(products)).alias("violations")
+    violations = F.when(is_writeback_leftover(), F.array()).otherwise(_violations(products))
+    flagged = products.select("*", violations.alias("violations")).withColumn(
+        "quarantined", F.size("violations") > 0
     )
-    flagged.filter(F.size("violations") > 0).write.mode("errorifexists").parquet(quarantine_path)
-    flagged.filter(F.size("violations") == 0).drop("violations").write.mode("errorifexists").parquet(clean_path)
+    flagged.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
     return (
-        spark.read.parquet(quarantine_path)
+        spark.read.parquet(path)
+        .filter(F.col("quarantined").cast("boolean"))
         .select("code", F.inline("violations"))
         .select("code", "column_name", "value", "rule")
     )
 
 
+def clean_products(spark: SparkSession, validation_path: str) -> DataFrame:
+    """The clean product rows written by :func:`nutrient_validation`."""
+    return spark.read.parquet(validation_path).filter(~F.col("quarantined").cast("boolean")).drop("violations", "quarantined")
+
+
 # -- repeats and conflicts -----------------------------------------------------------
 
 EXACT_DUPLICATE_PRODUCTS_SQL = f"""
