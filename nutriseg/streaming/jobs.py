@@ -92,22 +92,11 @@ def ingest_export_stream(
             .dropDuplicates(["file_name", "line_no"])
         )
         parsed = parse_export_lines(todo.filter(~is_header()))
-        rows = parsed.select("file_name", "line_no", "line", "status", *typed_fields(parsed))
-        staging = f"{out_dir}/_staging/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(staging)
-        staged = bspark.read.parquet(staging)
-        _batch_write(
-            staged.filter(F.col("status") == "ok").select(
-                "file_name", "line_no", *LOADED_COLUMNS, F.lit(None).cast("int").alias(LABEL_COLUMN)
-            ),
-            f"{out_dir}/products",
-            batch_id,
-        )
-        _batch_write(
-            staged.filter(F.col("status") != "ok").select("file_name", "line_no", "line", F.col("status").alias("reason")),
-            f"{out_dir}/quarantine",
-            batch_id,
+        rows = parsed.select(
+            "file_name", "line_no", "line", F.col("status").alias("reason"), *typed_fields(parsed),
+            F.lit(None).cast("int").alias(LABEL_COLUMN), (F.col("status") == "ok").alias("accepted"),
         )
+        rows.write.mode("overwrite").partitionBy("accepted").parquet(f"{out_dir}/lines/batch_id={batch_id}")
         _batch_write(todo.select("file_name").distinct(), ledger, batch_id)
 
     lines = _source(spark, landing_dir, LINES_SCHEMA, files_per_batch)
@@ -117,7 +106,16 @@ def ingest_export_stream(
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted rows loaded so far, with ``file_name`` and ``line_no``."""
-    return spark.read.parquet(f"{out_dir}/products").drop("batch_id")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    return lines.filter(F.col("accepted").cast("boolean")).select(
+        "file_name", "line_no", *LOADED_COLUMNS, LABEL_COLUMN
+    )
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected lines so far: where they came from, the text and the reason."""
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    return lines.filter(~F.col("accepted").cast("boolean")).select("file_name", "line_no", "line", "reason")
 
 
 # -- scoring --------------------------------------------------------------------------------
@@ -322,6 +320,7 @@ def read_nutrient_stats(spark: SparkSession, out_dir: str, roles: FeatureRoles)
 __all__ = [
     "ingest_export_stream",
     "read_ingested",
+    "read_quarantine",
     "score_product_stream",
     "label_upsert_stream",
     "read_label_table",

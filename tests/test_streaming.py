@@ -69,7 +69,7 @@ def test_export_ingest_survives_restarts_and_redelivery(spark, tmp_path):
         jobs.ingest_export_stream(spark, landing, manifest, out, ck, files_per_batch=1, once=True)
     got = sorted((r["file_name"], r["line_no"], r["code"]) for r in jobs.read_ingested(spark, out).collect())
     assert got == [("a.csv", 2, 1), ("a.csv", 3, 2), ("b.csv", 2, 3)]
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect())
+    reasons = sorted(r["reason"] for r in jobs.read_quarantine(spark, out).collect())
     assert reasons == ["empty", "field_count"]
 
 
