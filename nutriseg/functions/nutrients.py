@@ -37,11 +37,6 @@ def any_of(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def is_complete(numeric: Sequence[str]) -> Column:
-    """A row whose float-cast numeric columns are all non-null and finite."""
-    return all_of([is_finite(as_float(c)) for c in numeric])
-
-
 def is_writeback_leftover(loaded: Sequence[str] = LOADED_COLUMNS) -> Column:
     """A label-only row appended by write-back: every loaded column but code is null."""
     others = [c for c in loaded if c not in ("code", LABEL_COLUMN)]

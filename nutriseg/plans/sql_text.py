@@ -87,9 +87,3 @@ def silhouette_cte() -> str:
             "sil AS (SELECT rid, c, CASE WHEN nc = 1 OR a = b THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s FROM ab)",
         ]
     )
-
-
-def leftover_sql(alias: str = "") -> str:
-    """A write-back leftover: every loaded column but code is null."""
-    p = f"{alias}." if alias else ""
-    return " AND ".join(f"{p}{c} IS NULL" for c in LOADED_COLUMNS if c != "code")

@@ -42,7 +42,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return the reliable copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

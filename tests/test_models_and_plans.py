@@ -74,3 +74,21 @@ def test_reloaded_run_scores_like_the_stored_run(spark, sf001, tmp_path):
     a = score_products(t.food_products, t.roles, stored).select("code", "prediction", "distance")
     b = score_products(t.food_products, t.roles, reloaded).select("code", "prediction", "distance")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_validation_split_and_scoring_report(spark, sf001, tmp_path):
+    from nutriseg.plans.quality import clean_products, nutrient_validation, nutrient_violations
+    from nutriseg.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    path = str(tmp_path / "validation")
+    found = nutrient_validation(spark, sf001, out_path=path)
+    lazy = nutrient_violations(t.food_products)
+    assert found.exceptAll(lazy).count() == 0 and lazy.exceptAll(found).count() == 0
+    clean = clean_products(spark, path)
+    quarantined = spark.read.parquet(path).filter("CAST(quarantined AS BOOLEAN)").count()
+    assert clean.count() + quarantined == t.food_products.count()
+    assert clean.columns == t.food_products.columns
+    report = scored.scoring_report(spark, sf001).first()
+    assert report["scored"] == scored.model_load_score(spark, sf001).count()
+    assert report["scored"] + report["unlabelled"] == t.food_products.count()
