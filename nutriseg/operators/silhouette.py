@@ -129,3 +129,67 @@ def silhouette_by_cluster(labelled: DataFrame, xcols: list[str], label: str = "p
     return scored.groupBy(F.col(label).cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("silhouette").alias("silhouette")
     )
+
+
+def fused_moments(rows: DataFrame, models: dict) -> dict[int, list[ClusterMoments]]:
+    """Cluster moments of several labelings of the same rows, in one pass.
+
+    ``models`` maps a key to ``(xcols, centres)``: each model labels a row by its
+    nearest centre over its own feature columns.  Each row is paired once with
+    every model (an in-task explode) and one grouped aggregate over
+    ``(model, cluster)`` yields every model's counts, means and variances.
+    """
+    from nutriseg.functions.geometry import nearest_centre
+
+    dims = {len(xc) for xc, _ in models.values()}
+    if len(dims) != 1:
+        raise ValueError("all models need the same number of features")
+    dim = dims.pop()
+    labelled = rows.select(
+        "*", *[nearest_centre(xc, c).getField("cluster").alias(f"_lab{m}") for m, (xc, c) in models.items()]
+    )
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("_m"), F.col(f"_lab{m}").alias("_c"),
+                *[F.col(x).alias(f"_v{j}") for j, x in enumerate(xc)],
+            )
+            for m, (xc, _) in models.items()
+        ]
+    )
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for j in range(dim):
+        aggs += [F.avg(f"_v{j}").alias(f"_m{j}"), F.var_pop(f"_v{j}").alias(f"_v{j}")]
+    rows_out = labelled.select(F.inline(pairs)).groupBy("_m", "_c").agg(*aggs).collect()
+    out: dict[int, list[ClusterMoments]] = {m: [] for m in models}
+    for r in rows_out:
+        out[int(r["_m"])].append(
+            ClusterMoments(
+                int(r["_c"]), int(r["_n"]),
+                tuple(float(r[f"_m{j}"]) for j in range(dim)),
+                tuple(float(r[f"_v{j}"]) for j in range(dim)),
+            )
+        )
+    return {m: sorted(v, key=lambda cm: cm.cluster) for m, v in out.items()}
+
+
+def fused_silhouettes(rows: DataFrame, models: dict) -> dict:
+    """Mean silhouette of several labelings of the same rows, in one pass.
+
+    ``models`` maps a key to ``(xcols, centres, moments)``.  Models with fewer
+    than two non-empty clusters get ``None``.
+    """
+    from nutriseg.functions.geometry import nearest_centre
+
+    usable = {m: v for m, v in models.items() if len(v[2]) >= 2}
+    result = {m: None for m in models}
+    if not usable:
+        return result
+    labelled = rows.select(
+        "*", *[nearest_centre(xc, c).getField("cluster").alias(f"_lab{m}") for m, (xc, c, _) in usable.items()]
+    )
+    for m, (xc, _, moments) in usable.items():
+        labelled = with_silhouette(labelled, xc, moments, label=f"_lab{m}", out=f"_sil{m}")
+    row = labelled.agg(*[F.avg(f"_sil{m}").alias(f"_sil{m}") for m in usable]).first()
+    result.update({m: float(row[f"_sil{m}"]) for m in usable})
+    return result

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.functions.nutrients import any_of
-from nutriseg.functions.geometry import nearest_centre
 from nutriseg.operators.features import complete_rows, scaled_names, scaled_rows, scaler_stats
 from nutriseg.operators.lloyd import MAX_ITER, TOL, lloyd, lloyd_many, pass_groups
 from nutriseg.operators.mllib import fit_pipeline
 from nutriseg.operators.model_store import load_model, model_rows, save_model
 from nutriseg.operators.scoring import CentroidModel, assign, latest_run, load_run, run_centres_of
-from nutriseg.operators.silhouette import with_silhouette
+from nutriseg.operators.silhouette import fused_silhouettes
 from nutriseg.session import scratch_path
 from nutriseg.plans.sql_text import scored_cte
 from nutriseg.sources.tables import Tables
@@ -161,24 +160,15 @@ def k_selection_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 9), max_
 
 
 def silhouettes(rows: DataFrame, xcols: list[str], models: dict) -> dict:
-    """Mean silhouette of several labelings of the same rows, in one pass.
+    """Mean silhouette of several labelings of the same rows (``key -> (centres, moments)``).
 
-    ``models`` maps a key to ``(centres, moments)``; rows are labelled by their
-    nearest centre.  Models with fewer than two non-empty clusters get ``None``.
+    Models are packed into passes of bounded code size; each pass scores all of
+    its models at once.  Models with fewer than two non-empty clusters get ``None``.
     """
-    usable = {m: v for m, v in models.items() if len(v[1]) >= 2}
-    if not usable:
-        return {m: None for m in models}
     result = {m: None for m in models}
     # Each model evaluates its centres and its cluster means: twice its k.
-    for group in pass_groups({m: v[0] + v[0] for m, v in usable.items()}):
-        labelled = rows.select(
-            *xcols, *[nearest_centre(xcols, usable[m][0]).getField("cluster").alias(f"_lab{m}") for m in group]
-        )
-        for m in group:
-            labelled = with_silhouette(labelled, xcols, usable[m][1], label=f"_lab{m}", out=f"_sil{m}")
-        row = labelled.agg(*[F.avg(f"_sil{m}").alias(f"_sil{m}") for m in group]).first()
-        result.update({m: float(row[f"_sil{m}"]) for m in group})
+    for group in pass_groups({m: v[0] + v[0] for m, v in models.items()}):
+        result.update(fused_silhouettes(rows, {m: (xcols, models[m][0], models[m][1]) for m in group}))
     return result
 
 

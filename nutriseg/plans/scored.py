@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from nutriseg.functions.tags import top_tag
 from nutriseg.functions.geometry import scaled
 from nutriseg.operators.features import COMPLETE, cast_rows, complete_rows, scaled_names
-from nutriseg.operators.scoring import CentroidModel, assign, load_run, score_products
-from nutriseg.operators.silhouette import cluster_moments, silhouette_by_cluster, silhouette_summary, with_silhouette
+from nutriseg.operators.scoring import CentroidModel, load_run, score_products
+from nutriseg.operators.lloyd import pass_groups
+from nutriseg.operators.silhouette import fused_moments, fused_silhouettes, silhouette_by_cluster, silhouette_summary
 from nutriseg.schema import LABEL_COLUMN, PRODUCT_COLUMNS
 from nutriseg.session import scratch_path
 from nutriseg.plans.quality import TAG_LIST_SQL
@@ -126,9 +127,10 @@ def silhouette_per_cluster(spark: SparkSession, tables_dir: str, run_id: int | N
 def run_silhouette_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank every succeeded run with a saved scaler by its silhouette on today's rows.
 
-    The complete rows are cached once and every run's two passes (cluster
-    moments, then silhouette) read the cache.  Runs whose model leaves fewer
-    than two non-empty clusters get no row.
+    The complete rows are cached once.  All runs are evaluated together: one
+    pass labels the rows under every run and aggregates each run's cluster
+    moments, one more pass scores every run's silhouette.  Runs whose model
+    leaves fewer than two non-empty clusters get no row.
     """
     t = Tables(spark, tables_dir)
     runs = (
@@ -140,19 +142,25 @@ def run_silhouette_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     if len(runs) > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} runs to compare")
     roles = t.roles
-    base = complete_rows(t.food_products, roles).select(*roles.numeric).persist()
-    xcols = scaled_names(len(roles.numeric))
+    models = {}
+    cols = []
+    for i, r in enumerate(runs):
+        model = load_run(t.model_runs, t.run_centres, int(r["run_id"]))
+        xcols = [f"_r{i}_{n}" for n in scaled_names(len(roles.numeric))]
+        cols += [x.alias(n) for x, n in zip(scaled(roles.numeric, model.deviations), xcols)]
+        models[i] = (model, xcols)
     results = []
+    base = complete_rows(t.food_products, roles).select(*roles.numeric).persist()
     try:
-        for r in runs:
-            model = load_run(t.model_runs, t.run_centres, int(r["run_id"]))
-            xs = scaled(roles.numeric, model.deviations)
-            labelled = assign(base.select(*[x.alias(n) for x, n in zip(xs, xcols)]), xcols, model.centres)
-            moments = cluster_moments(labelled, xcols)
-            if len(moments) < 2:
-                continue
-            s = with_silhouette(labelled, xcols, moments).agg(F.avg("silhouette")).first()[0]
-            results.append((model.run_id, len(moments), float(s)))
+        rows = base.select(*cols)
+        groups = pass_groups({i: m.centres for i, (m, _) in models.items()})
+        for group in groups:
+            part = {i: (models[i][1], models[i][0].centres) for i in group}
+            moments = fused_moments(rows, part)
+            sil = fused_silhouettes(rows, {i: (*part[i], moments[i]) for i in group})
+            for i in group:
+                if sil[i] is not None:
+                    results.append((models[i][0].run_id, len(moments[i]), sil[i]))
     finally:
         base.unpersist()
     out = spark.createDataFrame(results, "run_id long, clusters int, silhouette double")

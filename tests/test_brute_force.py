@@ -96,6 +96,23 @@ def scaled_matrix(spark, d):
     return rows, np.array(rows["scaled_features"].tolist())
 
 
+def moment_silhouette(x, labels):
+    """Mean silhouette under squared distances from per-cluster means and variances."""
+    ks = sorted(set(labels.tolist()))
+    n = {k: (labels == k).sum() for k in ks}
+    m = {k: x[labels == k].mean(axis=0) for k in ks}
+    v = {k: x[labels == k].var(axis=0).sum() for k in ks}
+    dm = {k: ((x - m[k]) ** 2).sum(axis=1) + v[k] for k in ks}
+    s = np.zeros(len(x))
+    for i, c in enumerate(labels):
+        if n[c] == 1:
+            continue
+        a = dm[c][i] * n[c] / (n[c] - 1)
+        b = min(dm[k][i] for k in ks if k != c)
+        s[i] = 0.0 if a == b else (b - a) / max(a, b)
+    return s.mean()
+
+
 def test_lloyd_from_stored_centres_matches_numpy(spark, sf001):
     _, x = scaled_matrix(spark, sf001)
     centres = table("sf0.01", "run_centres")
@@ -132,6 +149,7 @@ def test_k_sweep_matches_numpy_for_small_k(spark, sf001):
         d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
         assert got[k]["iterations"] == it
         assert got[k]["cost"] == pytest.approx(d.min(axis=1).sum(), rel=1e-9)
+        assert got[k]["silhouette"] == pytest.approx(moment_silhouette(x, d.argmin(axis=1)), abs=1e-9)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
