@@ -87,3 +87,47 @@ def test_score_stream_equals_batch_scoring(spark, tmp_path):
         jobs.score_product_stream(spark, landing, roles, model, sink, ck, files_per_batch=1, once=True)
     want = score_products(spark.createDataFrame(rows, PRODUCT_SCHEMA), roles, model).select("code", "prediction", "distance")
     assert_same_rows(spark.read.parquet(sink).collect(), want.collect())
+
+
+def test_label_counts_late_and_repeated_rows(spark, tmp_path):
+    t0 = dt.datetime(2026, 3, 1, 10, 0)
+    rows = [(1, c, c % 2, t0 + dt.timedelta(minutes=17 * c)) for c in range(12)]
+    rows += rows[:4]  # retried writes
+    rows += [(1, 99, 1, t0 - dt.timedelta(hours=5))]  # written long before the others, arriving last
+    schema = "run_id long, code long, prediction int, written_at timestamp"
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, rows, schema, landing, 3)
+    for _ in range(4):
+        jobs.label_count_stream(spark, landing, out, ck, files_per_batch=1, once=True)
+    got = {(r["run_id"], r["prediction"], r["window_start"]): r["labels"] for r in jobs.read_label_counts(spark, out).collect()}
+    want = {}
+    for run, code, pred, at in set(rows):
+        key = (run, pred, at.replace(minute=0, second=0, microsecond=0))
+        want[key] = want.get(key, 0) + 1
+    assert got == want
+
+
+def test_nutrient_stats_and_late_deliveries_streams(spark, tmp_path):
+    from helpers import product
+    from nutriseg.operators.features import stats_table
+    from nutriseg.schema import PRODUCT_SCHEMA
+
+    roles = FeatureRoles(("code", "product_name"), ("energy_kcal_100g", "energy_100g"), ("categories_en",))
+    rows = [product(i, [float(i) * 1.5, float(i % 3)]) for i in range(30)] + [product(50, [None, 1.0]), product(51, [float("inf"), 1.0])]
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    land(spark, rows, PRODUCT_SCHEMA, landing, 5)
+    for _ in range(6):
+        jobs.nutrient_stats_stream(spark, landing, roles, out, ck, files_per_batch=1, once=True)
+    want = stats_table(spark.createDataFrame(rows, PRODUCT_SCHEMA), roles)
+    assert_same_rows(jobs.read_nutrient_stats(spark, out, roles).collect(), want.collect(), rel=1e-12)
+
+    t0 = dt.datetime(2026, 2, 1)
+    manifest = [("a.csv", t0, t0 + dt.timedelta(hours=2), 5, "feed-bulk"), ("b.csv", t0, t0 + dt.timedelta(hours=30), 5, "feed-bulk"),
+                ("b.csv", t0, t0 + dt.timedelta(hours=50), 5, "feed-bulk"), ("c.csv", t0, t0 + dt.timedelta(hours=24), 5, "feed-north")]
+    mschema = "file_name string, exported_at timestamp, received_at timestamp, declared_lines long, sender string"
+    mland, sink, mck = str(tmp_path / "min"), str(tmp_path / "late"), str(tmp_path / "mck")
+    land(spark, manifest, mschema, mland, 2)
+    for _ in range(3):
+        jobs.late_delivery_stream(spark, mland, sink, mck, files_per_batch=1, once=True)
+    got = sorted((r["file_name"], r["delay_hours"]) for r in spark.read.parquet(sink).collect())
+    assert got == [("b.csv", 30.0), ("b.csv", 50.0)]
