@@ -87,6 +87,30 @@ def scaler_stats(products: DataFrame, roles: FeatureRoles, strict: bool = False)
     return ScalerStats(tuple(roles.numeric), n, means, devs, excluded)
 
 
+def complete_stats(rows: DataFrame, roles: FeatureRoles, total: int) -> ScalerStats:
+    """Scaler statistics of rows that are already complete (one global aggregate).
+
+    ``total`` is the row count of the table they came from, so the excluded
+    count can still be reported.  Used when the complete rows are cached: the
+    aggregate then also fills the cache, and the source is scanned once.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for j, c in enumerate(roles.numeric):
+        aggs += [F.avg(c).alias(f"m{j}"), F.stddev_samp(c).alias(f"d{j}")]
+    row = rows.agg(*aggs).first()
+    n = int(row["n"])
+    if n == 0:
+        raise ValueError("no complete product rows: the scaler cannot be fitted")
+    k = len(roles.numeric)
+    return ScalerStats(
+        tuple(roles.numeric),
+        n,
+        tuple(float(row[f"m{j}"]) for j in range(k)),
+        tuple(0.0 if n < 2 or row[f"d{j}"] is None else float(row[f"d{j}"]) for j in range(k)),
+        total - n,
+    )
+
+
 def scaled_rows(
     products: DataFrame, roles: FeatureRoles, deviations: tuple[float, ...]
 ) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.functions.nutrients import any_of
-from nutriseg.operators.features import complete_rows, scaled_names, scaled_rows, scaler_stats
+from nutriseg.functions.geometry import scaled
+from nutriseg.operators.features import complete_rows, complete_stats, scaled_names, scaled_rows, scaler_stats
 from nutriseg.operators.lloyd import MAX_ITER, TOL, lloyd, lloyd_many, pass_groups
 from nutriseg.operators.mllib import fit_pipeline
 from nutriseg.operators.model_store import load_model, model_rows, save_model
@@ -38,6 +39,26 @@ def _prepared(t: Tables):
     return rows, stats, scaled_names(len(roles.numeric))
 
 
+def _cached_prepared(t: Tables, keep: tuple[str, ...] = ()):
+    """Complete rows cached once, their scaler statistics and a scaled view over the cache.
+
+    The statistics aggregate is the pass that fills the cache, so the source is
+    read once; every later pass divides the cached values by the deviations.
+    Returns ``(cache, scaled, stats, xcols)``; the caller unpersists ``cache``.
+    """
+    roles = t.roles
+    products = t.food_products
+    cache = complete_rows(products, roles).select(*keep, *roles.numeric).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = complete_stats(cache, roles, products.count())
+    except Exception:
+        cache.unpersist()
+        raise
+    xcols = scaled_names(len(roles.numeric))
+    view = cache.select(*keep, *[x.alias(n) for x, n in zip(scaled(roles.numeric, stats.deviations), xcols)])
+    return cache, view, stats, xcols
+
+
 def _default_centre_run(t: Tables, run_id: int | None) -> int:
     return latest_run(t.model_runs, require_scaler=False) if run_id is None else run_id
 
@@ -55,13 +76,12 @@ def kmeans_from_centres(
 ) -> DataFrame:
     """Lloyd iterations from a stored run's centres: final centres, sizes, updates done."""
     t = Tables(spark, tables_dir)
-    rows, _, xcols = _prepared(t)
     start = run_centres_of(t.run_centres, _default_centre_run(t, run_id))
-    cached = rows.select(*xcols).persist(StorageLevel.MEMORY_AND_DISK)
+    cache, rows, _, xcols = _cached_prepared(t)
     try:
-        res = lloyd(cached, xcols, start, max_iter, tol)
+        res = lloyd(rows, xcols, start, max_iter, tol)
     finally:
-        cached.unpersist()
+        cache.unpersist()
     data = [(k, res.iterations, res.sizes.get(k, 0), list(c)) for k, c in res.centres]
     return spark.createDataFrame(data, "cluster int, iterations int, size long, centre array<double>")
 
@@ -83,13 +103,12 @@ def cluster_job_warm_start(
     which is returned.
     """
     t = Tables(spark, tables_dir)
-    rows, stats, xcols = _prepared(t)
     source_run = _default_centre_run(t, run_id)
     start = run_centres_of(t.run_centres, source_run)
     base = scratch_path(spark, "warm_start")
     model_path = model_path or f"{base}/model"
     labels_path = labels_path or f"{base}/labels"
-    cached = rows.select("code", *xcols).persist(StorageLevel.MEMORY_AND_DISK)
+    cache, cached, stats, xcols = _cached_prepared(t, ("code",))
     try:
         res = lloyd(cached, xcols, start, max_iter, tol)
         model = CentroidModel(None, stats.deviations, res.centres)
@@ -102,7 +121,7 @@ def cluster_job_warm_start(
         log.info("warm start from run %s: silhouette %s after %d updates", source_run, s, res.iterations)
         labelled.select("code", F.col("prediction").cast("int")).write.mode("errorifexists").parquet(labels_path)
     finally:
-        cached.unpersist()
+        cache.unpersist()
     return spark.read.parquet(labels_path)
 
 
@@ -142,8 +161,7 @@ def k_selection_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 9), max_
     together (one scan per update), and one more scan scores every k's silhouette.
     """
     t = Tables(spark, tables_dir)
-    rows, _, xcols = _prepared(t)
-    cached = rows.select("code", *xcols).persist(StorageLevel.MEMORY_AND_DISK)
+    cache, cached, _, xcols = _cached_prepared(t, ("code",))
     out = []
     try:
         ks = sorted(ks)
@@ -155,7 +173,7 @@ def k_selection_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 9), max_
             r = results[k]
             out.append((k, r.iterations, float(sum(r.costs.values())), sil.get(k)))
     finally:
-        cached.unpersist()
+        cache.unpersist()
     return spark.createDataFrame(out, "k int, iterations int, cost double, silhouette double")
 
 
