@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -354,22 +355,25 @@ def failed_run_label_purge(spark: SparkSession, tables_dir: str, out_path: str |
     """Compact the label history: keep one copy of each row of a succeeded run.
 
     Rows of failed runs, of runs missing from the run table, and retried copies
-    are removed; their counts are logged and returned in ``purge_report``.  The
+    are removed and their counts logged (:func:`purge_report`).  The distinct
+    rows are aggregated once and cached for both the write and the report; the
     compacted history is written as a new table version and read back.
     """
     t = Tables(spark, tables_dir)
     runs = _runs(t).select("run_id", "status")
-    d = distinct_labels(t.label_history).join(runs, "run_id", "left")
-    path = out_path or scratch_path(spark, "label_history")
-    d.filter(F.col("status") == "succeeded").select(*LABEL_KEY).write.mode("errorifexists").parquet(path)
-    report = purge_report(t.label_history, runs)
-    log.info("label purge: %s", report)
+    d = distinct_labels(t.label_history).join(runs, "run_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = out_path or scratch_path(spark, "label_history")
+        d.filter(F.col("status") == "succeeded").select(*LABEL_KEY).write.mode("errorifexists").parquet(path)
+        log.info("label purge: %s", purge_report(d))
+    finally:
+        d.unpersist()
     return spark.read.parquet(path)
 
 
-def purge_report(label_history: DataFrame, runs: DataFrame) -> dict:
-    """Removed row counts by reason: failed run, unknown run, repeated copy."""
-    d = distinct_labels(label_history).join(runs, "run_id", "left")
+def purge_report(d: DataFrame) -> dict:
+    """Removed row counts by reason (failed run, unknown run, repeated copy) from
+    distinct label rows with their copy count ``n`` and their run's ``status``."""
     row = d.agg(
         F.sum(F.when(F.col("status").isNull(), F.col("n")).otherwise(0)).alias("unknown_run"),
         F.sum(F.when(F.col("status").isNotNull() & (F.col("status") != "succeeded"), F.col("n")).otherwise(0)).alias("failed_run"),
