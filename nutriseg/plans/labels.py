@@ -560,3 +560,51 @@ def approx_distinct_codes(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return t.label_history.groupBy("run_id").agg(
         F.approx_count_distinct("code", rsd=rsd).cast("long").alias("approx_codes")
     )
+
+
+LABEL_COVERAGE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT code FROM food_products
+  WHERE code IS NOT NULL AND code <> 0
+    AND NOT ({' AND '.join(f'{c} IS NULL' for c in LOADED_COLUMNS if c != 'code')})
+),
+l AS (
+  SELECT run_id, count(DISTINCT code) AS labelled FROM label_history
+  WHERE code IN (SELECT code FROM p) GROUP BY run_id
+)
+SELECT m.run_id, (SELECT count(*) FROM p) AS products, coalesce(l.labelled, 0) AS labelled,
+       coalesce(l.labelled, 0) / (SELECT count(*) FROM p) AS coverage
+FROM model_runs m LEFT JOIN l ON m.run_id = l.run_id
+WHERE m.status = 'succeeded'
+"""
+
+
+def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per succeeded run: current product codes, how many the run labelled, and the share.
+
+    Product codes are the distinct non-null, non-zero codes of rows that are not
+    write-back leftovers.  A drop in coverage between runs points at a partial
+    write-back.  Both sides are one row per (run, code) or per code before the
+    semi join, so hot codes cannot skew it.
+    """
+    t = Tables(spark, tables_dir)
+    codes = (
+        _leftover_free(t.food_products)
+        .select("code")
+        .filter(F.col("code").isNotNull() & (F.col("code") != 0))
+        .distinct()
+    )
+    n = codes.count()
+    labelled = (
+        t.label_history.select("run_id", "code")
+        .filter(F.col("code").isNotNull())
+        .distinct()
+        .join(codes, "code", "left_semi")
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("labelled"))
+    )
+    runs = _runs(t).filter(F.col("status") == "succeeded").select("run_id")
+    out = runs.join(labelled, "run_id", "left").select(
+        "run_id", F.lit(n).cast("long").alias("products"), F.coalesce("labelled", F.lit(0)).cast("long").alias("labelled")
+    )
+    return out.withColumn("coverage", F.col("labelled") / F.lit(float(n)) if n else F.lit(None).cast("double"))

@@ -35,6 +35,7 @@ CASES = [
     (labels.prediction_merge, labels.PREDICTION_MERGE_SQL),
     (labels.run_agreement, labels.RUN_AGREEMENT_SQL),
     (labels.run_adjusted_rand, labels.RUN_ADJUSTED_RAND_SQL),
+    (labels.label_coverage, labels.LABEL_COVERAGE_SQL),
     (quality.product_null_profile, quality.PRODUCT_NULL_PROFILE_SQL),
     (quality.nutrient_validation, quality.NUTRIENT_VALIDATION_SQL),
     (quality.exact_duplicate_products, quality.EXACT_DUPLICATE_PRODUCTS_SQL),
