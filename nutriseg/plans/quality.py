@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -263,22 +264,31 @@ def code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def writeback_residue_cleanup(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Drop label-only leftover rows and collapse exact repeats; write a new table version.
 
-    The cleaned rows go to ``out_path`` (default: a new folder below the
-    checkpoint folder), never over the table being read.  The counts of removed
-    leftovers and repeats are logged.
+    One grouped pass over all 19 columns gives each distinct row with its copy
+    count; it is cached for both the write (non-leftover rows, once each) and
+    the report of removed leftovers and repeats.  The cleaned rows go to
+    ``out_path`` (default: a new folder below the checkpoint folder), never over
+    the table being read.
     """
     t = Tables(spark, tables_dir)
     products = t.food_products
     path = out_path or scratch_path(spark, "food_products_clean")
-    products.filter(~is_writeback_leftover()).dropDuplicates().write.mode("errorifexists").parquet(path)
-    cleaned = spark.read.parquet(path)
-    counts = products.agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_writeback_leftover()).alias("leftovers")).first()
-    kept = cleaned.count()
-    log.info(
-        "write-back cleanup: %d leftovers and %d repeats removed",
-        counts["leftovers"], counts["rows"] - counts["leftovers"] - kept,
+    grouped = (
+        products.groupBy(*products.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_leftover", is_writeback_leftover())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return cleaned
+    try:
+        grouped.filter(~F.col("_leftover")).select(*products.columns).write.mode("errorifexists").parquet(path)
+        report = grouped.agg(
+            F.sum(F.when(F.col("_leftover"), F.col("_n")).otherwise(0)).alias("leftovers"),
+            F.sum(F.when(~F.col("_leftover"), F.col("_n") - 1).otherwise(0)).alias("repeats"),
+        ).first()
+        log.info("write-back cleanup: %d leftovers and %d repeats removed", report["leftovers"] or 0, report["repeats"] or 0)
+    finally:
+        grouped.unpersist()
+    return spark.read.parquet(path)
 
 
 WRITEBACK_RESIDUE_CLEANUP_SQL = f"""
