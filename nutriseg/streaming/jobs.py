@@ -8,7 +8,8 @@ batch harmless:
 * stateless jobs use the Parquet file sink, which commits each batch once
   through its own log;
 * ``foreachBatch`` jobs write batch ``N`` to partition ``batch_id=N`` in
-  overwrite mode, so a batch retried after a failure replaces its own output.
+  overwrite mode, so a batch retried after a failure replaces its own output;
+  the running-statistics job instead rewrites its one-row result each batch.
 
 Each function starts the query, runs it until the available input is consumed
 (``availableNow``; ``files_per_batch`` caps the files per micro-batch, default
