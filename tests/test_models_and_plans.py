@@ -92,3 +92,12 @@ def test_validation_split_and_scoring_report(spark, sf001, tmp_path):
     report = scored.scoring_report(spark, sf001).first()
     assert report["scored"] == scored.model_load_score(spark, sf001).count()
     assert report["scored"] + report["unlabelled"] == t.food_products.count()
+
+
+def test_current_label_is_a_hash_aggregate(spark, sf001):
+    from nutriseg.plans.labels import winning_labels
+    from nutriseg.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    plan = formatted_plan(winning_labels(t.label_history, t.model_runs))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
