@@ -20,6 +20,8 @@ from nutriseg.plans.features import feature_mart
 from nutriseg.schema import LOADED_COLUMNS, NUTRIENT_COLUMNS
 
 FOLDERS = ["sf0.01", "odd"]
+# The sketches are also checked on the largest tables, where their error bounds matter most.
+SKETCH_FOLDERS = ["sf0.01", "odd", "sf0.1"]
 
 
 def table(folder, name):
@@ -52,7 +54,7 @@ def py_tags(categories):
     return out
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", SKETCH_FOLDERS)
 def test_heavy_hitters_against_exact_counts(spark, folder):
     d = os.path.join(data_root(), folder)
     products = table(folder, "food_products")
@@ -68,7 +70,7 @@ def test_heavy_hitters_against_exact_counts(spark, folder):
         assert abs(approx - exact[tag]) <= 0.001 * n
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", SKETCH_FOLDERS)
 def test_quantiles_rank_within_bound(spark, folder):
     d = os.path.join(data_root(), folder)
     mart = feature_mart(spark, d).select("features").toPandas()
@@ -82,7 +84,7 @@ def test_quantiles_rank_within_bound(spark, folder):
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1, (r, lo, hi, target)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", SKETCH_FOLDERS)
 def test_distinct_codes_within_five_percent(spark, folder):
     d = os.path.join(data_root(), folder)
     lh = table(folder, "label_history")
