@@ -218,7 +218,9 @@ def label_count_stream(
     rows counted per one-hour window of ``written_at``; both keep their state
     across restarts in the checkpoint.  Without ``lateness`` no late row is
     dropped (state grows with the distinct rows); with it, a watermark bounds
-    the state to that delay.
+    the state to that delay.  Spark judges late rows against the watermark of
+    the batch before, so a row behind the bound is dropped from the batch after
+    the one that moved the watermark past it.
     """
     labels = _source(spark, landing_dir, LABELS_SCHEMA, files_per_batch)
     if lateness:

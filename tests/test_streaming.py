@@ -107,6 +107,26 @@ def test_label_counts_late_and_repeated_rows(spark, tmp_path):
     assert got == want
 
 
+def test_label_counts_with_lateness_bound_drop_rows_behind_the_watermark(spark, tmp_path):
+    t0 = dt.datetime(2026, 3, 1, 10, 0)
+    schema = "run_id long, code long, prediction int, written_at timestamp"
+    first = [(1, c, c % 2, t0 + dt.timedelta(minutes=10 * c)) for c in range(6)]
+    second = [(1, 10 + c, c % 2, t0 + dt.timedelta(hours=3, minutes=5 * c)) for c in range(4)]
+    second += [first[2]]  # a retried write, still inside the lateness bound
+    third = [(1, 20, 0, t0 + dt.timedelta(hours=2, minutes=30)), second[0]]  # on time, and a retried write
+    # Late input is judged against the watermark of the batch before, so only the
+    # delivery after the one that moved the watermark to 12:15 must drop this row.
+    fourth = [(1, 21, 1, t0 + dt.timedelta(hours=1))]
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, rows in enumerate([first, second, third, fourth]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"piece={i:03d}"))
+        jobs.label_count_stream(spark, landing, out, ck, once=True, lateness="1 hour")
+    got = {(r["run_id"], r["prediction"], r["window_start"]): r["labels"] for r in jobs.read_label_counts(spark, out).collect()}
+    hour = dt.timedelta(hours=1)
+    want = {(1, 0, t0): 3, (1, 1, t0): 3, (1, 0, t0 + 3 * hour): 2, (1, 1, t0 + 3 * hour): 2, (1, 0, t0 + 2 * hour): 1}
+    assert got == want
+
+
 def test_nutrient_stats_and_late_deliveries_streams(spark, tmp_path):
     from helpers import product
     from nutriseg.operators.features import stats_table
