@@ -50,9 +50,9 @@ class WordCounter:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        new = words - self.words.keys()
+        new = words.difference(self.words)
         split = {w: PRE_TOKENS.findall(w.lower()) if w.isascii() else [w] for w in new}
-        rest = list(set().union(*split.values()) - self.parts.keys())
+        rest = list(set().union(*split.values()).difference(self.parts))
         self.parts.update(zip(rest, self._merged(rest)))
         count = self.parts.__getitem__
         self.words.update((w, sum(map(count, parts))) for w, parts in split.items())

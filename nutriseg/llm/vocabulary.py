@@ -51,7 +51,7 @@ class TextEncoder:
         return [id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, known: dict[str, bytes], words: set[str], space: str) -> None:
-        new = list(words - known.keys())
+        new = list(words.difference(known))
         for word, ids in zip(new, self._ids([space + w for w in new])):
             known[word] = ids
             self.used += 200 + len(word) + len(ids)
