@@ -12,6 +12,11 @@ from tokenizers import Tokenizer
 # White space that a text may not hold for its words to be encoded one by one.
 INNER_SPACE = re.compile(r"\s (?!\S)")
 CONTROL_SPACE = re.compile("[\x1c-\x1f]")
+# Letters, perhaps with marks behind them: both kinds of vocabulary split such a word there.
+MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write a printable byte as itself and the n-th other byte as character 256 + n.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - PRINTABLE))}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,11 +39,15 @@ class TextEncoder:
     texts for any other kind of vocabulary, go to the library whole.
     """
 
-    def __init__(self, path: str, cache_bytes: int = 48 << 20):
+    def __init__(self, path: str, cache_bytes: int = 128 << 20):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         both, a, b, spaced = (self._ids([t])[0] for t in ("ab cd", "ab", "cd", " cd"))
         self.space = "" if both == a + b else " " if both == a + spaced else None
+        self.lower = self._ids(["AB"]) == self._ids(["ab"])
+        self.model = self.tokenizer.model
+        trial = ["the", "Thorough", "Été", "zurück", "AÑOS"]
+        self.direct = self.space is not None and [*map(self._merge, trial)] == self._ids([self.space + w for w in trial])
         self.cache_bytes = cache_bytes
         self._reset()
 
@@ -50,11 +59,28 @@ class TextEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merge(self, letters: str) -> bytes:
+        """Ids of a word of letters, straight from the merges."""
+        word = (self.space or "") + (letters.lower() if self.lower else letters)
+        return id_bytes([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))])
+
     def _learn(self, known: dict[str, bytes], words: set[str], space: str) -> None:
         new = list(words.difference(known))
         for word, ids in zip(new, self._ids([space + w for w in new])):
             known[word] = ids
-            self.used += 200 + len(word) + len(ids)
+        self.used += 250 * len(new)
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Learn words by their letters and their marks, so that each is merged once."""
+        new = words.difference(self.words)
+        marked = [m for m in map(MARKED.fullmatch, new) if m] if self.direct else []
+        self._learn(self.first, {m[2] for m in marked}, "")
+        for m in marked:
+            if m[1] not in self.words:
+                self.words[m[1]] = self._merge(m[1])
+            self.words[m[0]] = self.words[m[1]] + self.first[m[2]]
+        self.used += 250 * len(marked)
+        self._learn(self.words, new, self.space or "")
 
     def _plain(self, text: str) -> bool:
         odd = INNER_SPACE if self.space else CONTROL_SPACE
@@ -69,7 +95,7 @@ class TextEncoder:
         words = [t.split(self.space or None) if p else [] for t, p in zip(texts, plain)]
         starts = [w.pop(0) if self.space and p else "" for w, p in zip(words, plain)]
         self._learn(self.first, set(starts), "")
-        self._learn(self.words, set().union(*words), self.space or "")
+        self._learn_words(set().union(*words))
         ids = self.words.__getitem__
         return [self.first[s] + b"".join(map(ids, w)) if p else next(whole) for s, w, p in zip(starts, words, plain)]
 
