@@ -48,6 +48,9 @@ HEURISTICS: list[tuple[str, Callable[[bytes, list[str]], float], Callable[[float
 ]
 
 
+FALSE_ALARMS = 0.005
+
+
 def votes(text: str) -> int:
     """All votes on a text as one number in base 3; a text without words gets only bad votes."""
     words, raw = text.split(), text.encode()
@@ -68,7 +71,9 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.n
     Each heuristic has its own chance of each vote on good and on bad texts: most find
     one kind of junk, so their bad vote says much and their good vote little. Given the
     class, heuristics are taken as independent. At the start, a text counts as bad when
-    any heuristic says so. Every chance is smoothed by one text.
+    any heuristic says so. Every chance is smoothed by one text, and a bad vote on a good
+    text has a chance of ``FALSE_ALARMS`` at most: otherwise a rare kind of junk that two
+    heuristics find could pass for a kind of good text.
     """
     cast = vote_table(patterns)[:, :, None] == np.arange(3)
     good = np.where(cast[:, :, 1].any(1), 0.1, 0.9)
@@ -76,6 +81,8 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.n
         fit = np.zeros((len(patterns), 2))
         for k, weight in enumerate(((1 - good) * counts, good * counts)):
             chance = (np.einsum("p,phv->hv", weight, cast) + 1) / (weight.sum() + 3)
+            if k:
+                chance[:, 1] = np.minimum(chance[:, 1], FALSE_ALARMS)
             fit[:, k] = np.einsum("phv,hv->p", cast, np.log(chance)) + np.log((weight.sum() + 1) / (counts.sum() + 2))
         good = 1 / (1 + np.exp(np.clip(fit[:, 0] - fit[:, 1], -500, 500)))
     return good
@@ -111,12 +118,16 @@ def shares(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return where, n / max(1e-9, np.sqrt(float(n @ n)))
 
 
-def train(samples: list[tuple[np.ndarray, np.ndarray, float]], epochs: int = 8, rate: float = 0.5) -> np.ndarray:
-    """Weights of a logistic scorer, the bias last, by stochastic gradient steps towards the probabilities."""
+def train(samples: list[tuple[np.ndarray, np.ndarray, float]], steps: int = 32_000, rate: float = 0.5) -> np.ndarray:
+    """Weights of a logistic scorer, the bias last, by stochastic gradient steps towards the probabilities.
+
+    Small samples are gone through more often, to make about ``steps`` steps in all.
+    """
     weights = np.zeros(BUCKETS + 1)
-    for epoch in range(epochs):
+    epochs = -(-steps // max(1, len(samples)))
+    for epoch in range(epochs if samples else 0):
         for where, x, target in samples:
-            step = rate / (1 + epoch) * (target - 1 / (1 + np.exp(-(weights[where] @ x + weights[-1]))))
+            step = rate / (1 + 8 * epoch / epochs) * (target - 1 / (1 + np.exp(-(weights[where] @ x + weights[-1]))))
             weights[where] += step * x
             weights[-1] += 0.1 * step
     return weights
