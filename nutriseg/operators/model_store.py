@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriseg.operators.scoring import MAX_CENTRES, CentroidModel
+from nutriseg.operators.scoring import CentroidModel
 
 MODEL_CLASS = "nutriseg.CentroidModel"
 DEFAULT_PARAMS = {
@@ -68,9 +68,7 @@ def read_model_data(spark: SparkSession, path: str) -> DataFrame:
 def load_model(spark: SparkSession, path: str) -> tuple[CentroidModel, dict]:
     """Reload a saved model and its metadata."""
     meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
-    rows = read_model_data(spark, path).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"saved model has more than {MAX_CENTRES} centres")
+    rows = read_model_data(spark, path).collect()
     std = rows[0]["scaler_std"] if rows else None
     model = CentroidModel(
         meta.get("runId"),

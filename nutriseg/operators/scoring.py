@@ -17,9 +17,6 @@ from nutriseg.functions.geometry import nearest_centre, scaled
 from nutriseg.operators.features import complete_rows, scaled_names
 from nutriseg.schema import FeatureRoles
 
-# Upper bound on the centres of one run that may come to the driver.
-MAX_CENTRES = 100_000
-
 
 @dataclass(frozen=True)
 class CentroidModel:
@@ -47,15 +44,12 @@ def latest_run(model_runs: DataFrame, require_scaler: bool = True) -> int:
 
 
 def run_centres_of(run_centres: DataFrame, run_id: int) -> tuple[tuple[int, tuple[float, ...]], ...]:
-    """Centres of one run, in cluster order; at most :data:`MAX_CENTRES` are fetched."""
+    """Centres of one run, in cluster order."""
     rows = (
         run_centres.filter(F.col("run_id") == F.lit(run_id))
         .select("cluster", "centre")
-        .limit(MAX_CENTRES + 1)
         .collect()
     )
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"run {run_id} has more than {MAX_CENTRES} centres")
     if not rows:
         raise ValueError(f"run {run_id} has no centres")
     return tuple(sorted((int(r["cluster"]), tuple(float(v) for v in r["centre"])) for r in rows))

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from nutriseg.functions.geometry import squared_distance
 
-MAX_CLUSTERS = 100_000
-
 
 @dataclass(frozen=True)
 class ClusterMoments:
@@ -39,9 +37,7 @@ def cluster_moments(labelled: DataFrame, xcols: list[str], label: str = "predict
     aggs = [F.count(F.lit(1)).alias("_n")]
     for j, x in enumerate(xcols):
         aggs += [F.avg(x).alias(f"_m{j}"), F.var_pop(x).alias(f"_v{j}")]
-    rows = labelled.groupBy(label).agg(*aggs).limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    rows = labelled.groupBy(label).agg(*aggs).collect()
     out = []
     for r in rows:
         out.append(

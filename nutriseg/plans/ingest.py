@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nutriseg.operators.scoring import load_run, score_products
 from nutriseg.schema import LABEL_COLUMN, LOADED_COLUMNS, PRODUCT_COLUMNS
-from nutriseg.session import broadcast_if_small, scratch_path
+from nutriseg.session import scratch_path
 from nutriseg.sources.catalog import add_label_column, append_rows, create_product_table
 from nutriseg.sources.export_lines import is_header, parse_export_lines, typed_fields
 from nutriseg.sources.tables import Tables
@@ -57,7 +57,7 @@ def csv_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sender_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (sender, line status): distinct files and lines; unlisted files left out."""
     t = Tables(spark, tables_dir)
-    senders = broadcast_if_small(latest_deliveries(t.export_files).select("file_name", "sender"))
+    senders = latest_deliveries(t.export_files).select("file_name", "sender")
     parsed = parse_export_lines(t.product_csv_lines).select("file_name", "status")
     return (
         parsed.join(senders, "file_name")
@@ -109,7 +109,7 @@ def export_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listed_lines(lines: DataFrame, export_files: DataFrame) -> DataFrame:
     """Lines of files listed in the manifest, each file once however often re-delivered."""
-    listed = broadcast_if_small(export_files.select("file_name").distinct())
+    listed = export_files.select("file_name").distinct()
     return lines.join(listed, "file_name", "left_semi")
 
 
@@ -130,7 +130,7 @@ def stage_exports(spark: SparkSession, lines: DataFrame, export_files: DataFrame
     Every later step (quarantine, winners, merge) reads the staged rows, so the
     text is split once and the lineage is cut at a reliable copy.
     """
-    files = broadcast_if_small(latest_deliveries(export_files).select("file_name", "exported_at"))
+    files = latest_deliveries(export_files).select("file_name", "exported_at")
     parsed_rows(lines.join(files.select("file_name"), "file_name", "left_semi")).join(files, "file_name").write.mode(
         "overwrite"
     ).parquet(path)
@@ -236,7 +236,7 @@ def merge_by_code(products: DataFrame, good: DataFrame, winners: DataFrame) -> D
     """
     keyed = products.filter(F.col("code").isNotNull() & (F.col("code") != 0))
     unkeyed = products.filter(F.col("code").isNull() | (F.col("code") == 0))
-    kept = keyed.join(broadcast_if_small(winners.select("code")), "code", "left_anti")
+    kept = keyed.join(winners.select("code"), "code", "left_anti")
     no_code = good.filter(F.col("code").isNull() | (F.col("code") == 0)).select(*PRODUCT_COLUMNS)
     return (
         kept.select(*PRODUCT_COLUMNS)
@@ -286,7 +286,7 @@ def incremental_rescore(
     scored.write.mode("errorifexists").parquet(labels_path)
     labels = spark.read.parquet(labels_path)
     labelled = winners.drop(LABEL_COLUMN).join(
-        broadcast_if_small(labels.select("code", F.col("prediction").alias(LABEL_COLUMN))), "code", "left"
+        labels.select("code", F.col("prediction").alias(LABEL_COLUMN)), "code", "left"
     )
     merged = merge_by_code(t.food_products, good, labelled.select(*PRODUCT_COLUMNS))
     merged.write.mode("errorifexists").parquet(out_path or f"{base}/food_products")

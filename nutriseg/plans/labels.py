@@ -20,17 +20,16 @@ from pyspark.sql import functions as F
 from nutriseg.functions.nutrients import is_writeback_leftover
 from nutriseg.operators.scoring import latest_run
 from nutriseg.schema import LOADED_COLUMNS, PRODUCT_COLUMNS
-from nutriseg.session import broadcast_if_small, scratch_path
+from nutriseg.session import scratch_path
 from nutriseg.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 LABEL_KEY = ["run_id", "code", "prediction", "written_at"]
-MAX_RUNS = 10_000
 
 
 def _runs(t: Tables) -> DataFrame:
-    return broadcast_if_small(t.model_runs.select("run_id", "started_at", "finished_at", "status"))
+    return t.model_runs.select("run_id", "started_at", "finished_at", "status")
 
 
 def distinct_labels(label_history: DataFrame) -> DataFrame:
@@ -276,12 +275,12 @@ SELECT code, run_id, prediction, written_at FROM (
 # A label write's precedence packed into one exact decimal(38,0), so that "the
 # newest run, then the latest write, then the smaller label" is a plain max()
 # over a fixed-width value and runs as a hash aggregate:
-#     key = run_rank * 10^24 + (written_at in microseconds + 4 * 10^18) * 10^4 + (9999 - prediction)
-# with run_rank < 10^14, 0 <= prediction <= 9999 and written_at within 100,000 years of 1970.
-_RANK_SCALE = "CAST(1000000000000000000000000 AS DECIMAL(38,0))"
-_TIME_SCALE = "CAST(10000 AS DECIMAL(38,0))"
+#     key = run_rank * 10^29 + (written_at in microseconds + 4 * 10^18) * 10^10 + (2147483647 - prediction)
+# with run_rank < 10^9, any int as prediction and written_at within 100,000 years of 1970.
+_RANK_SCALE = "CAST(1" + 29 * "0" + " AS DECIMAL(38,0))"
+_TIME_SCALE = "CAST(10000000000 AS DECIMAL(38,0))"
 _TIME_SHIFT = 4 * 10**18
-MAX_LABEL = 9999
+MAX_LABEL = 2**31 - 1
 
 
 def ranked_runs(runs: DataFrame) -> DataFrame:
@@ -292,12 +291,10 @@ def ranked_runs(runs: DataFrame) -> DataFrame:
 
 def label_key() -> "F.Column":
     """The packed precedence of a row with ``run_rank``, ``written_at`` and ``prediction``."""
-    p = F.col("prediction")
-    checked = F.when((p < 0) | (p > MAX_LABEL), F.raise_error(F.lit(f"label outside 0..{MAX_LABEL}"))).otherwise(p)
     return F.expr(
         f"CAST(run_rank AS DECIMAL(38,0)) * {_RANK_SCALE}"
         f" + (CAST(unix_micros(written_at) AS DECIMAL(38,0)) + CAST({_TIME_SHIFT} AS DECIMAL(38,0))) * {_TIME_SCALE}"
-    ) + (F.lit(MAX_LABEL) - checked).cast("decimal(38,0)")
+    ) + (F.lit(MAX_LABEL) - F.col("prediction").cast("long")).cast("decimal(38,0)")
 
 
 def decode_label_key(key: str) -> list:
@@ -320,7 +317,7 @@ def winning_labels(labels: DataFrame, runs: DataFrame) -> DataFrame:
     inside each task before the shuffle, and the result does not depend on row
     order or repeats.
     """
-    ranked = broadcast_if_small(ranked_runs(runs))
+    ranked = ranked_runs(runs)
     best = (
         labels.filter(F.col("code").isNotNull())
         .join(ranked.select("run_id", "run_rank"), "run_id")
@@ -420,7 +417,7 @@ def attach_labels(products: DataFrame, labels: DataFrame) -> DataFrame:
     AQE's skew-join split (the label side has unique keys).
     """
     keyed = products.filter(F.col("code").isNotNull()).drop("prediction")
-    joined = keyed.join(broadcast_if_small(labels), "code", "left").select(*LOADED_COLUMNS, F.col("label").cast("int").alias("prediction"))
+    joined = keyed.join(labels, "code", "left").select(*LOADED_COLUMNS, F.col("label").cast("int").alias("prediction"))
     nulls = products.filter(F.col("code").isNull()).select(*LOADED_COLUMNS, F.lit(None).cast("int").alias("prediction"))
     return joined.unionByName(nulls)
 
@@ -534,12 +531,12 @@ def adjusted_rand(ct: DataFrame) -> DataFrame:
         F.when(first_a, c2(F.sum("codes").over(w_a))).otherwise(0.0).alias("ca"),
         F.when(first_b, c2(F.sum("codes").over(w_b))).otherwise(0.0).alias("cb"),
     ).agg(
-        F.sum("codes").alias("n"),
-        F.sum(c2(F.col("codes"))).alias("idx"),
-        F.sum("ca").alias("sa"),
-        F.sum("cb").alias("sb"),
+        F.coalesce(F.sum("codes"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(c2(F.col("codes"))), F.lit(0.0)).alias("idx"),
+        F.coalesce(F.sum("ca"), F.lit(0.0)).alias("sa"),
+        F.coalesce(F.sum("cb"), F.lit(0.0)).alias("sb"),
     )
-    expected = F.col("sa") * F.col("sb") / c2(F.col("n"))
+    expected = F.when(F.col("n") < 2, 0.0).otherwise(F.col("sa") * F.col("sb") / c2(F.col("n")))
     maximum = (F.col("sa") + F.col("sb")) / 2
     ari = F.when(maximum == expected, F.lit(1.0)).otherwise((F.col("idx") - expected) / (maximum - expected))
     return sums.select(F.col("n").cast("long").alias("codes"), ari.alias("ari"))

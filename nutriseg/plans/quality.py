@@ -10,6 +10,8 @@ shuffles whole rows except where rows themselves must be compared.
 
 from __future__ import annotations
 
+import math
+
 import logging
 
 from pyspark import StorageLevel
@@ -348,26 +350,27 @@ def category_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(real).alias("products"))
 
 
-def approx_tag_heavy_hitters(
-    spark: SparkSession, tables_dir: str, share: float = 0.01, max_items: int = 10_000
-) -> DataFrame:
+# The most counters the sketch function takes.
+MAX_COUNTERS = 1_000_000
+
+
+def approx_tag_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Tags carried by at least ``share`` of product rows, from one bounded-memory pass.
 
-    A frequent-items sketch (``approx_top_k``, at most ``max_items`` counters
-    per task, merged across tasks) estimates each tag's row count with an error
-    far below 0.1 % of the rows; tags are reported from three quarters of the
-    threshold up, so every tag at the threshold is kept and none at half of it.
+    A frequent-items sketch (``approx_top_k``, merged across tasks) estimates each
+    tag's row count. Its error is at most 4 / 3 of all tags over its number of counters;
+    that number is set from the tags a row carries on average, so that the error stays
+    below a tenth of the threshold. Every counted tag is looked at. Tags are reported
+    from three quarters of the threshold up, so every tag at the threshold is kept and
+    none at half of it.
     """
-    t = Tables(spark, tables_dir)
-    exploded = t.food_products.select(F.posexplode_outer(tags_of(F.col("categories_en"))))
-    cap = max(1, min(max_items, int(4 / share)))
-    one = exploded.agg(
-        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n"),
-        F.expr(f"approx_top_k(col, {cap}, {max_items})").alias("top"),
-    )
+    tags = Tables(spark, tables_dir).food_products.select(tags_of(F.col("categories_en")).alias("tags"))
+    n, total = tags.agg(F.count("*"), F.coalesce(F.sum(F.greatest(F.size("tags"), F.lit(0))), F.lit(0))).first()
+    counters = min(MAX_COUNTERS, 1 << math.ceil(math.log2(4 / 3 * max(1, total / max(1, n)) / (0.1 * share))))
+    top = tags.select(F.explode("tags").alias("tag")).agg(F.expr(f"approx_top_k(tag, {counters}, {counters})").alias("top"))
     return (
-        one.select("n", F.inline("top"))
-        .filter(F.col("item").isNotNull() & (F.col("count") >= F.col("n") * F.lit(0.75 * share)))
+        top.select(F.inline("top"))
+        .filter(F.col("item").isNotNull() & (F.col("count") >= F.lit(0.75 * share * n)))
         .select(F.col("item").alias("tag"), F.col("count").cast("long").alias("approx_rows"))
     )
 

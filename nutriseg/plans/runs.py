@@ -44,7 +44,7 @@ def parse_model_metadata(runs: DataFrame) -> DataFrame:
         path("uid").alias("uid"),
         F.timestamp_millis(path("timestamp").try_cast("bigint")).alias("saved_at"),
         *params,
-        F.coalesce(explicit, F.array().cast("array<string>")).alias("explicit_params"),
+        explicit.alias("explicit_params"),
     )
 
 

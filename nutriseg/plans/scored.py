@@ -24,7 +24,6 @@ from nutriseg.plans.quality import TAG_LIST_SQL
 from nutriseg.plans.sql_text import X, scored_cte, silhouette_cte
 from nutriseg.sources.tables import Tables
 
-MAX_RUNS = 10_000
 
 
 def _scored_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> tuple[DataFrame, CentroidModel, Tables]:
@@ -135,12 +134,10 @@ def run_silhouette_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     runs = (
         t.model_runs.filter((F.col("status") == "succeeded") & F.col("scaler_std").isNotNull())
+        .join(t.run_centres, "run_id", "left_semi")
         .select("run_id")
-        .limit(MAX_RUNS + 1)
         .collect()
     )
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs to compare")
     roles = t.roles
     models = {}
     cols = []

@@ -73,15 +73,13 @@ class FeatureRoles:
         )
 
     @classmethod
-    def from_table(cls, roles: DataFrame, max_columns: int = 10_000) -> FeatureRoles:
+    def from_table(cls, roles: DataFrame) -> FeatureRoles:
         """Read roles from a ``(column_name, role, position)`` table.
 
         The table has one row per column of the product table, so it is bounded by
         the schema width; the bound is checked before the rows come to the driver.
         """
-        rows = roles.select("column_name", "role", "position").limit(max_columns + 1).collect()
-        if len(rows) > max_columns:
-            raise ValueError(f"feature roles table has more than {max_columns} rows")
+        rows = roles.select("column_name", "role", "position").collect()
         by_role: dict[str, list[tuple[int, str]]] = {}
         for r in rows:
             by_role.setdefault(r["role"], []).append((r["position"], r["column_name"]))

@@ -31,6 +31,7 @@ def read_export_csv(spark: SparkSession, path: str, strict: bool = True, quoted:
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", ",")
+        .option("escape", '"')
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("enforceSchema", True)
     )

@@ -3,7 +3,7 @@
 An export file is comma-separated text: line 1 is the header (the 18 loaded
 column names), every other line holds those 18 fields in table order.  Fields
 holding a comma or quote are double-quoted, a quote inside being doubled.  An
-unquoted empty field is null.  Some files end lines with CR.
+empty field is null, quoted or not.  Some files end lines with CR.
 
 Each line is parsed where it lies (no shuffle): the trailing CR is dropped,
 the text is split on commas outside double quotes, quoted fields lose their
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from nutriseg.schema import EXPORT_HEADER, LOADED_COLUMNS, NUTRIENT_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field behind its comma: text outside quotes and quoted parts; a quote never closed reaches to the end.
+# Possessive repeats keep the match from backtracking, so a line may hold any number of quotes.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+TRAILING_CR = r"\r\z"
 CODE_PATTERN = r"^[0-9]+$"
 NUMBER_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
 N_FIELDS = len(LOADED_COLUMNS)
@@ -37,17 +38,16 @@ def _field(i: int) -> Column:
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add ``text``, ``fields`` (array of field values), ``n_fields`` and ``status``."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    raw = F.split(F.col("text"), SPLIT_OUTSIDE_QUOTES, -1)
+    text = F.regexp_replace(F.col("line"), TRAILING_CR, "")
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(FIELD_PATTERN), F.lit(1))
     unquoted = F.transform(
         raw,
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-        )
-        .when(f == F.lit(""), F.lit(None).cast("string"))
-        .otherwise(f),
+        ).otherwise(f),
     )
+    unquoted = F.transform(unquoted, lambda f: F.nullif(f, F.lit("")))
     with_fields = lines.withColumn("text", text).select(
         "*",
         F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(unquoted).alias("fields"),
@@ -72,7 +72,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 def is_header() -> Column:
     """Line 1 of a file, or a line equal to the header (after dropping a trailing CR)."""
-    return (F.col("line_no") == 1) | (F.regexp_replace(F.col("line"), "\r$", "") == F.lit(EXPORT_HEADER))
+    return (F.col("line_no") == 1) | (F.regexp_replace(F.col("line"), TRAILING_CR, "") == F.lit(EXPORT_HEADER))
 
 
 def typed_fields(parsed: DataFrame) -> list[Column]:

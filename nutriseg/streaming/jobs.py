@@ -29,7 +29,6 @@ from nutriseg.functions.nutrients import all_of, as_float, is_finite
 from nutriseg.operators.features import scaled_names
 from nutriseg.operators.scoring import CentroidModel, assign
 from nutriseg.schema import LABEL_COLUMN, LOADED_COLUMNS, PRODUCT_SCHEMA, FeatureRoles
-from nutriseg.session import broadcast_if_small
 from nutriseg.sources.export_lines import is_header, parse_export_lines, typed_fields
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -74,24 +73,25 @@ def ingest_export_stream(
 ) -> StreamingQuery:
     """Parse export lines as their files land; append accepted rows, quarantine the rest.
 
-    Only files listed in the manifest are loaded, each once: a ledger of loaded
-    files (one row per file, written with the batch) makes a later re-delivery
-    of the same file a no-op, while a retried batch ignores its own earlier
-    ledger entries and so replaces, not loses, its output.
+    Only files listed in the manifest are loaded, each line once. An export file may
+    arrive in several pieces and batches. A ledger tells which batches held lines of a
+    file, so that a batch is compared by line number with those alone. A repeated
+    delivery thus loads nothing new, while a retried batch ignores its own earlier
+    output and so replaces, not loses, it.
     """
-    listed = broadcast_if_small(export_files.select("file_name").distinct())
+    listed = export_files.select("file_name").distinct()
     ledger = f"{out_dir}/loaded_files"
     # An empty first partition, so the ledger can be read before any file is loaded.
     spark.createDataFrame([], "file_name string").write.mode("ignore").parquet(f"{ledger}/batch_id=-1")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         bspark = batch.sparkSession
-        done = bspark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).select("file_name")
-        todo = (
-            batch.join(listed, "file_name", "left_semi")
-            .join(done, "file_name", "left_anti")
-            .dropDuplicates(["file_name", "line_no"])
-        )
+        todo = batch.join(listed, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
+        seen = bspark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).join(batch, "file_name", "left_semi")
+        batches = [r.batch_id for r in seen.select("batch_id").distinct().collect()]
+        if batches:
+            done = bspark.read.parquet(f"{out_dir}/lines").filter(F.col("batch_id").isin(batches))
+            todo = todo.join(done, ["file_name", "line_no"], "left_anti")
         parsed = parse_export_lines(todo.filter(~is_header()))
         rows = parsed.select(
             "file_name", "line_no", "line", F.col("status").alias("reason"), *typed_fields(parsed),
