@@ -38,8 +38,8 @@ def threshold(low: float, high: float) -> Callable[[float], int]:
 
 # Each heuristic: what it measures, from the text's bytes and words, and how that votes.
 HEURISTICS: list[tuple[str, Callable[[bytes, list[str]], float], Callable[[float], int]]] = [
-    ("symbols", lambda b, w: len(b.translate(None, PLAIN)) / len(b), threshold(0.005, 0.03)),
-    ("marked words", lambda b, w: len(MARKS.findall(" ".join(w))) / len(w), threshold(0.02, 0.2)),
+    ("symbols", lambda b, w: len(b.translate(None, PLAIN)) / len(b), threshold(0.02, 0.05)),
+    ("marked words", lambda b, w: len(MARKS.findall(" ".join(w))) / len(w), threshold(0.1, 0.3)),
     ("shouting", lambda b, w: (len(b) - len(b.translate(None, UPPER))) / (1 + len(b) - len(b.translate(None, UPPER + LOWER))), threshold(0.15, 0.5)),
     ("repeats", lambda b, w: sum(map(str.__eq__, w, w[1:])) / len(w), threshold(0.03, 0.15)),
     ("digits", lambda b, w: (len(b) - len(b.translate(None, DIGITS))) / len(b), threshold(0.4, 0.7)),
@@ -68,24 +68,26 @@ def vote_table(patterns: np.ndarray) -> np.ndarray:
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability of being good for each vote pattern, by expectation maximisation.
 
-    Each heuristic has its own chance of each vote on good and on bad texts: most find
-    one kind of junk, so their bad vote says much and their good vote little. Given the
-    class, heuristics are taken as independent. At the start, a text counts as bad when
-    any heuristic says so. Every chance is smoothed by one text, and a bad vote on a good
-    text has a chance of ``FALSE_ALARMS`` at most: otherwise a rare kind of junk that two
-    heuristics find could pass for a kind of good text.
+    Texts are good or one of several kinds of junk, at the start one kind for each
+    heuristic that votes bad. Each heuristic has its own chance of each vote on each
+    kind, and given the kind, heuristics are taken as independent. Every chance is
+    smoothed by one text spread over the votes. A bad vote on a good text has a chance
+    of ``FALSE_ALARMS`` at most.
     """
-    cast = vote_table(patterns)[:, :, None] == np.arange(3)
-    good = np.where(cast[:, :, 1].any(1), 0.1, 0.9)
+    table = vote_table(patterns)
+    cast = (table[:, :, None] == np.arange(3)).astype(float)
+    accused = table == 1
+    kinds = np.column_stack([~accused.any(1) * 9.0, accused * 1.0]) + 0.1 / len(HEURISTICS)
+    kinds /= kinds.sum(1, keepdims=True)
     for _ in range(rounds):
-        fit = np.zeros((len(patterns), 2))
-        for k, weight in enumerate(((1 - good) * counts, good * counts)):
-            chance = (np.einsum("p,phv->hv", weight, cast) + 1) / (weight.sum() + 3)
-            if k:
-                chance[:, 1] = np.minimum(chance[:, 1], FALSE_ALARMS)
-            fit[:, k] = np.einsum("phv,hv->p", cast, np.log(chance)) + np.log((weight.sum() + 1) / (counts.sum() + 2))
-        good = 1 / (1 + np.exp(np.clip(fit[:, 0] - fit[:, 1], -500, 500)))
-    return good
+        weight = kinds * counts[:, None]
+        size = weight.sum(0)
+        chance = (np.einsum("pk,phv->khv", weight, cast) + 1 / 3) / (size[:, None, None] + 1)
+        chance[0, :, 1] = np.minimum(chance[0, :, 1], FALSE_ALARMS)
+        fit = np.einsum("phv,khv->pk", cast, np.log(chance)) + np.log(size + 1e-3)
+        kinds = np.exp(fit - fit.max(1, keepdims=True))
+        kinds /= kinds.sum(1, keepdims=True)
+    return kinds[:, 0]
 
 
 class Features:
