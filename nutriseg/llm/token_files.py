@@ -1,7 +1,7 @@
 """Store a tokenised corpus as Arrow files of equal-length sequences, and read documents back from them.
 
 Each data file holds record batches with two fixed-size lists a row: ``tokens``
-(unsigned 32-bit ids) and ``mask`` (1 for a token, 0 for padding at the file's end).
+(ids, as unsigned 16-bit integers where the vocabulary allows, else 32-bit) and ``mask`` (1 for a token, 0 for padding at the file's end).
 Any sequence is a view into the mapped file, no copy. Beside each data file, an index
 file has the first id's position and the number of ids of each document.
 """
@@ -28,17 +28,18 @@ FILES = "part int, path string, n_tokens long"
 DOCUMENTS = "doc_id long, start long, ids binary"
 
 
-def data_schema(length: int) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def data_schema(length: int, kind: np.dtype) -> pa.Schema:
+    return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length))])
 
 
 class SequenceWriter:
     """Writes one data file and its index."""
 
-    def __init__(self, path: str, length: int):
+    def __init__(self, path: str, length: int, vocabulary_size: int):
         system, path = fs.FileSystem.from_uri(path)
         system.create_dir(path.rpartition("/")[0], recursive=True)
-        self.length, self.schema, self.written, self.waiting = length, data_schema(length), 0, bytearray()
+        self.kind = np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
+        self.length, self.schema, self.written, self.waiting = length, data_schema(length, self.kind), 0, bytearray()
         self.out = [system.open_output_stream(path), system.open_output_stream(f"{path}.index")]
         self.data, self.index = pa.ipc.new_file(self.out[0], self.schema), pa.ipc.new_file(self.out[1], INDEX)
 
@@ -58,7 +59,7 @@ class SequenceWriter:
         tokens = np.frombuffer(ids, "<u4")
         mask = np.ones(-(-len(tokens) // self.length) * self.length, np.uint8)
         mask[len(tokens) :] = 0
-        padded = np.zeros(len(mask), np.uint32)
+        padded = np.zeros(len(mask), self.kind)
         padded[: len(tokens)] = tokens
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
         self.data.write_batch(pa.record_batch(lists, schema=self.schema))
@@ -98,8 +99,9 @@ def write_sequences(docs: DataFrame, folder: str, vocabulary: str, end_id: int,
         path = f"{folder}/part-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
         writer = None
         for part in text_slices(batches):
-            writer = writer or SequenceWriter(path, length)
-            ids = text_encoder(vocabulary, vocabularies).encode(texts_of(part.column("text")))
+            encoder = text_encoder(vocabulary, vocabularies)
+            writer = writer or SequenceWriter(path, length, max(encoder.tokenizer.get_vocab_size(), end_id + 1))
+            ids = encoder.encode(texts_of(part.column("text")))
             writer.add(part.column("doc_id"), [x + end for x in ids])
         if writer:
             writer.close()
@@ -130,7 +132,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                             size = size or len(tokens)
                             continue
                         piece = tokens[start - at * size :][:n]
-                        found += piece.tobytes()
+                        found += piece.astype("<u4").tobytes()
                         start, n = start + len(piece), n - len(piece)
                     ids.append(found)
                 starts = pa.array(batch.column("start").to_numpy() + first)
