@@ -1,7 +1,7 @@
 """Store a tokenised corpus as Arrow files of equal-length sequences, and read documents back from them.
 
 Each data file holds record batches with two fixed-size lists a row: ``tokens``
-(ids, as unsigned 16-bit integers where the vocabulary allows, else 32-bit) and ``mask`` (1 for a token, 0 for padding at the file's end).
+(ids, as unsigned 16-bit integers where the vocabulary allows, else 32-bit) and ``mask`` (bits, true for a token, false for padding at the file's end).
 Any sequence is a view into the mapped file, no copy. Beside each data file, an index
 file has the first id's position and the number of ids of each document.
 """
@@ -29,7 +29,7 @@ DOCUMENTS = "doc_id long, start long, ids binary"
 
 
 def data_schema(length: int, kind: np.dtype) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 class SequenceWriter:
@@ -57,8 +57,8 @@ class SequenceWriter:
 
     def _flush(self, ids: bytes) -> None:
         tokens = np.frombuffer(ids, "<u4")
-        mask = np.ones(-(-len(tokens) // self.length) * self.length, np.uint8)
-        mask[len(tokens) :] = 0
+        mask = np.ones(-(-len(tokens) // self.length) * self.length, bool)
+        mask[len(tokens) :] = False
         padded = np.zeros(len(mask), self.kind)
         padded[: len(tokens)] = tokens
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
@@ -78,10 +78,11 @@ def open_file(path: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(path) if local else system.open_input_file(path))
 
 
-def sequence(file: pa.ipc.RecordBatchFileReader, i: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(file: pa.ipc.RecordBatchFileReader, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
     """Tokens and mask of the file's ``i``-th sequence, as views."""
     batch = file.get_batch(i // BATCH_ROWS)
-    return tuple(batch.column(c)[i % BATCH_ROWS].values.to_numpy() for c in (0, 1))
+    tokens, mask = (batch.column(c)[i % BATCH_ROWS].values for c in (0, 1))
+    return tokens.to_numpy(), mask
 
 
 def write_sequences(docs: DataFrame, folder: str, vocabulary: str, end_id: int, length: int, vocabularies: str | None = None) -> DataFrame:
