@@ -32,7 +32,7 @@ ENCODED = "doc_id long, ids binary, decoded string"
 class PieceModel:
     """The pieces of a model, which pairs of them merge, and how each was merged last."""
 
-    def __init__(self, path: str, cache_bytes: int = 48 << 20):
+    def __init__(self, path: str, cache_bytes: int = 112 << 20):
         self.library = SentencePieceProcessor(model_file=path)
         m = self.library
         every = range(m.get_piece_size())
