@@ -1,10 +1,4 @@
-"""Distances between feature columns and fixed centres, as plain column expressions.
-
-Centres are model state (k rows of a few coordinates), so they enter the plan as
-literals and every distance stays inside whole-stage code generation.  The
-expressions are written as one SQL text each: a k x features distance sum is a
-single parse in the JVM rather than hundreds of Python-side Column calls.
-"""
+"""Feature columns divided by stored deviations, as plain column expressions."""
 
 from __future__ import annotations
 
@@ -18,7 +12,7 @@ def sql_double(v: float) -> str:
     """A finite double as an exact Spark SQL double literal."""
     v = float(v)
     if v != v or v in (float("inf"), float("-inf")):
-        raise ValueError(f"centre coordinates must be finite, got {v}")
+        raise ValueError(f"deviations must be finite, got {v}")
     return f"({v!r}D)"
 
 
@@ -26,47 +20,11 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def squared_distance_sql(xs: Sequence[str], centre: Sequence[float]) -> str:
-    """SQL text of the squared Euclidean distance from columns ``xs`` to ``centre``."""
-    if len(xs) != len(centre):
-        raise ValueError(f"centre has {len(centre)} coordinates, rows have {len(xs)}")
-    terms = []
-    for x, c in zip(xs, centre):
-        d = f"({quote(x)} - {sql_double(c)})"
-        terms.append(f"{d} * {d}")
-    return "(" + " + ".join(terms) + ")"
-
-
-def squared_distance(xs: Sequence[str], centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance from the point in columns ``xs`` to a literal centre."""
-    return F.expr(squared_distance_sql(xs, centre))
-
-
-def nearest_centre_sql(xs: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> str:
-    if not centres:
-        raise ValueError("no centres given")
-    cands = [
-        f"named_struct('distance', {squared_distance_sql(xs, c)}, 'cluster', {int(k)})"
-        for k, c in sorted(centres, key=lambda kc: kc[0])
-    ]
-    return cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")"
-
-
-def nearest_centre(xs: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """``struct(distance, cluster)`` of the nearest centre; ties go to the lower cluster.
-
-    Structs compare field by field, so the least struct is the smallest distance
-    and, among equal distances, the smallest cluster number.
-    """
-    return F.expr(nearest_centre_sql(xs, centres))
-
-
 def scaled(names: Sequence[str], deviations: Sequence[float]) -> list[Column]:
     """Each value divided by its deviation, or 0 where the deviation is 0 (no centring).
 
     Meant for complete rows, whose values are never null; the result is declared
-    non-null (``coalesce``) so the distance code generated over it carries no
-    null checks and stays small enough for the JIT compiler.
+    non-null (``coalesce``).
     """
     if len(names) != len(deviations):
         raise ValueError(f"{len(deviations)} deviations for {len(names)} features")
@@ -74,8 +32,3 @@ def scaled(names: Sequence[str], deviations: Sequence[float]) -> list[Column]:
         F.lit(0.0) if float(d) == 0.0 else F.expr(f"coalesce({quote(n)} / {sql_double(d)}, 0D)")
         for n, d in zip(names, deviations)
     ]
-
-
-def euclidean(a: Sequence[float], b: Sequence[float]) -> float:
-    """Euclidean distance of two small driver-side vectors (centres)."""
-    return sum((float(x) - float(y)) ** 2 for x, y in zip(a, b)) ** 0.5

@@ -2,170 +2,42 @@
 
 ``pyspark.ml.clustering.KMeans`` takes no initial centres, so warm starts and
 reproducible sweeps use this loop.  Each update is one pass over the (cached)
-rows: every row is paired with its nearest centre, then a grouped average per
-cluster gives the new centres.  The aggregate is partial per task, so only
-``k`` rows per task cross the shuffle and only ``k`` centres reach the driver.
-
-The centres enter each pass as a one-row-per-model table broadcast to the
-tasks and joined on the model id.  The plan, and so the generated code, is the
-same at every update (only the table's values change), so code is compiled
-once per loop and the lineage does not grow with the iterations.
-
-Several models (for example one per k of a sweep) iterate together: each row is
-paired with its nearest centre of every active model and one grouped aggregate
-over ``(model, cluster)`` updates them all, so a sweep costs one scan per update
-instead of one per model and update.
+rows: every task sums its rows per nearest centre, so only ``k`` rows per task
+cross the shuffle and only ``k`` centres reach the driver.
+
+Several models (for example one per k of a sweep) iterate together: one pass
+updates them all, so a sweep costs one scan per update instead of one per model
+and update.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import dist
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from nutriseg.functions.geometry import euclidean, quote
-from nutriseg.operators.silhouette import ClusterMoments
+from nutriseg.operators.centres import ClusterMoments, attracted_moments, ordered
 
 MAX_ITER = 20
 TOL = 1e-4
-# Centres evaluated together in one fused pass (see pass_groups).
-CENTRES_PER_PASS = 36
-
-Centres = tuple[tuple[int, tuple[float, ...]], ...]
 
 
 @dataclass(frozen=True)
 class LloydResult:
-    centres: Centres
+    """Final centres, updates done, and what the final centres attract."""
+
+    centres: tuple[tuple[int, tuple[float, ...]], ...]
     iterations: int
-    sizes: dict[int, int]
-    costs: dict[int, float]
     moments: list[ClusterMoments]
 
+    @property
+    def sizes(self) -> dict[int, int]:
+        return {m.cluster: m.n for m in self.moments}
 
-def _normalise(start) -> Centres:
-    centres = tuple(sorted((int(k), tuple(float(v) for v in c)) for k, c in start))
-    if not centres:
-        raise ValueError("no start centres")
-    return centres
-
-
-# Coordinate of an unused centre slot: far enough that it never is the nearest.
-UNUSED_SLOT = 1e300
-
-
-def _centre_table(spark, models: dict[int, Centres], dim: int) -> DataFrame:
-    """One row per model: its id and its centres in slots ``_k{s}`` / ``_c{s}_{j}``.
-
-    Every column is declared non-null, so the distance code generated over the
-    joined columns needs no null checks.  Slots a model does not use hold a far
-    sentinel centre, whose squared distance is infinite.
-    """
-    kmax = max(len(c) for c in models.values())
-    fields = [T.StructField("_m", T.IntegerType(), False)]
-    for slot in range(kmax):
-        fields.append(T.StructField(f"_k{slot}", T.IntegerType(), False))
-        fields += [T.StructField(f"_c{slot}_{j}", T.DoubleType(), False) for j in range(dim)]
-    rows = []
-    for m, cents in models.items():
-        row = [int(m)]
-        for slot in range(kmax):
-            if slot < len(cents):
-                k, c = cents[slot]
-                row += [int(k), *[float(v) for v in c]]
-            else:
-                row += [int(cents[-1][0]), *([UNUSED_SLOT] * dim)]
-        rows.append(tuple(row))
-    return spark.createDataFrame(rows, T.StructType(fields))
-
-
-def _paired(rows: DataFrame, xcols: list[str], models: dict[int, Centres]) -> DataFrame:
-    """Each row once per model, with that model's nearest cluster and distance.
-
-    The centres come from a broadcast table joined on the model id rather than
-    from literals, so the generated code is the same at every update and is
-    compiled once per loop, not once per update.  The table has one row per
-    model, so its size is bounded by the models, not by the data.
-    """
-    dim = len(xcols)
-    table = _centre_table(rows.sparkSession, models, dim)
-    kmax = max(len(c) for c in models.values())
-    ids = F.array(*[F.lit(int(m)) for m in models])
-    exploded = rows.select(*xcols, F.explode(ids).alias("_m"))
-    joined = exploded.join(F.broadcast(table), "_m")
-    cands = []
-    for slot in range(kmax):
-        dist = " + ".join(f"({quote(x)} - _c{slot}_{j}) * ({quote(x)} - _c{slot}_{j})" for j, x in enumerate(xcols))
-        cands.append(f"named_struct('distance', {dist}, 'cluster', _k{slot})")
-    near = F.expr(cands[0] if kmax == 1 else "least(" + ", ".join(cands) + ")")
-    return joined.select(*xcols, "_m", near.alias("_near")).select(
-        *xcols, "_m", F.col("_near.cluster").alias("_c"), F.col("_near.distance").alias("_d")
-    )
-
-
-def pass_groups(models: dict[int, Centres], budget: int = CENTRES_PER_PASS) -> list[list[int]]:
-    """Pack models into passes of at most ``budget`` centres (a model never splits).
-
-    Every centre adds a features-long distance sum to one generated method; the
-    budget keeps that method under the JVM's 64 KB limit, so the pass stays in
-    whole-stage code generation.  (The scaled inputs are declared non-null, which
-    keeps each sum free of null checks; 36 centres of 15 features fit.)
-    """
-    groups: list[list[int]] = []
-    load: list[int] = []
-    for m in sorted(models, key=lambda m: -len(models[m])):
-        k = len(models[m])
-        for i, g in enumerate(groups):
-            if load[i] + k <= budget:
-                g.append(m)
-                load[i] += k
-                break
-        else:
-            groups.append([m])
-            load.append(k)
-    return groups
-
-
-def _means(rows: DataFrame, xcols: list[str], models: dict[int, Centres]) -> dict[int, dict[int, tuple[float, ...]]]:
-    out: dict[int, dict[int, tuple[float, ...]]] = {m: {} for m in models}
-    for group in pass_groups(models):
-        agg = (
-            _paired(rows, xcols, {m: models[m] for m in group})
-            .groupBy("_m", "_c")
-            .agg(*[F.avg(x).alias(x) for x in xcols])
-            .collect()
-        )
-        for r in agg:
-            out[int(r["_m"])][int(r["_c"])] = tuple(float(r[x]) for x in xcols)
-    return out
-
-
-def final_statistics(rows: DataFrame, xcols: list[str], models: dict[int, Centres]):
-    """Per model and cluster: size, cost and the moments the silhouette needs, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_cost")]
-    for j, x in enumerate(xcols):
-        aggs += [F.avg(x).alias(f"_m{j}"), F.var_pop(x).alias(f"_v{j}")]
-    agg = []
-    for group in pass_groups(models):
-        agg += _paired(rows, xcols, {m: models[m] for m in group}).groupBy("_m", "_c").agg(*aggs).collect()
-    sizes = {m: {} for m in models}
-    costs = {m: {} for m in models}
-    moments = {m: [] for m in models}
-    for r in agg:
-        m, c = int(r["_m"]), int(r["_c"])
-        sizes[m][c] = int(r["_n"])
-        costs[m][c] = float(r["_cost"])
-        moments[m].append(
-            ClusterMoments(
-                c,
-                int(r["_n"]),
-                tuple(float(r[f"_m{j}"]) for j in range(len(xcols))),
-                tuple(float(r[f"_v{j}"]) for j in range(len(xcols))),
-            )
-        )
-    return sizes, costs, {m: sorted(v, key=lambda cm: cm.cluster) for m, v in moments.items()}
+    @property
+    def costs(self) -> dict[int, float]:
+        return {m.cluster: m.cost for m in self.moments}
 
 
 def lloyd_many(
@@ -174,24 +46,24 @@ def lloyd_many(
     """Iterate several models together; each stops on its own after ``max_iter``
     updates or once none of its centres moved more than ``tol`` (Euclidean).
 
-    ``rows`` should be persisted by the caller: every update reads it once.
+    A centre without rows stays where it is.  ``rows`` should be persisted by the
+    caller: every update reads it once.
     """
-    current = {m: _normalise(s) for m, s in starts.items()}
-    iterations = {m: 0 for m in current}
-    active = {m for m in current if max_iter > 0}
+    current = {m: tuple(zip(*ordered(tuple(s)))) for m, s in starts.items()}
+    iterations = dict.fromkeys(current, 0)
+    active = set(current) if max_iter > 0 else set()
     while active:
-        means = _means(rows, xcols, {m: current[m] for m in active})
+        found = attracted_moments(rows, {m: (xcols, current[m]) for m in active})
         for m in sorted(active):
-            new = tuple((k, means[m].get(k, c)) for k, c in current[m])
-            moved = max(euclidean(a, b) for (_, a), (_, b) in zip(current[m], new))
+            means = {c.cluster: c.means for c in found[m]}
+            new = tuple((k, means.get(k, c)) for k, c in current[m])
+            moved = max(dist(a, b) for (_, a), (_, b) in zip(current[m], new))
             current[m] = new
             iterations[m] += 1
             if moved <= tol or iterations[m] >= max_iter:
                 active.discard(m)
-    sizes, costs, moments = final_statistics(rows, xcols, current)
-    return {
-        m: LloydResult(current[m], iterations[m], sizes[m], costs[m], moments[m]) for m in current
-    }
+    moments = attracted_moments(rows, {m: (xcols, c) for m, c in current.items()})
+    return {m: LloydResult(current[m], iterations[m], moments[m]) for m in current}
 
 
 def lloyd(rows: DataFrame, xcols: list[str], start, max_iter: int = MAX_ITER, tol: float = TOL) -> LloydResult:

@@ -2,8 +2,8 @@
 
 A stored run is its saved scaler deviations (``model_runs.scaler_std``) and its
 centres (``run_centres``).  Both are model state of ``k x features`` numbers, so
-they are fetched to the driver once (the bound is checked) and applied to the
-rows as literal expressions: no join, no shuffle, no Python in the tasks.
+they are fetched to the driver once and sent with the tasks: no join, no shuffle.
+Distances are computed in Arrow batches, whose cost grows in line with k.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriseg.functions.geometry import nearest_centre, scaled
+from nutriseg.functions.geometry import scaled
+from nutriseg.operators.centres import nearest_centre
 from nutriseg.operators.features import complete_rows, scaled_names
 from nutriseg.schema import FeatureRoles
 

@@ -8,28 +8,20 @@ variances ``v_kj``, the mean squared distance from a point ``x`` to the rows of
     b = min over other non-empty clusters k of D(x,k)
     s = 0 if n_c == 1 or a == b else (b - a) / max(a, b)
 
-One grouped aggregate yields the per-cluster moments (k rows, fetched to the
-driver), and one more pass evaluates ``s`` row by row as literal expressions.
-This is the quantity ``ClusteringEvaluator`` computes for
-``distanceMeasure="squaredEuclidean"``, at O(rows x k x features).
+One pass yields the per-cluster moments (k rows, fetched to the driver), and one
+more pass sums ``s`` per cluster within each task.  This is the quantity
+``ClusteringEvaluator`` computes for ``distanceMeasure="squaredEuclidean"``, at
+O(rows x k x features).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutriseg.functions.geometry import squared_distance
-
-
-@dataclass(frozen=True)
-class ClusterMoments:
-    cluster: int
-    n: int
-    means: tuple[float, ...]
-    variances: tuple[float, ...]
+from nutriseg.operators.centres import Centres, ClusterMoments, columns_of, nearest, ordered, squared_distances
 
 
 def cluster_moments(labelled: DataFrame, xcols: list[str], label: str = "prediction") -> list[ClusterMoments]:
@@ -51,141 +43,87 @@ def cluster_moments(labelled: DataFrame, xcols: list[str], label: str = "predict
     return sorted(out, key=lambda m: m.cluster)
 
 
-def _case(label: Column, values: dict[int, Column]) -> Column:
-    expr = None
-    for k, v in values.items():
-        expr = F.when(label == F.lit(k), v) if expr is None else expr.when(label == F.lit(k), v)
-    return expr
+def row_silhouettes(xs: list[np.ndarray], clusters: np.ndarray, moments: list[ClusterMoments]) -> np.ndarray:
+    """Each row's silhouette, given its cluster number."""
+    own, other, size = np.zeros(len(clusters)), np.full(len(clusters), np.inf), np.ones(len(clusters))
+    for m in moments:
+        distance = squared_distances(xs, m.means) + sum(m.variances)
+        mine = clusters == m.cluster
+        own[mine], size[mine] = distance[mine], m.n
+        np.minimum(other, distance, out=other, where=~mine)
+    own *= size / np.maximum(size - 1, 1)
+    zero = (size == 1) | (own == other)
+    return np.where(zero, 0.0, (other - own) / np.where(zero, 1.0, np.maximum(own, other)))
+
 
+def _sums(rows: DataFrame, columns: list[str], scorers: dict) -> DataFrame:
+    """``model, cluster, rows, total`` of the silhouettes that each scorer finds in a batch.
 
-def with_silhouette(
-    labelled: DataFrame,
-    xcols: list[str],
-    moments: list[ClusterMoments],
-    label: str = "prediction",
-    out: str = "silhouette",
-) -> DataFrame:
-    """Add each row's silhouette ``s`` as column ``out``; needs two non-empty clusters."""
+    ``scorers`` maps a key to ``(xcols, label, moments)``; ``label`` gives a batch's
+    cluster numbers.
+    """
+
+    def add(batches):
+        sums = {(m, c.cluster): [0, 0.0] for m, (_, _, moments) in scorers.items() for c in moments}
+        for batch in batches:
+            for m, (xcols, label, moments) in scorers.items():
+                xs = columns_of(batch, xcols)
+                clusters = label(batch, xs)
+                found, where = np.unique(clusters, return_inverse=True)
+                totals = np.bincount(where, row_silhouettes(xs, clusters, moments), len(found))
+                for c, n, total in zip(found.tolist(), np.bincount(where).tolist(), totals.tolist()):
+                    sums[m, c][0] += n
+                    sums[m, c][1] += total
+        rows = [(*key, *value) for key, value in sums.items() if value[0]]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["model", "cluster", "rows", "total"])
+
+    parts = rows.select(*columns).mapInArrow(add, "model long, cluster long, rows long, total double")
+    return parts.groupBy("model", "cluster").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+
+
+def _labelled_sums(labelled: DataFrame, xcols: list[str], label: str) -> tuple[DataFrame, int]:
+    """Sums of the silhouettes of labelled rows per cluster, and the number of non-empty clusters."""
+    moments = cluster_moments(labelled, xcols, label)
     if len(moments) < 2:
         raise ValueError("silhouette needs at least two non-empty clusters")
-    dnames = {m.cluster: f"_D{out}_{m.cluster}" for m in moments}
-    with_d = labelled.select(
-        "*",
-        *[
-            (squared_distance(xcols, m.means) + F.lit(float(sum(m.variances)))).alias(dnames[m.cluster])
-            for m in moments
-        ],
-    )
-    lab = F.col(label)
-    a = _case(
-        lab,
-        {
-            m.cluster: F.col(dnames[m.cluster]) * F.lit(m.n / (m.n - 1)) if m.n > 1 else F.lit(None)
-            for m in moments
-        },
-    )
-    b = _case(
-        lab,
-        {
-            m.cluster: (
-                F.least(*[F.col(dnames[o.cluster]) for o in moments if o.cluster != m.cluster])
-                if len(moments) > 2
-                else F.col(dnames[[o for o in moments if o.cluster != m.cluster][0].cluster])
-            )
-            for m in moments
-        },
-    )
-    single = _case(lab, {m.cluster: F.lit(m.n == 1) for m in moments})
-    an, bn, sn = f"_a{out}", f"_b{out}", f"_single{out}"
-    with_ab = with_d.select("*", a.alias(an), b.alias(bn), single.alias(sn))
-    s = (
-        F.when(F.col(sn), F.lit(0.0))
-        .when(F.col(an) == F.col(bn), F.lit(0.0))
-        .otherwise((F.col(bn) - F.col(an)) / F.greatest(F.col(an), F.col(bn)))
-    )
-    keep = [c for c in labelled.columns]
-    return with_ab.select(*keep, s.alias(out))
+    given = lambda batch, xs: batch.column(label).to_numpy(zero_copy_only=False)
+    return _sums(labelled, [label, *xcols], {0: (xcols, given, moments)}), len(moments)
 
 
 def silhouette_summary(labelled: DataFrame, xcols: list[str], label: str = "prediction") -> DataFrame:
     """One row: ``rows``, ``clusters`` (non-empty) and mean ``silhouette``."""
-    moments = cluster_moments(labelled, xcols, label)
-    scored = with_silhouette(labelled, xcols, moments, label)
-    return scored.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.lit(len(moments)).cast("int").alias("clusters"),
-        F.avg("silhouette").alias("silhouette"),
+    sums, clusters = _labelled_sums(labelled, xcols, label)
+    return sums.agg(
+        F.sum("rows").alias("rows"),
+        F.lit(clusters).cast("int").alias("clusters"),
+        (F.sum("total") / F.sum("rows")).alias("silhouette"),
     )
 
 
 def silhouette_by_cluster(labelled: DataFrame, xcols: list[str], label: str = "prediction") -> DataFrame:
     """Per non-empty cluster: ``rows`` and mean ``silhouette`` of its rows."""
-    moments = cluster_moments(labelled, xcols, label)
-    scored = with_silhouette(labelled, xcols, moments, label)
-    return scored.groupBy(F.col(label).cast("int").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("silhouette").alias("silhouette")
-    )
+    sums, _ = _labelled_sums(labelled, xcols, label)
+    return sums.select(F.col("cluster").cast("int").alias("cluster"), "rows", (F.col("total") / F.col("rows")).alias("silhouette"))
 
 
-def fused_moments(rows: DataFrame, models: dict) -> dict[int, list[ClusterMoments]]:
-    """Cluster moments of several labelings of the same rows, in one pass.
-
-    ``models`` maps a key to ``(xcols, centres)``: each model labels a row by its
-    nearest centre over its own feature columns.  Each row is paired once with
-    every model (an in-task explode) and one grouped aggregate over
-    ``(model, cluster)`` yields every model's counts, means and variances.
-    """
-    from nutriseg.functions.geometry import nearest_centre
-
-    dims = {len(xc) for xc, _ in models.values()}
-    if len(dims) != 1:
-        raise ValueError("all models need the same number of features")
-    dim = dims.pop()
-    labelled = rows.select(
-        "*", *[nearest_centre(xc, c).getField("cluster").alias(f"_lab{m}") for m, (xc, c) in models.items()]
-    )
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(m).alias("_m"), F.col(f"_lab{m}").alias("_c"),
-                *[F.col(x).alias(f"_v{j}") for j, x in enumerate(xc)],
-            )
-            for m, (xc, _) in models.items()
-        ]
-    )
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for j in range(dim):
-        aggs += [F.avg(f"_v{j}").alias(f"_m{j}"), F.var_pop(f"_v{j}").alias(f"_v{j}")]
-    rows_out = labelled.select(F.inline(pairs)).groupBy("_m", "_c").agg(*aggs).collect()
-    out: dict[int, list[ClusterMoments]] = {m: [] for m in models}
-    for r in rows_out:
-        out[int(r["_m"])].append(
-            ClusterMoments(
-                int(r["_c"]), int(r["_n"]),
-                tuple(float(r[f"_m{j}"]) for j in range(dim)),
-                tuple(float(r[f"_v{j}"]) for j in range(dim)),
-            )
-        )
-    return {m: sorted(v, key=lambda cm: cm.cluster) for m, v in out.items()}
+def _by_nearest(centres: Centres):
+    """Cluster numbers of a batch by nearest centre."""
+    numbers, places = ordered(centres)
+    return lambda batch, xs: np.array(numbers)[nearest(xs, places)[0]]
 
 
 def fused_silhouettes(rows: DataFrame, models: dict) -> dict:
     """Mean silhouette of several labelings of the same rows, in one pass.
 
-    ``models`` maps a key to ``(xcols, centres, moments)``.  Models with fewer
-    than two non-empty clusters get ``None``.
+    ``models`` maps a key to ``(xcols, centres, moments)``: each model labels a row by its
+    nearest centre over its own feature columns.  Models with fewer than two non-empty
+    clusters get ``None``.
     """
-    from nutriseg.functions.geometry import nearest_centre
-
-    usable = {m: v for m, v in models.items() if len(v[2]) >= 2}
+    usable = {m: (xcols, _by_nearest(c), moments) for m, (xcols, c, moments) in models.items() if len(moments) >= 2}
     result = {m: None for m in models}
-    if not usable:
-        return result
-    labelled = rows.select(
-        "*", *[nearest_centre(xc, c).getField("cluster").alias(f"_lab{m}") for m, (xc, c, _) in usable.items()]
-    )
-    for m, (xc, _, moments) in usable.items():
-        labelled = with_silhouette(labelled, xc, moments, label=f"_lab{m}", out=f"_sil{m}")
-    row = labelled.agg(*[F.avg(f"_sil{m}").alias(f"_sil{m}") for m in usable]).first()
-    result.update({m: float(row[f"_sil{m}"]) for m in usable})
+    if usable:
+        columns = list(dict.fromkeys(x for xcols, _, _ in usable.values() for x in xcols))
+        means = _sums(rows, columns, usable).groupBy("model").agg((F.sum("total") / F.sum("rows")).alias("silhouette"))
+        result.update({r.model: r.silhouette for r in means.collect()})
     return result

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nutriseg.functions.nutrients import any_of
 from nutriseg.functions.geometry import scaled
 from nutriseg.operators.features import complete_rows, complete_stats, scaled_names, scaled_rows, scaler_stats
-from nutriseg.operators.lloyd import MAX_ITER, TOL, lloyd, lloyd_many, pass_groups
+from nutriseg.operators.lloyd import MAX_ITER, TOL, lloyd, lloyd_many
 from nutriseg.operators.mllib import fit_pipeline
 from nutriseg.operators.model_store import load_model, model_rows, save_model
 from nutriseg.operators.scoring import CentroidModel, assign, latest_run, load_run, run_centres_of
@@ -117,7 +117,7 @@ def cluster_job_warm_start(
             {"k": model.k, "maxIter": max_iter, "tol": tol, "initMode": f"run:{source_run}"},
         )
         labelled = assign(cached, xcols, res.centres)
-        s = silhouettes(cached, xcols, {0: (res.centres, res.moments)})[0]
+        s = fused_silhouettes(cached, {0: (xcols, res.centres, res.moments)})[0]
         log.info("warm start from run %s: silhouette %s after %d updates", source_run, s, res.iterations)
         labelled.select("code", F.col("prediction").cast("int")).write.mode("errorifexists").parquet(labels_path)
     finally:
@@ -168,7 +168,7 @@ def k_selection_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 9), max_
         starts = first_distinct_vectors(cached, xcols, max(ks))
         todo = {k: list(enumerate(starts[:k])) for k in ks if len(starts) >= k}
         results = lloyd_many(cached, xcols, todo, max_iter, tol) if todo else {}
-        sil = silhouettes(cached, xcols, {k: (r.centres, r.moments) for k, r in results.items()})
+        sil = fused_silhouettes(cached, {k: (xcols, r.centres, r.moments) for k, r in results.items()})
         for k in sorted(results):
             r = results[k]
             out.append((k, r.iterations, float(sum(r.costs.values())), sil.get(k)))
@@ -177,19 +177,6 @@ def k_selection_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 9), max_
     return spark.createDataFrame(out, "k int, iterations int, cost double, silhouette double")
 
 
-def silhouettes(rows: DataFrame, xcols: list[str], models: dict) -> dict:
-    """Mean silhouette of several labelings of the same rows (``key -> (centres, moments)``).
-
-    Models are packed into passes of bounded code size; each pass scores all of
-    its models at once.  Models with fewer than two non-empty clusters get ``None``.
-    """
-    result = {m: None for m in models}
-    # Each model evaluates its centres and its cluster means: twice its k.
-    for group in pass_groups({m: v[0] + v[0] for m, v in models.items()}):
-        result.update(fused_silhouettes(rows, {m: (xcols, models[m][0], models[m][1]) for m in group}))
-    return result
-
-
 def _mllib_inputs(t: Tables):
     return complete_rows(t.food_products, t.roles)
 

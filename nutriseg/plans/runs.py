@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutriseg.functions.geometry import nearest_centre
+from nutriseg.operators.centres import nearest_centre
 from nutriseg.operators.scoring import run_centres_of
 from nutriseg.sources.tables import Tables
 
@@ -114,8 +114,7 @@ FROM d GROUP BY cluster_b
 def centre_drift(spark: SparkSession, tables_dir: str, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
     """Match each centre of the later run B to the nearest centre of run A and report the distance.
 
-    A's centres are model state (k rows, size-checked) and enter the plan as
-    literals; B's centres are compared row by row, so there is no join.
+    A's centres are model state (k rows) and travel with the tasks; B's centres are compared row by row, so there is no join.
     Defaults: B is the latest-started succeeded run, A the one before it.
     """
     t = Tables(spark, tables_dir)

@@ -16,8 +16,8 @@ from nutriseg.functions.tags import top_tag
 from nutriseg.functions.geometry import scaled
 from nutriseg.operators.features import COMPLETE, cast_rows, complete_rows, scaled_names
 from nutriseg.operators.scoring import CentroidModel, load_run, score_products
-from nutriseg.operators.lloyd import pass_groups
-from nutriseg.operators.silhouette import fused_moments, fused_silhouettes, silhouette_by_cluster, silhouette_summary
+from nutriseg.operators.centres import attracted_moments
+from nutriseg.operators.silhouette import fused_silhouettes, silhouette_by_cluster, silhouette_summary
 from nutriseg.schema import LABEL_COLUMN, PRODUCT_COLUMNS
 from nutriseg.session import scratch_path
 from nutriseg.plans.quality import TAG_LIST_SQL
@@ -146,18 +146,13 @@ def run_silhouette_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
         xcols = [f"_r{i}_{n}" for n in scaled_names(len(roles.numeric))]
         cols += [x.alias(n) for x, n in zip(scaled(roles.numeric, model.deviations), xcols)]
         models[i] = (model, xcols)
-    results = []
     base = complete_rows(t.food_products, roles).select(*roles.numeric).persist()
     try:
         rows = base.select(*cols)
-        groups = pass_groups({i: m.centres for i, (m, _) in models.items()})
-        for group in groups:
-            part = {i: (models[i][1], models[i][0].centres) for i in group}
-            moments = fused_moments(rows, part)
-            sil = fused_silhouettes(rows, {i: (*part[i], moments[i]) for i in group})
-            for i in group:
-                if sil[i] is not None:
-                    results.append((models[i][0].run_id, len(moments[i]), sil[i]))
+        runs_scored = {i: (xcols, model.centres) for i, (model, xcols) in models.items()}
+        moments = attracted_moments(rows, runs_scored) if models else {}
+        sil = fused_silhouettes(rows, {i: (*runs_scored[i], moments[i]) for i in models})
+        results = [(models[i][0].run_id, len(moments[i]), s) for i, s in sil.items() if s is not None]
     finally:
         base.unpersist()
     out = spark.createDataFrame(results, "run_id long, clusters int, silhouette double")

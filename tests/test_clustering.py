@@ -124,3 +124,15 @@ def test_fused_models_equal_separate_runs(spark):
         assert fused[k].sizes == alone.sizes
         moments = {m.cluster: m.n for m in cluster_moments(assign(df, cols, alone.centres), cols)}
         assert moments == alone.sizes
+
+
+def test_many_centres_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    points, centres = rng.normal(size=(500, 3)), rng.normal(size=(300, 3))
+    df, cols = frame(spark, points.tolist())
+    distances = ((points[:, None] - centres) ** 2).sum(2)
+    got = assign(df, cols, [(k, tuple(c)) for k, c in enumerate(centres.tolist())]).toPandas()
+    order = {tuple(p): i for i, p in enumerate(points.tolist())}
+    rows = [order[tuple(p)] for p in got[cols].to_numpy().tolist()]
+    assert got["prediction"].tolist() == distances.argmin(1)[rows].tolist()
+    assert got["distance"].to_numpy() == pytest.approx(distances.min(1)[rows])
