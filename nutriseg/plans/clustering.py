@@ -25,6 +25,7 @@ from nutriseg.operators.mllib import fit_pipeline
 from nutriseg.operators.model_store import load_model, model_rows, save_model
 from nutriseg.operators.scoring import CentroidModel, assign, latest_run, load_run, run_centres_of
 from nutriseg.operators.silhouette import fused_silhouettes
+from nutriseg.schema import FeatureRoles
 from nutriseg.session import scratch_path
 from nutriseg.plans.sql_text import scored_cte
 from nutriseg.sources.tables import Tables
@@ -177,16 +178,12 @@ def k_selection_sweep(spark: SparkSession, tables_dir: str, ks=range(2, 9), max_
     return spark.createDataFrame(out, "k int, iterations int, cost double, silhouette double")
 
 
-def _mllib_inputs(t: Tables):
-    return complete_rows(t.food_products, t.roles)
-
-
 def kmeans_fit(
     spark: SparkSession, tables_dir: str, k: int = 2, max_iter: int = MAX_ITER, tol: float = TOL, seed: int = 42
 ) -> DataFrame:
     """Fit MLlib k-means (k-means|| seeding) on the prepared scaled vectors; return centres."""
     t = Tables(spark, tables_dir)
-    rows = _mllib_inputs(t).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = complete_rows(t.food_products, t.roles).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_pipeline(rows, t.roles, k=k, max_iter=max_iter, tol=tol, seed=seed)
         centres = [(i, [float(v) for v in c]) for i, c in enumerate(model.stages[-1].clusterCenters())]
@@ -195,29 +192,26 @@ def kmeans_fit(
     return spark.createDataFrame(centres, "cluster int, centre array<double>")
 
 
-def cluster_training_job(
-    spark: SparkSession,
-    tables_dir: str,
+def train_clusters(
+    products: DataFrame,
+    roles: FeatureRoles,
+    model_path: str,
+    labels_path: str,
     k: int = 2,
     max_iter: int = MAX_ITER,
     tol: float = TOL,
     seed: int = 42,
-    model_path: str | None = None,
-    labels_path: str | None = None,
 ) -> DataFrame:
-    """The whole training run: prepare, fit, label every row, score, save, write back.
+    """Fit, label, score and save over any product frame: a catalog table, JDBC or files.
 
-    Prepared rows are cached once for the fit, the labelling, the silhouette and
+    Complete rows are cached once for the fit, the labelling, the silhouette and
     the write.  The whole fitted pipeline (assembler, scaler and k-means) is
     saved, so the saved model applies to raw rows.  Labels ``(code, prediction)``
-    are written to a label table and returned with the silhouette in a column.
+    are written to ``labels_path`` and returned with the silhouette in a column.
+    ``catalog.append_rows`` appends them to a product table, and
+    ``labels.attach_labels`` puts them on the product rows by code.
     """
-    t = Tables(spark, tables_dir)
-    roles = t.roles
-    base = scratch_path(spark, "training")
-    model_path = model_path or f"{base}/model"
-    labels_path = labels_path or f"{base}/labels"
-    rows = _mllib_inputs(t).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = complete_rows(products, roles).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_pipeline(rows, roles, k=k, max_iter=max_iter, tol=tol, seed=seed)
         labelled = model.transform(rows)
@@ -230,7 +224,28 @@ def cluster_training_job(
     finally:
         rows.unpersist()
     log.info("training run: silhouette %s, model saved to %s", silhouette, model_path)
-    return spark.read.parquet(labels_path).withColumn("silhouette", F.lit(silhouette).cast("double"))
+    return products.sparkSession.read.parquet(labels_path).withColumn("silhouette", F.lit(silhouette).cast("double"))
+
+
+def cluster_training_job(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 2,
+    max_iter: int = MAX_ITER,
+    tol: float = TOL,
+    seed: int = 42,
+    model_path: str | None = None,
+    labels_path: str | None = None,
+) -> DataFrame:
+    """The whole training run (:func:`train_clusters`) over the stored product table.
+
+    The model and the labels go to new folders below the checkpoint folder unless given paths.
+    """
+    t = Tables(spark, tables_dir)
+    base = scratch_path(spark, "training")
+    return train_clusters(
+        t.food_products, t.roles, model_path or f"{base}/model", labels_path or f"{base}/labels", k, max_iter, tol, seed
+    )
 
 
 def model_save_reload(

@@ -13,10 +13,20 @@ from nutriseg.operators.features import (
     stats_table,
 )
 from nutriseg.plans.sql_text import X, complete_rows_cte, own_deviation_cte, own_scaled
+from nutriseg.schema import FeatureRoles
 from nutriseg.session import scratch_path
 from nutriseg.sources.tables import Tables
 
 
+def prepare_features(products: DataFrame, roles: FeatureRoles, strict: bool = False) -> DataFrame:
+    """Carried role columns, ``features`` and ``scaled_features`` of every complete row of ``products``.
+
+    ``products`` can come from any source: a catalog table, JDBC or files.
+    """
+    rows = scaled_rows(products, roles, scaler_stats(products, roles, strict=strict).deviations)
+    return rows.select(*roles.carried, *feature_vectors(rows, roles))
+
+
 def feature_mart(
     spark: SparkSession, tables_dir: str, strict: bool = False, out_path: str | None = None
 ) -> DataFrame:
@@ -28,11 +38,7 @@ def feature_mart(
     and the written copy is returned.
     """
     t = Tables(spark, tables_dir)
-    roles = t.roles
-    products = t.food_products
-    stats = scaler_stats(products, roles, strict=strict)
-    rows = scaled_rows(products, roles, stats.deviations)
-    out = rows.select(*roles.carried, *feature_vectors(rows, roles))
+    out = prepare_features(t.food_products, t.roles, strict)
     if out_path:
         out.write.mode("errorifexists").parquet(out_path)
         return spark.read.parquet(out_path)

@@ -413,11 +413,13 @@ def attach_labels(products: DataFrame, labels: DataFrame) -> DataFrame:
     """Set ``prediction`` on product rows from a one-row-per-code label frame.
 
     Rows with a null code never match, so they bypass the join instead of
-    landing in one shuffle partition; a hot code on the product side is left to
-    AQE's skew-join split (the label side has unique keys).
+    landing in one shuffle partition.  Code 0 stands for a missing barcode and is
+    on many rows; its one label is broadcast, so those rows are not shuffled either.
     """
-    keyed = products.filter(F.col("code").isNotNull()).drop("prediction")
-    joined = keyed.join(labels, "code", "left").select(*LOADED_COLUMNS, F.col("label").cast("int").alias("prediction"))
+    unlabelled = products.drop("prediction")
+    keyed = unlabelled.filter("code <> 0").join(labels.filter("code <> 0"), "code", "left")
+    zero = unlabelled.filter("code = 0").join(F.broadcast(labels.filter("code = 0")), "code", "left")
+    joined = keyed.unionByName(zero).select(*LOADED_COLUMNS, F.col("label").cast("int").alias("prediction"))
     nulls = products.filter(F.col("code").isNull()).select(*LOADED_COLUMNS, F.lit(None).cast("int").alias("prediction"))
     return joined.unionByName(nulls)
 

@@ -8,8 +8,10 @@ import pytest
 
 from nutriseg.operators.features import complete_rows
 from nutriseg.operators.mllib import score_with_saved_pipeline
-from nutriseg.plans.clustering import cluster_training_job
-from nutriseg.schema import EXPORT_HEADER, LOADED_COLUMNS
+from nutriseg.plans.clustering import cluster_training_job, train_clusters
+from nutriseg.plans.features import prepare_features
+from nutriseg.plans.labels import attach_labels
+from nutriseg.schema import DEFAULT_ROLES, EXPORT_HEADER, LOADED_COLUMNS
 from nutriseg.sources.catalog import add_label_column, append_rows, create_product_table
 from nutriseg.sources.csv_files import CORRUPT, read_export_csv, with_label_column
 from nutriseg.sources.tables import Tables
@@ -51,3 +53,22 @@ def test_saved_pipeline_gives_the_same_labels(spark, sf0001, tmp_path):
     second = Counter((r["code"], r["prediction"]) for r in again.select("code", "prediction").collect())
     assert first == second
     assert job.first()["silhouette"] is not None
+
+
+def test_catalog_table_is_prepared_trained_on_and_labelled(spark, tmp_path):
+    values = {0: "1", 1: "1.5", 2: "2", 3: "90", 4: "91", 5: ""}
+    path = tmp_path / "food_export_000002.csv"
+    path.write_text("\n".join([EXPORT_HEADER, *(line(str(c), f"food {c}", v) for c, v in values.items())]) + "\n")
+    name = create_product_table(spark, "training_test", "food_products", str(tmp_path / "db"))
+    add_label_column(spark, name)
+    append_rows(read_export_csv(spark, str(path)), name)
+
+    assert prepare_features(spark.table(name), DEFAULT_ROLES).count() == 5
+    labels = train_clusters(spark.table(name), DEFAULT_ROLES, str(tmp_path / "model"), str(tmp_path / "labels"))
+    found = {r["code"]: r["prediction"] for r in labels.collect()}
+    assert found[0] == found[1] == found[2] != found[3] == found[4] and 5 not in found
+
+    merged = attach_labels(spark.table(name), labels.select("code", labels["prediction"].alias("label")))
+    assert {r["code"]: r["prediction"] for r in merged.collect()} == {**found, 5: None}
+    append_rows(labels.select("code", "prediction"), name)
+    assert spark.table(name).count() == 11 and spark.table(name).filter("prediction IS NOT NULL").count() == 5
