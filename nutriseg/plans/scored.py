@@ -85,13 +85,21 @@ def cluster_category_mix(spark: SparkSession, tables_dir: str, run_id: int | Non
     return counts.select("cluster", "tag", "rows", (F.col("rows") / total).alias("share"))
 
 
+RANK_PARTS = 64
+
+
 def _ranked(rows: DataFrame, order, n: int, extra: list[str]) -> DataFrame:
-    """Top ``n`` rows per cluster.  Spark inserts a partial per-task group limit
-    before the shuffle, so at most ``n`` rows per cluster and task move."""
-    w = W.partitionBy("cluster").orderBy(*order)
+    """Top ``n`` rows per cluster, found first in each of ``RANK_PARTS`` parts of a cluster.
+
+    Spark inserts a partial per-task group limit before each shuffle, so at most
+    ``n`` rows per part and task move, and no task ranks what all tasks found."""
+    place = lambda *keys: F.row_number().over(W.partitionBy(*keys).orderBy(*order))
     return (
         rows.select(F.col("prediction").cast("int").alias("cluster"), "code", *extra, "distance")
-        .withColumn("rank", F.row_number().over(w))
+        .withColumn("_part", F.pmod(F.xxhash64("code", "distance"), F.lit(RANK_PARTS)))
+        .withColumn("_place", place("cluster", "_part"))
+        .filter(F.col("_place") <= n)
+        .withColumn("rank", place("cluster"))
         .filter(F.col("rank") <= n)
         .select("cluster", "rank", "code", *extra, "distance")
     )
