@@ -8,10 +8,11 @@ latest-started succeeded run with a saved scaler.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from nutriseg.functions.nutrients import all_of, as_float, is_finite
 from nutriseg.functions.tags import top_tag
 from nutriseg.functions.geometry import scaled
 from nutriseg.operators.features import COMPLETE, cast_rows, complete_rows, scaled_names
@@ -33,9 +34,21 @@ def _scored_run(spark: SparkSession, tables_dir: str, run_id: int | None = None)
     return score_products(t.food_products, t.roles, model), model, t
 
 
-def model_load_score(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """``(code, prediction, distance)`` for every complete row, repeats included."""
-    rows, _, _ = _scored_run(spark, tables_dir, run_id)
+def model_load_score(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, counts: Observation | str = "scored_products"
+) -> DataFrame:
+    """``(code, prediction, distance)`` for every complete row, repeats included.
+
+    While the result is computed, ``counts`` observes how many product rows were
+    ``scored`` and how many incomplete ones were left ``unlabelled``.
+    """
+    t = Tables(spark, tables_dir)
+    model = load_run(t.model_runs, t.run_centres, run_id)
+    complete = all_of([is_finite(as_float(c)) for c in t.roles.numeric])
+    products = t.food_products.observe(
+        counts, F.count_if(complete).alias("scored"), F.count_if(~complete).alias("unlabelled")
+    )
+    rows = score_products(products, t.roles, model)
     return rows.select("code", F.col("prediction").cast("int"), "distance")
 
 

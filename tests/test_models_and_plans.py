@@ -101,3 +101,14 @@ def test_current_label_is_a_hash_aggregate(spark, sf001):
     t = Tables(spark, sf001)
     plan = formatted_plan(winning_labels(t.label_history, t.model_runs))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_scoring_counts_incomplete_rows_and_prunes_the_scan(spark, odd_dir):
+    from pyspark.sql import Observation
+
+    counts = Observation()
+    df = scored.model_load_score(spark, odd_dir, counts=counts)
+    rows = df.collect()
+    report = scored.scoring_report(spark, odd_dir).first().asDict()
+    assert counts.get == report and report["scored"] == len(rows) and report["unlabelled"] > 0
+    assert all("product_name" not in s for s in read_schemas(formatted_plan(df)))
