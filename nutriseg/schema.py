@@ -77,7 +77,7 @@ class FeatureRoles:
         """Read roles from a ``(column_name, role, position)`` table.
 
         The table has one row per column of the product table, so it is bounded by
-        the schema width; the bound is checked before the rows come to the driver.
+        the schema width.
         """
         rows = roles.select("column_name", "role", "position").collect()
         by_role: dict[str, list[tuple[int, str]]] = {}
