@@ -72,3 +72,11 @@ def test_catalog_table_is_prepared_trained_on_and_labelled(spark, tmp_path):
     assert {r["code"]: r["prediction"] for r in merged.collect()} == {**found, 5: None}
     append_rows(labels.select("code", "prediction"), name)
     assert spark.table(name).count() == 11 and spark.table(name).filter("prediction IS NOT NULL").count() == 5
+
+
+def test_labels_reach_repeated_and_zero_codes_but_not_null_ones(spark):
+    nulls = [f"cast(null as {'double' if c.endswith('_100g') else 'string'}) as {c}" for c in LOADED_COLUMNS if c != "code"]
+    products = spark.createDataFrame([(c,) for c in (0, 0, 1, 1, 2, None)], "code long").selectExpr("code", *nulls)
+    labels = spark.createDataFrame([(0, 7), (1, 3), (9, 4)], "code long, label int")
+    got = Counter((r["code"], r["prediction"]) for r in attach_labels(products, labels).collect())
+    assert got == {(0, 7): 2, (1, 3): 2, (2, None): 1, (None, None): 1}
