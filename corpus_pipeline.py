@@ -6,41 +6,54 @@ kept and the folder of the tables. All but the last return documents with their
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm.exact_duplicates import exact_duplicates
-from nutriseg.llm.language import MIN_MARGIN, identify, sample_text
+from nutriseg.llm.language import MIN_MARGIN, accepted_texts, sample_text
 from nutriseg.llm.near_duplicates import near_duplicates
 from nutriseg.llm.packing import pack_texts
-from nutriseg.llm.quality import fit, score_quality
+from nutriseg.llm.quality import fit, good_texts
 from nutriseg.session import staged
 from nutriseg.sources.tables import read_table
 
 
-def keep(docs: DataFrame, judged: DataFrame, kept: str) -> DataFrame:
-    """The documents whose id ``judged`` marks as kept. Documents need distinct ids; those without one go."""
-    return docs.join(judged.filter(kept).select("doc_id").distinct(), "doc_id", "left_semi")
+def one_of_each(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """One document of each group: that with the smallest id, and of rows with that id the first.
+
+    ``find_groups`` gives the group of every text in its column ``name``. Ids may be repeated or
+    null, so each row gets a number in place of its id, stored so that it stays the same. A
+    document without an id stays only when its whole group has none.
+    """
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    found = find_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    groups = found.select(F.col("doc_id").alias("row"), F.col(name).alias("group"))
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    kept = ids.join(groups, "row").groupBy("group").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told."""
-    return keep(docs, identify(docs, sample_text(docs), MIN_MARGIN), "accepted")
+    return accepted_texts(docs, sample_text(docs), MIN_MARGIN)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality scorer does not take for junk."""
-    return keep(docs, score_quality(docs, fit(docs)), "kept")
+    return good_texts(docs, fit(docs))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return keep(docs, exact_duplicates(docs), "kept")
+    return one_of_each(docs, exact_duplicates, "keep_id")
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by similar texts."""
-    return keep(docs, near_duplicates(docs), "kept")
+    return one_of_each(docs, near_duplicates, "component_id")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,6 +61,19 @@ def compressed_sizes(text: bytes, coders: list[tuple[str, zstandard.ZstdCompress
     return sorted((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in coders)
 
 
+def judged(part: pa.RecordBatch, coders: list[tuple[str, zstandard.ZstdCompressor]], min_margin: float, block: int) -> list[tuple[str, float, bool]]:
+    """Language, score and acceptance of each text of a batch, as ``identify`` returns them."""
+    found = []
+    for words in map(words_of, texts_of(part.column("text"))):
+        if not coders or not words:
+            found.append((UNKNOWN, 0.0, False))
+            continue
+        (best, lang), *others = compressed_sizes(words, coders, block)
+        score = 1 - best / others[0][0] if others else 1.0
+        found.append((lang, score, score >= min_margin))
+    return found
+
+
 def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float, level: int = 6, block: int = 2048) -> DataFrame:
     """The language of every whole text among those of ``samples``.
 
@@ -76,20 +89,25 @@ def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float, leve
     def run(batches):
         coders = compressors(primed, level)
         for part in text_slices(batches):
-            found = []
-            for words in map(words_of, texts_of(part.column("text"))):
-                if not coders or not words:
-                    found.append((UNKNOWN, 0.0, False))
-                    continue
-                (best, lang), *others = compressed_sizes(words, coders, block)
-                score = 1 - best / others[0][0] if others else 1.0
-                found.append((lang, score, score >= min_margin))
+            found = judged(part, coders, min_margin, block)
             columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "lang_pred", "score", "accepted"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PREDICTIONS)
 
 
+def accepted_texts(docs: DataFrame, samples: dict[str, bytes], min_margin: float, level: int = 6, block: int = 2048) -> DataFrame:
+    """The rows of ``docs`` that ``identify`` accepts, with all their columns and whatever their ids."""
+    primed = tuple(sorted(samples.items()))
+
+    def run(batches):
+        coders = compressors(primed, level)
+        for part in text_slices(batches):
+            yield part.filter(pa.array([accepted for *_, accepted in judged(part, coders, min_margin, block)]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 MIN_MARGIN = 0.0005
 
 

@@ -174,6 +174,15 @@ def fit(docs: DataFrame, sample_docs: int = 4000) -> np.ndarray:
     return train([(np.frombuffer(r.features, "<i4"), np.frombuffer(r.shares, "<f4"), r.good) for r in picked])
 
 
+def scores(part: pa.RecordBatch, weights: np.ndarray, features: Features) -> list[float]:
+    """The score of each text of a batch; 0 without words."""
+    found = []
+    for text in texts_of(part.column("text")):
+        where, x = shares(features(text))
+        found.append(float(1 / (1 + np.exp(-(weights[where] @ x + weights[-1])))) if len(where) else 0.0)
+    return found
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> DataFrame:
     """Score every whole text from 0 to 1; texts with ``least`` or more are kept.
 
@@ -184,16 +193,24 @@ def score_quality(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> D
     def run(batches):
         features = Features()
         for part in text_slices(batches):
-            found = []
-            for text in texts_of(part.column("text")):
-                where, x = shares(features(text))
-                found.append(float(1 / (1 + np.exp(-(weights[where] @ x + weights[-1])))) if len(where) else 0.0)
+            found = scores(part, weights, features)
             kept = pa.array([s >= least for s in found])
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found), kept], ["doc_id", "score", "kept"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCORES)
 
 
+def good_texts(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` keeps, with all their columns and whatever their ids."""
+
+    def run(batches):
+        features = Features()
+        for part in text_slices(batches):
+            yield part.filter(pa.array([s >= least for s in scores(part, weights, features)]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of all documents, by a scorer fitted on them."""
     docs = read_table(spark, tables_dir, "documents")
