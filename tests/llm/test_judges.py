@@ -31,6 +31,18 @@ def test_language_of_odd_texts(spark):
     assert language.identify(docs, {}, 0.1).filter("lang_pred = 'und' and score = 0").count() == 5
 
 
+def test_a_language_without_a_sample_is_rejected_and_clean_short_texts_stay(spark, tables_dir):
+    docs = read_table(spark, tables_dir, "documents").join(read_table(spark, tables_dir, "labels").filter("quality = 1"), "doc_id")
+    held_out = F.col("doc_id") % 3 == 1
+    samples = language.sample_text(docs.filter(~held_out))
+    short = docs.filter(held_out).withColumn("text", F.substring("text", 1, 150))
+    share = lambda found: found.agg(F.avg(F.col("accepted").cast("int"))).first()[0]
+    assert share(language.identify(short, samples, language.MIN_MARGIN)) >= 0.95
+    for lang in samples:
+        others = {k: v for k, v in samples.items() if k != lang}
+        assert share(language.identify(docs.filter(F.col("lang") == lang), others, language.MIN_MARGIN)) <= 0.1, lang
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, tables_dir):
     found = quality.document_quality(spark, tables_dir).join(read_table(spark, tables_dir, "labels"), "doc_id")
     share = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
