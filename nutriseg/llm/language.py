@@ -26,19 +26,33 @@ def words_of(text: str) -> bytes:
     return " ".join(WORD.findall(text.lower())).encode()
 
 
+def even_cut(texts: list[bytes], total: int) -> list[bytes]:
+    """Cut the longest texts to one common length, so that all have ``total`` bytes together at most."""
+    left = total
+    for i, size in enumerate(sorted(map(len, texts))):
+        share = left // (len(texts) - i)
+        if size > share:
+            return [t[:share] for t in texts]
+        left -= size
+    return texts
+
+
 def sample_text(docs: DataFrame, sample_docs: int = 200, sample_bytes: int = 110_000) -> dict[str, bytes]:
-    """Words of each ``lang``, joined from at most ``sample_docs`` documents and cut to ``sample_bytes``.
+    """Words of each ``lang``, from at most ``sample_docs`` different texts and ``sample_bytes`` in all.
 
-    Rows without ``lang`` or text are left out. The documents are those with the
-    smallest hash of their id, so that the sample does not depend on partitions.
+    Rows without ``lang`` or text are left out, and equal texts count once. The texts are
+    those with the smallest hash, so that the sample does not depend on partitions. Only
+    the longest are cut, all to the same length.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    known = docs.select("doc_id", "lang", "text").filter("lang is not null and text is not null")
-    rows = known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample_docs).orderBy("lang", "place").collect()
+    known = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("place")).filter("lang is not null and text is not null")
+    first = known.groupBy("lang", "place").agg(F.min("doc_id").alias("first"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = F.broadcast(first.withColumn("n", order).filter(F.col("n") <= sample_docs).drop("n"))
+    found = known.join(chosen, ["lang", "place"]).filter(F.col("doc_id").eqNullSafe(F.col("first")))
     texts: dict[str, list[bytes]] = {}
-    for r in rows:
+    for r in found.dropDuplicates(["lang", "place"]).orderBy("lang", "place").collect():
         texts.setdefault(r.lang, []).append(words_of(r.text))
-    return {lang: b" ".join(t)[:sample_bytes] for lang, t in texts.items()}
+    return {lang: b" ".join(even_cut(t, sample_bytes - len(t) + 1)) for lang, t in texts.items()}
 
 
 @lru_cache(maxsize=2)

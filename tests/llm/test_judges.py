@@ -43,6 +43,14 @@ def test_a_language_without_a_sample_is_rejected_and_clean_short_texts_stay(spar
         assert share(language.identify(docs.filter(F.col("lang") == lang), others, language.MIN_MARGIN)) <= 0.1, lang
 
 
+def test_samples_take_from_every_text_once(spark):
+    rows = [(i, "copied words " * 40) for i in range(300)] + [(1000, "long " * 30_000)] + [(2000 + i, f"text {chr(97 + i)}{'xyz'[i % 3]}") for i in range(20)]
+    sample = language.sample_text(frame(spark, rows), sample_docs=30, sample_bytes=5000)["en"]
+    assert len(sample) <= 5000 and sample.count(b"copied") == 40 and sample.count(b"text ") == 20
+    assert sample.count(b"long") > 800
+    assert language.even_cut([b"abcdef", b"ab", b"abcd"], 8) == [b"abc", b"ab", b"abc"]
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, tables_dir):
     found = quality.document_quality(spark, tables_dir).join(read_table(spark, tables_dir, "labels"), "doc_id")
     share = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
