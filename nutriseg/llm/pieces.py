@@ -10,7 +10,6 @@ one that merging would leave standing beside the piece that ends where it starts
 from __future__ import annotations
 
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -147,17 +146,22 @@ class PieceModel:
             inner = np.flatnonzero(stands & ~opens)
             stands[inner] = self.adjacent(before[inner], p[inner])
             last[e[stands]], origin[e[stands]] = p[stands], s[stands]
-        owner, at = np.flatnonzero(lengths), (first + lengths)[lengths > 0]
+        floor, at = first[lengths > 0], (first + lengths)[lengths > 0]
         taken = []
         while len(at):
-            taken.append((owner, origin[at], last[at]))
-            on = origin[at] > first[owner]
-            owner, at = owner[on], origin[at][on]
-        out: list[list[int]] = [[] for _ in words]
-        for owner, at, piece in reversed(taken):
-            for w, s, p in zip(owner.tolist(), at.tolist(), piece.tolist()):
-                out[w] += [int(self.ids[p])] if p != self.unknown else self.byte_ids[list(text[s : s + wide[s]])].tolist()
-        return [array("I", ids).tobytes() for ids in out]
+            taken.append((origin[at], last[at]))
+            on = origin[at] > floor
+            floor, at = floor[on], origin[at][on]
+        start, piece = map(np.concatenate, zip(*taken)) if taken else (first[:0], first[:0])
+        order = np.argsort(start)
+        start, piece = start[order], piece[order]
+        # One id for each piece, or one for each byte of a character outside the vocabulary.
+        n = np.where(piece == self.unknown, wide[start], 1)
+        octet = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        piece = np.repeat(piece, n)
+        ids = np.where(piece == self.unknown, self.byte_ids[octets[octet]], np.append(self.ids, 0)[piece]).astype("<u4").tobytes()
+        cuts = [*np.searchsorted(octet, first, "left").tolist(), len(octet)]
+        return [ids[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, each distinct word encoded once; at most ``cache_bytes`` of words are remembered."""

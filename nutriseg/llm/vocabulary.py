@@ -1,4 +1,4 @@
-"""Token ids of whole texts by the tokenizers library, each distinct piece of text encoded once."""
+"""Token ids of whole texts as the tokenizers library gives them."""
 
 from __future__ import annotations
 
@@ -7,16 +7,25 @@ import re
 from array import array
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
 
-# White space that a text may not hold for its words to be encoded one by one.
-INNER_SPACE = re.compile(r"\s (?!\S)")
+# White space that a word counter may not meet in a text.
 CONTROL_SPACE = re.compile("[\x1c-\x1f]")
-# Letters, perhaps with marks behind them: both kinds of vocabulary split such a word there.
-MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # Byte-level vocabularies write a printable byte as itself and the n-th other byte as character 256 + n.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - PRINTABLE))}
+BYTES = {chr(sign): byte for byte, sign in BYTE_SIGNS.items()} | {chr(b): b for b in PRINTABLE}
+WORD_END = "</w>"
+END_BYTE = b"\0"  # stands for a word's end; texts that hold it go to the library
+
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Characters that every version of Unicode sorts into letters, digits, white space and others in the same way.
+UNCOMMON = re.compile(f"[^\t\n\r -~{LETTERS}«»°§–—‘’“”„…€]")
+# How the two kinds of vocabulary split such a text before merging.
+SPACED = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+UNSPACED = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^\\s0-9{LETTERS}]+")
+TRIAL = ["It's the Thirteenth,  zurück\n\n in 1987... Été;\tAÑOS's (x+y)='don't' ", "", "\n", "ab cd"]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,74 +39,39 @@ def id_bytes(ids: list[int]) -> bytes:
 
 
 class TextEncoder:
-    """Encode whole texts exactly as the library does, without added special tokens.
+    """Encode whole texts exactly as the tokenizers library does, without added special tokens.
 
-    Both kinds of vocabulary split texts at white space before merging: one drops
-    the space, the other puts a single space at the front of the next word. So a
-    word's ids do not depend on its neighbours and are looked up in a cache of at
-    most ``cache_bytes``. Texts with special strings or unusual white space, and
-    texts for any other kind of vocabulary, go to the library whole.
+    Texts of common characters are merged by the faster tiktoken library, with the ids as
+    ranks. Texts with special strings or other characters, and all texts for vocabularies
+    of another kind, go to the tokenizers library.
     """
 
-    def __init__(self, path: str, cache_bytes: int = 128 << 20):
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        both, a, b, spaced = (self._ids([t])[0] for t in ("ab cd", "ab", "cd", " cd"))
-        self.space = "" if both == a + b else " " if both == a + spaced else None
-        self.lower = self._ids(["AB"]) == self._ids(["ab"])
-        self.model = self.tokenizer.model
-        trial = ["the", "Thorough", "Été", "zurück", "AÑOS"]
-        self.direct = self.space is not None and [*map(self._merge, trial)] == self._ids([self.space + w for w in trial])
-        self.cache_bytes = cache_bytes
-        self._reset()
-
-    def _reset(self) -> None:
-        self.words: dict[str, bytes] = {}
-        self.first: dict[str, bytes] = {"": b""}
-        self.used = 0
+        names = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.by_word = any(n.endswith(WORD_END) for n in names)
+        self.merges = None
+        if all(c in BYTES for n in names for c in n.removesuffix(WORD_END)):
+            raw = {bytes(map(BYTES.__getitem__, n.removesuffix(WORD_END))) + END_BYTE * n.endswith(WORD_END): i for n, i in names.items()}
+            pattern = r"[^\x00]*\x00" if self.by_word else SPACED
+            self.merges = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=raw, special_tokens={})
+            if [*map(self._merged, TRIAL)] != self._ids(TRIAL):
+                self.merges = None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _merge(self, letters: str) -> bytes:
-        """Ids of a word of letters, straight from the merges."""
-        word = (self.space or "") + (letters.lower() if self.lower else letters)
-        return id_bytes([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_SIGNS))])
-
-    def _learn(self, known: dict[str, bytes], words: set[str], space: str) -> None:
-        new = list(words.difference(known))
-        for word, ids in zip(new, self._ids([space + w for w in new])):
-            known[word] = ids
-        self.used += 250 * len(new)
-
-    def _learn_words(self, words: set[str]) -> None:
-        """Learn words by their letters and their marks, so that each is merged once."""
-        new = words.difference(self.words)
-        marked = [m for m in map(MARKED.fullmatch, new) if m] if self.direct else []
-        self._learn(self.first, {m[2] for m in marked}, "")
-        for m in marked:
-            if m[1] not in self.words:
-                self.words[m[1]] = self._merge(m[1])
-            self.words[m[0]] = self.words[m[1]] + self.first[m[2]]
-        self.used += 250 * len(marked)
-        self._learn(self.words, new, self.space or "")
-
-    def _plain(self, text: str) -> bool:
-        odd = INNER_SPACE if self.space else CONTROL_SPACE
-        return self.space is not None and not odd.search(text) and not any(s in text for s in self.special)
+    def _merged(self, text: str) -> bytes:
+        if self.by_word:
+            text = "\0".join([*UNSPACED.findall(text.lower()), ""])
+        return self.merges.encode_to_numpy(text, disallowed_special=()).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if self.used > self.cache_bytes:
-            self._reset()
-        plain = [self._plain(t) for t in texts]
-        whole = iter(self._ids([t for t, p in zip(texts, plain) if not p]))
-        words = [t.split(self.space or None) if p else [] for t, p in zip(texts, plain)]
-        starts = [w.pop(0) if self.space and p else "" for w, p in zip(words, plain)]
-        self._learn(self.first, set(starts), "")
-        self._learn_words(set().union(*words))
-        ids = self.words.__getitem__
-        return [self.first[s] + b"".join(map(ids, w)) if p else next(whole) for s, w, p in zip(starts, words, plain)]
+        common = [bool(self.merges) and not UNCOMMON.search(t) and not any(s in t for s in self.special) for t in texts]
+        others = iter(self._ids([t for t, c in zip(texts, common) if not c]))
+        return [self._merged(t) if c else next(others) for t, c in zip(texts, common)]
 
 
 @lru_cache(maxsize=4)

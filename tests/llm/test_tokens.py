@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -25,11 +26,13 @@ def library(name: str) -> dict[int, list[int]]:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoder_gives_the_librarys_ids_also_after_its_cache_is_emptied(name):
-    encoder = TextEncoder(tokenizer_path(name), cache_bytes=1000)
-    want = [id_bytes(x) for x in library(name).values()]
-    assert encoder.encode(list(DOCS.values())) == want
-    assert encoder.encode(list(DOCS.values())) == want
+def test_encoder_gives_the_librarys_ids(name):
+    encoder = TextEncoder(tokenizer_path(name))
+    assert encoder.merges
+    assert encoder.encode(list(DOCS.values())) == [id_bytes(x) for x in library(name).values()]
+    signs = "abcxyzäöüßéèçABCÀÉ0123456789 '   .,;-_()!?\n\t\r–…’&$#ſƒǅŉĲİ\0\x1c\xa0日😀"
+    odd = ["".join(random.Random(i).choices(signs[: -5 if i % 2 else None], k=i % 50)) for i in range(20_000)]
+    assert encoder.encode(odd) == [id_bytes(e.ids) for e in encoder.tokenizer.encode_batch(odd, add_special_tokens=False)]
 
 
 def test_counts(spark):
