@@ -30,13 +30,12 @@ def merge_runs(rows: DataFrame, runs: int, fan_in: int = FAN_IN) -> DataFrame:
     """One row for each digest: the smallest ``doc_id`` as ``keep_id`` and the number of rows as ``group_size``.
 
     Every task's digests form a run. Runs with neighbouring numbers are merged
-    ``fan_in`` at a time until one is left. A run holds each digest once, so a digest
-    shared by a third of all rows still gives a merging task only ``fan_in`` rows.
+    ``fan_in`` at a time until one is left: sorted together, equal digests meet, and the
+    first keeps the smallest identifier and the sum of the sizes.
     """
+    merged = rows.select(*DIGEST, "run", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     level = F.floor(F.col("run") / fan_in).cast("int")
-    merged = rows.groupBy(*DIGEST, level.alias("run")).agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    runs = -(-runs // fan_in)
-    while runs > 1:
+    while True:
         same = Window.partitionBy("run", *DIGEST).orderBy(F.col("keep_id").asc_nulls_last())
         merged = (
             merged.withColumn("run", level)
@@ -46,7 +45,8 @@ def merge_runs(rows: DataFrame, runs: int, fan_in: int = FAN_IN) -> DataFrame:
             .drop("place")
         )
         runs = -(-runs // fan_in)
-    return merged.drop("run")
+        if runs <= 1:
+            return merged.drop("run")
 
 
 def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:

@@ -15,7 +15,7 @@ from nutriseg.llm.rows import text_slices, texts_of
 from nutriseg.sources.tables import read_table
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]+")  # letters, and numerals such as ½
 # A block that hardly shrinks is stored as it is; a run in front of it makes short texts compress too.
 RUN = b" " * 64
 PREDICTIONS = "doc_id long, lang_pred string, score double, accepted boolean"
@@ -23,7 +23,8 @@ PREDICTIONS = "doc_id long, lang_pred string, score double, accepted boolean"
 
 def words_of(text: str) -> bytes:
     """The text's words, lower-case, one space between them; digits and symbols tell nothing of the language."""
-    return " ".join(WORD.findall(text.lower())).encode()
+    words = WORD.findall(text.lower())
+    return " ".join(filter(None, (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in words))).encode()
 
 
 def even_cut(texts: list[bytes], total: int) -> list[bytes]:
@@ -44,14 +45,24 @@ def sample_text(docs: DataFrame, sample_docs: int = 200, sample_bytes: int = 110
     those with the smallest hash, so that the sample does not depend on partitions. Only
     the longest are cut, all to the same length.
     """
-    known = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("place")).filter("lang is not null and text is not null")
-    first = known.groupBy("lang", "place").agg(F.min("doc_id").alias("first"))
+    known = docs.select("lang", "text", F.xxhash64("text").alias("place")).filter("lang is not null and text is not null")
+    # Of all hashes, keep so small a share that a few times more texts than needed are left to rank.
+    different = known.groupBy("lang").agg(F.approx_count_distinct("place").alias("n")).collect()
+    if not different:
+        return {}
+    most = [F.lit(x) for r in different for x in (r.lang, int(min(1.0, 4 * sample_docs / max(1, r.n)) * (2**64 - 2**12)) - 2**63)]
+    near = known.filter(F.col("place") <= F.create_map(*most)[F.col("lang")])
     order = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    chosen = F.broadcast(first.withColumn("n", order).filter(F.col("n") <= sample_docs).drop("n"))
-    found = known.join(chosen, ["lang", "place"]).filter(F.col("doc_id").eqNullSafe(F.col("first")))
+
+    def cut(batches):
+        for part in text_slices(batches):
+            words = [words_of(t)[:sample_bytes] for t in texts_of(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("place"), pa.array(words, pa.binary())], ["lang", "place", "words"])
+
+    words = near.mapInArrow(cut, "lang string, place long, words binary").dropDuplicates(["lang", "place"])
     texts: dict[str, list[bytes]] = {}
-    for r in found.dropDuplicates(["lang", "place"]).orderBy("lang", "place").collect():
-        texts.setdefault(r.lang, []).append(words_of(r.text))
+    for r in words.withColumn("n", order).filter(F.col("n") <= sample_docs).orderBy("lang", "place").collect():
+        texts.setdefault(r.lang, []).append(bytes(r.words))
     return {lang: b" ".join(even_cut(t, sample_bytes - len(t) + 1)) for lang, t in texts.items()}
 
 

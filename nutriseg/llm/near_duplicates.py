@@ -5,7 +5,9 @@
 2. Nodes that share a band of minima are candidates. Their connected components are
    small clusters, outside of which no link can be.
 3. In each cluster, signatures rule out distant pairs and full sets confirm the others.
-   Clusters too large for a task are cut into blocks, compared pair by pair.
+   A cluster too large for a task is cut into blocks. Each is compared with itself and
+   with the first block, which links most of a cluster of copies. Only the documents
+   outside the cluster's largest group are then compared with all other blocks.
 4. The confirmed links' connected components are the groups.
 """
 
@@ -29,7 +31,7 @@ _random = np.random.default_rng(20240229)
 FACTORS = (_random.integers(0, 1 << 31, (MINIMA, 1)) * 2 + 1).astype(np.uint32)
 SHIFTS = _random.integers(0, 1 << 32, (MINIMA, 1)).astype(np.uint32)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SIGNATURES = "doc_id long, n_shingles long, set_key binary, signature binary"
+SIGNATURES = "row long, n_shingles long, set_key binary, signature binary"
 # A cluster's block holds about so many documents and shingles at most (one document at least).
 BLOCK_ROWS, BLOCK_SHINGLES = 1000, 2_000_000
 
@@ -56,30 +58,30 @@ def minima(found: np.ndarray) -> np.ndarray:
     return low.astype(np.uint16)
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
+def signatures(rows: DataFrame, width: int) -> DataFrame:
     """Size, identity and minima of every text's shingle set; all but the size are null for a text without words."""
 
     def run(batches):
         for part in text_slices(batches):
-            rows = []
+            found = []
             for text in texts_of(part.column("text")):
-                found = shingles(text, width)
-                key = (xxhash.xxh3_128_digest(found.tobytes()), minima(found).tobytes()) if len(found) else (None, None)
-                rows.append((len(found), *key))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_key", "signature"])
+                sets = shingles(text, width)
+                key = (xxhash.xxh3_128_digest(sets.tobytes()), minima(sets).tobytes()) if len(sets) else (None, None)
+                found.append((len(sets), *key))
+            columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([part.column("row"), *columns], ["row", "n_shingles", "set_key", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SIGNATURES)
+    return rows.select("row", "text").mapInArrow(run, SIGNATURES)
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
     """Edges from every node to the smallest node it shares a band with."""
     size = 2 * BAND_WIDTH
     band = lambda i: F.xxhash64(i, F.substring("signature", i * size + 1, F.lit(size)))
-    keys = nodes.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    keys = nodes.select("row", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
+    shared = keys.groupBy("band").agg(F.min("row").alias("first"), F.count("*").alias("n")).filter("n > 1")
     shared = staged(shared, "shared-bands")
-    return join_groups(keys, shared, ["band"], "n").select(F.col("doc_id").alias("u"), F.col("first").alias("v")).filter("u > v").distinct()
+    return join_groups(keys, shared, ["band"], "n").select(F.col("row").alias("u"), F.col("first").alias("v")).filter("u > v").distinct()
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -90,13 +92,13 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def confirmed(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
-    """Group numbers of sets joined by confirmed links, comparing only sets of different ``sides``.
+def confirmed(sets: list[np.ndarray], known: np.ndarray, percent: int) -> np.ndarray:
+    """Group numbers of sets joined by confirmed links; sets with equal numbers in ``known`` are joined already.
 
     A pair already in one group needs no check. Pairs whose share of equal minima is five
     standard errors below the limit are ruled out.
     """
-    group = np.arange(len(sets))
+    group = np.unique(known, return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
     limit = percent / 100
     least = limit - 5 * np.sqrt(limit * (1 - limit) / MINIMA) if len(sets) > 2 else 0.0
@@ -104,7 +106,7 @@ def confirmed(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.nda
     for i in range(len(sets) - 1):
         rest = slice(i + 1, None)
         fits = np.minimum(sizes[rest], sizes[i]) * 100 >= percent * np.maximum(sizes[rest], sizes[i])
-        others = i + 1 + np.flatnonzero(fits & (group[rest] != group[i]) & (sides[rest] != sides[i]))
+        others = i + 1 + np.flatnonzero(fits & (group[rest] != group[i]))
         likeness = (marks[others] == marks[i]).mean(1)
         others = others[np.argsort(-likeness, kind="stable")][: int((likeness >= least).sum())]
         while len(others):
@@ -114,57 +116,90 @@ def confirmed(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.nda
     return group
 
 
-def confirm(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links confirmed on full sets within each cluster, as edges to the smallest node of each linked group."""
-    members = nodes.join(clusters, nodes.doc_id == clusters.node).select("doc_id", "component", "n_shingles")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = members.groupBy("component").agg(blocks.alias("blocks"), F.count("*").alias("n"))
-    members = join_groups(members, sizes, ["component"], "n").select(
-        "doc_id", "component", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(staged(members, "clusters"), "doc_id")
-    # Each pair of blocks is a cell, and so is each block with itself.
-    cells = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "text", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
+def links(cells: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirmed links within each cell, as edges to the smallest row of each linked group.
+
+    ``cells`` has ``row, component, left, right, known``: the row's cluster, the two numbers
+    that name the cell, and the group it is known to belong to.
+    """
 
     def link(cell: pa.Table) -> pa.Table:
-        ids = cell["doc_id"].to_numpy()
+        ids = cell["row"].to_numpy()
         sets = [shingles(t or "", width) for t in cell["text"].to_pylist()]
-        within = cell["low"][0] == cell["high"][0]
-        group = confirmed(sets, np.arange(len(ids)) if within else cell["block"].to_numpy(), percent)
+        group = confirmed(sets, cell["known"].to_numpy(), percent)
         order = np.lexsort((ids, group))
         first = np.flatnonzero(np.diff(group[order], prepend=-1))
         lowest = np.repeat(ids[order][first], np.diff(first, append=len(ids)))
         linked = ids[order] != lowest
         return pa.table({"u": ids[order][linked], "v": lowest[linked]})
 
-    return cells.groupBy("component", "low", "high").applyInArrow(link, "u long, v long")
+    texts = rows.select("row", "text").join(cells, "row")
+    return staged(texts.groupBy("component", "left", "right").applyInArrow(link, "u long, v long"), "links")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by similar texts.
-
-    Two documents are linked when the intersection of their sets of ``width``-word
-    shingles is at least ``percent`` (80 or more) of the union. Returns ``doc_id,
-    n_shingles, component_id, kept``, one row for each input row: ``component_id`` is
-    the smallest id that links lead to, the document's own included, and that document
-    is kept. Texts without words, null or not, are linked with nothing. A null id
-    never names a group: such a row is kept only when no row with an id has an equal set.
-    Rows that repeat an id are judged by their own
-    texts. Other columns are not read.
+def confirm(rows: DataFrame, nodes: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links confirmed on full sets within each cluster, as edges that join each group of linked rows."""
+    members = nodes.join(clusters, nodes.row == clusters.node).select("row", "component", "n_shingles")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = members.groupBy("component").agg(blocks.alias("blocks"), F.count("*").alias("n"))
+    block = F.pmod(F.xxhash64("row"), "blocks").cast("int").alias("block")
+    members = staged(join_groups(members, sizes, ["component"], "n").select("row", "component", "n_shingles", "blocks", block), "clusters")
+
+    # The first block goes to every cell of its cluster, the others go to their own.
+    own = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    found = links(members.select("row", "component", F.lit(0).alias("left"), F.explode(own).alias("right"), F.col("row").alias("known")), rows, width, percent)
+
+    large = members.filter("blocks > 1").join(connected_components(found).withColumnRenamed("component", "known"), F.col("row") == F.col("node"), "left")
+    large = staged(large.select("row", "component", "n_shingles", "blocks", "block", F.coalesce("known", "row").alias("known")), "large-clusters")
+    groups = large.groupBy("component", "known").agg(F.count("*").alias("n"))
+    main = groups.groupBy("component").agg(F.max(F.struct("n", "known"))["known"].alias("main"), F.sum("n").alias("n"))
+    large = join_groups(large, staged(main, "largest-groups"), ["component"], "n").withColumn("rest", F.col("known") != F.col("main"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    rest = staged(large.filter("rest").groupBy("component").agg(parts.alias("parts"), F.count("*").alias("n")), "rest-sizes")
+    if rest.isEmpty():
+        return found
+    # Each part of the rest meets every block.
+    large = join_groups(large.drop("n"), rest, ["component"], "n")
+    part = F.pmod(F.xxhash64("row", F.lit(1)), "parts").cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    asked = large.filter("rest").withColumn("left", part).withColumn("right", F.explode(every("blocks")))
+    given = large.withColumn("right", F.col("block")).withColumn("left", F.explode(every("parts")))
+    cells = asked.unionByName(given).select("row", "component", "left", "right", "known").distinct()
+    return found.unionByName(links(cells, rows, width, percent))
+
+
+def similar_rows(rows: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``row, n_shingles, group`` for rows with a distinct number ``row`` and a ``text``.
+
+    Rows are linked when the intersection of their sets of ``width``-word shingles is at
+    least ``percent`` (80 or more) of the union. ``group`` is the smallest row that links
+    lead to. Texts without words, null or not, are linked with nothing.
     """
-    marks = staged(signatures(docs, width), "signatures")
-    sets = marks.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    marks = staged(signatures(rows, width), "signatures")
+    sets = marks.filter("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.count("*").alias("n"))
     sets = staged(sets, "shingle-sets")
-    first = sets.select("set_key", F.col("node").alias("doc_id"))
-    nodes = staged(marks.join(first, ["set_key", "doc_id"]).dropDuplicates(["set_key", "doc_id"]), "nodes")
+    nodes = staged(marks.join(sets.select(F.col("node").alias("row")), "row"), "nodes")
     clusters = connected_components(candidates(nodes))
-    groups = connected_components(confirm(docs, nodes, clusters, width, percent))
-    named = sets.join(groups, "node", "left").select("set_key", "n", F.coalesce("component", "node").alias("component_id"))
-    rows = join_groups(marks.drop("signature"), named, ["set_key"], "n").select("doc_id", "n_shingles", "component_id")
-    rows = rows.unionByName(marks.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
-    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups = connected_components(confirm(rows, nodes, clusters, width, percent))
+    named = sets.join(groups, "node", "left").select("set_key", "n", F.coalesce("component", "node").alias("group"))
+    found = join_groups(marks.drop("signature"), named, ["set_key"], "n").select("row", "n_shingles", "group")
+    return found.unionByName(marks.filter("n_shingles = 0").select("row", "n_shingles", F.col("row").alias("group")))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked by similar texts, as ``similar_rows`` links them.
+
+    Returns ``doc_id, n_shingles, component_id, kept``, one row for each input row:
+    ``component_id`` is the smallest id that links lead to, the document's own included,
+    and that document is kept. A null id never names a group: such a row is kept only when
+    its whole group has none. Rows that repeat an id are judged by their own texts; those
+    of one group are all kept when the id is its smallest. Other columns are not read.
+    """
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"), "texts")
+    found = staged(similar_rows(rows, width, percent).join(rows.select("row", "doc_id"), "row"), "similar-rows")
+    groups = staged(found.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")), "groups")
+    named = join_groups(found, groups, ["group"], "n").select("doc_id", "n_shingles", "component_id")
+    return named.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from corpus import frame, plain, texts
 from pyspark.sql import functions as F
 
@@ -48,6 +49,25 @@ def test_near_duplicates(spark, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(frame(spark), width=4).collect()} == want
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_own_texts(spark):
+    prose = " ".join(f"word{i}" for i in range(50))
+    docs = frame(spark, [(1, prose), (3, prose + " end"), (3, "an entirely different text of some words"), (4, "another one")])
+    got = Counter((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect())
+    assert got == {(1, 1, True): 1, (3, 1, False): 1, (3, 3, True): 1, (4, 4, True): 1}
+
+
+def test_large_clusters_compare_texts_in_line_with_their_size(spark, monkeypatch):
+    base = [f"word{i}" for i in range(200)]
+    copies = [" ".join(base[:i] + [f"new{i}"] + base[i + 1 :]) for i in range(60)]
+    compared = []
+    links = near_duplicates.links
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(near_duplicates, "links", lambda cells, *rest: compared.append(cells.count()) or links(cells, *rest))
+    got = near_duplicates.near_duplicates(frame(spark, list(enumerate(copies)))).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 60
+    assert sum(compared) <= 3 * 60
+
+
 def test_duplicates_of_an_empty_table_and_null_ids(spark):
     none = frame(spark).filter(F.lit(False))
     assert exact_duplicates(none).count() == near_duplicates.near_duplicates(none).count() == 0
@@ -101,3 +121,23 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
         best = [i for i in np.lexsort((np.arange(120), -scores)) if i != q][:5]
         want |= {(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(best)}
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_top_k_of_vectors_of_several_lengths_and_an_empty_table(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 1.0]), (3, []), (4, [1.0]), (5, [3.0]), (6, [1.0, 1.0, 1.0])]
+    vectors = top_k.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 1)
+    assert {tuple(r) for r in top_k.top_k(vectors, vectors, 3).collect()} == {(1, 1, 2, 4), (2, 1, 1, 4), (4, 1, 5, 3), (5, 1, 4, 3)}
+    assert top_k.top_k(vectors.limit(0), vectors.limit(0), 3).count() == 0
+
+
+def test_search_skips_most_blocks_of_clustered_vectors():
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-500, 500, (40, 16))
+    vectors = (centres[rng.integers(0, 40, 4000)] + rng.integers(-9, 10, (4000, 16))).astype(float)
+    at, found, scores, share = top_k.search(vectors[:50], np.arange(50), vectors, np.arange(4000), 10, block=50)
+    exact = vectors @ vectors[:50].T
+    exact[np.arange(50), np.arange(50)] = -np.inf
+    assert share < 0.2
+    assert [*zip(at, found)] == [(q, i) for q in range(50) for i in np.lexsort((np.arange(4000), -exact[:, q]))[:10]]
+    with pytest.raises(ValueError, match="too large"):
+        top_k.search(vectors * 1e12, np.arange(4000), vectors, np.arange(4000), 10, block=50)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+import zstandard
 from corpus import frame
 from pyspark.sql import functions as F
 
@@ -25,10 +26,10 @@ def test_languages_of_held_out_documents(spark, tables_dir):
 
 def test_language_of_odd_texts(spark):
     samples = {"en": b"the ship and the sea and the wind of the north " * 20, "de": "das schiff und die see und der wind aus dem norden ".encode() * 20}
-    docs = frame(spark, [(1, None), (2, "12 + 4 = !"), (3, "The wind and the sea"), (4, "Der Wind und die See"), (None, "the wind of the north")])
+    docs = frame(spark, [(1, None), (2, "12 + 4 = !"), (3, "The wind and the sea"), (4, "Der Wind und die See"), (None, "the wind of the north"), (5, "½ ②"), (6, "the½ sea and the wind②")])
     got = {r.doc_id: (r.lang_pred, r.accepted) for r in language.identify(docs, samples, 0.0005).collect()}
-    assert got == {1: ("und", False), 2: ("und", False), 3: ("en", True), 4: ("de", True), None: ("en", True)}
-    assert language.identify(docs, {}, 0.1).filter("lang_pred = 'und' and score = 0").count() == 5
+    assert got == {1: ("und", False), 2: ("und", False), 3: ("en", True), 4: ("de", True), None: ("en", True), 5: ("und", False), 6: ("en", True)}
+    assert language.identify(docs, {}, 0.1).filter("lang_pred = 'und' and score = 0").count() == 7
 
 
 def test_a_language_without_a_sample_is_rejected_and_clean_short_texts_stay(spark, tables_dir):
@@ -43,6 +44,18 @@ def test_a_language_without_a_sample_is_rejected_and_clean_short_texts_stay(spar
         assert share(language.identify(docs.filter(F.col("lang") == lang), others, language.MIN_MARGIN)) <= 0.1, lang
 
 
+def test_compressed_sizes_against_one_call_for_each_block():
+    samples = {"a": b"one two three four five six " * 9, "b": b"eins zwei drei vier funf sechs " * 9}
+    text = b"three four zwei five " * 40
+    coders = language.compressors(tuple(samples.items()), 6)
+    plain = {}
+    for lang, sample in samples.items():
+        primer = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        settings = zstandard.ZstdCompressionParameters.from_level(6, min_match=4, dict_size=len(sample), write_content_size=False, write_dict_id=False)
+        plain[lang] = sum(len(zstandard.ZstdCompressor(dict_data=primer, compression_params=settings).compress(b" " * 64 + text[i : i + 100])) for i in range(0, len(text), 100))
+    assert language.compressed_sizes(text, coders, 100) == sorted((n, lang) for lang, n in plain.items())
+
+
 def test_samples_take_from_every_text_once(spark):
     rows = [(i, "copied words " * 40) for i in range(300)] + [(1000, "long " * 30_000)] + [(2000 + i, f"text {chr(97 + i)}{'xyz'[i % 3]}") for i in range(20)]
     sample = language.sample_text(frame(spark, rows), sample_docs=30, sample_bytes=5000)["en"]
