@@ -13,23 +13,22 @@ from pyspark.sql import functions as F
 
 from nutriseg.llm.exact_duplicates import exact_duplicates
 from nutriseg.llm.language import MIN_MARGIN, accepted_texts, sample_text
-from nutriseg.llm.near_duplicates import near_duplicates
+from nutriseg.llm.near_duplicates import similar_rows
 from nutriseg.llm.packing import pack_texts
 from nutriseg.llm.quality import fit, good_texts
 from nutriseg.session import staged
 from nutriseg.sources.tables import read_table
 
 
-def one_of_each(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+def one_of_each(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One document of each group: that with the smallest id, and of rows with that id the first.
 
-    ``find_groups`` gives the group of every text in its column ``name``. Ids may be repeated or
-    null, so each row gets a number in place of its id, stored so that it stays the same. A
-    document without an id stays only when its whole group has none.
+    ``find_groups`` takes ``row, text`` and gives the ``group`` of every ``row``. Ids may be
+    repeated or null, so each row gets a number in place of its id, stored so that it stays the
+    same. A document without an id stays only when its whole group has none.
     """
     rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
-    found = find_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
-    groups = found.select(F.col("doc_id").alias("row"), F.col(name).alias("group"))
+    groups = find_groups(rows.select("row", "document.text")).select("row", "group")
     ids = rows.select("row", F.col("document.doc_id").alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
     kept = ids.join(groups, "row").groupBy("group").agg(first).select("first.row")
@@ -48,12 +47,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return one_of_each(docs, exact_duplicates, "keep_id")
+    equal = lambda rows: exact_duplicates(rows.withColumnRenamed("row", "doc_id")).select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return one_of_each(docs, equal)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by similar texts."""
-    return one_of_each(docs, near_duplicates, "component_id")
+    return one_of_each(docs, similar_rows)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
