@@ -133,7 +133,7 @@ def links(cells: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFr
         linked = ids[order] != lowest
         return pa.table({"u": ids[order][linked], "v": lowest[linked]})
 
-    texts = rows.select("row", "text").join(cells, "row")
+    texts = rows.select("row", "text").join(staged(cells, "cells"), "row")
     return staged(texts.groupBy("component", "left", "right").applyInArrow(link, "u long, v long"), "links")
 
 
