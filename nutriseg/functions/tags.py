@@ -32,8 +32,15 @@ def category_tags(categories: Column) -> Column:
     return F.array_distinct(tags)
 
 
+def _kept(categories: Column) -> Column:
+    return F.filter(F.transform(F.split(categories, ",", -1), normalise_tag), lambda t: t != F.lit(""))
+
+
 def top_tag(categories: Column) -> Column:
     """The first kept tag, or null when the row has none."""
-    pieces = F.split(categories, ",", -1)
-    tags = F.filter(F.transform(pieces, normalise_tag), lambda t: t != F.lit(""))
-    return F.get(tags, 0)
+    return F.get(_kept(categories), 0)
+
+
+def last_tag(categories: Column) -> Column:
+    """The last kept tag, or null when the row has none."""
+    return F.get(F.reverse(_kept(categories)), 0)

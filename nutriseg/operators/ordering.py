@@ -9,22 +9,44 @@ from pyspark.sql.window import Window
 from nutriseg.session import staged
 
 
-def numbered(rows: DataFrame, order: list[Column], name: str = "number") -> DataFrame:
-    """Add each row's place in ``order``, from 1, as the column ``name``.
+PLACE = (1 << 33) - 1  # the bits of a generated id that count the rows of its task; those above number the task
+
+
+def _ranges(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Rows sorted into ranges, one for each task, with a generated id that grows in ``order``.
 
-    Tasks sort one range of rows each, and the sizes of the ranges before give the places.
     Rows that ``order`` does not tell apart follow one another in the order they are read,
-    so any number of them can be spread over tasks. Stage ``rows`` when they are costly to
-    compute, because finding the ranges reads them once more.
+    so any number of them can be spread over tasks.
     """
     found = rows.withColumn("row_read", F.monotonically_increasing_id())
     order = [*order, F.col("row_read")]
-    place = F.monotonically_increasing_id()  # the task's number in the upper bits, the row's place in it in the lower 33
-    ranges = staged(found.repartitionByRange(*order).sortWithinPartitions(*order).drop("row_read").withColumn(name, place), "ranges")
+    ranged = found.repartitionByRange(*order).sortWithinPartitions(*order).drop("row_read")
+    return staged(ranged.withColumn(name, F.monotonically_increasing_id()), "ranges")
+
+
+def _with_earlier(ranges: DataFrame, name: str, weight: Column) -> DataFrame:
+    """Add ``earlier``: the sum of ``weight`` over all ranges before a row's own."""
     part = F.shiftright(name, 33)
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
-    sizes = ranges.groupBy(part.alias("range")).agg(F.count("*").alias("n"))
-    firsts = sizes.select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"))
-    joined = ranges.join(F.broadcast(firsts), part == F.col("range"))
-    number = F.col("rows_before") + F.col(name).bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return joined.select(*(c for c in rows.columns if c != name), number.alias(name))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
+    sums = ranges.groupBy(part.alias("range")).agg(F.sum(weight).alias("weight"))
+    return ranges.join(F.broadcast(sums.select("range", F.coalesce(F.sum("weight").over(before), F.lit(0)).alias("earlier"))), part == F.col("range"))
+
+
+def numbered(rows: DataFrame, order: list[Column], name: str = "number") -> DataFrame:
+    """Add each row's place in ``order``, from 1, as the column ``name``.
+
+    Tasks sort one range of rows each, and the sizes of the ranges before give the places.
+    Stage ``rows`` when they are costly to compute, because finding the ranges reads them
+    once more.
+    """
+    found = _with_earlier(_ranges(rows, order, name), name, F.lit(1))
+    number = F.col("earlier") + F.col(name).bitwiseAND(F.lit(PLACE)) + 1
+    return found.select(*(c for c in rows.columns if c != name), number.alias(name))
+
+
+def running_total(rows: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
+    """Add, as the column ``name``, the sum of the column ``weight`` over all rows before a row in ``order``."""
+    found = _with_earlier(_ranges(rows, order, name), name, F.col(weight))
+    before = Window.partitionBy("range").orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("earlier") + F.coalesce(F.sum(weight).over(before), F.lit(0))
+    return found.select(*(c for c in rows.columns if c != name), total.alias(name))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutriseg.operators.correlations import pair_correlations
 from nutriseg.operators.features import (
+    complete_rows,
     feature_vectors,
     scaled_names,
     scaled_rows,
@@ -94,3 +97,15 @@ WITH {complete_rows_cte()}
     f"CASE WHEN count(*) < 2 THEN 0.0 ELSE stddev_samp({x}) END AS stddev FROM ok"
     for j, x in enumerate(X)
 )
+
+
+def nutrient_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear and rank correlation of every pair of numeric features over complete rows."""
+    t = Tables(spark, tables_dir)
+    roles = t.roles
+    rows = complete_rows(t.food_products, roles).select(*roles.numeric).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = pair_correlations(rows, list(roles.numeric))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(found, "feature_a string, feature_b string, pearson double, spearman double")
