@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.operators.scoring import CentroidModel
+from nutriseg.sources.commits import commit_state, latest_state
 
 MODEL_CLASS = "nutriseg.CentroidModel"
 DEFAULT_PARAMS = {
@@ -84,3 +85,20 @@ def model_rows(spark: SparkSession, path: str, run_id: int | None) -> DataFrame:
     return read_model_data(spark, path).select(
         F.lit(run_id).cast("long").alias("run_id"), "cluster", "centre", "scaler_std"
     )
+
+
+def deploy_model(spark: SparkSession, model: CentroidModel, folder: str, params: dict | None = None) -> str:
+    """Save ``model`` as a new version below ``folder`` and switch to it with one commit record.
+
+    Until then, and when the save stops on the way, the version deployed before stays in use.
+    """
+    path = f"{folder}/versions/{uuid.uuid4().hex}"
+    save_model(spark, model, path, params)
+    commit_state(spark, folder, {"model": path})
+    return path
+
+
+def deployed_model(spark: SparkSession, folder: str) -> tuple[CentroidModel, dict] | None:
+    """The deployed model and its metadata, or nothing before the first one."""
+    path = latest_state(spark, folder)[1].get("model")
+    return load_model(spark, path) if path else None

@@ -65,8 +65,9 @@ def repair_units(products: DataFrame, path: str) -> DataFrame:
         repaired = F.when(rule == "kj_as_kcal", value / KJ_PER_KCAL).otherwise(value / 1000)
         corrections.append(F.struct(F.lit(c).alias("column_name"), value.alias("value"), repaired.alias("repaired"), rule.alias("rule")))
     rows = rows.withColumn("corrections", F.filter(F.array(*corrections), lambda x: x["rule"].isNotNull()))
-    fixed = {c: F.coalesce(F.get(F.filter("corrections", lambda x, c=c: x["column_name"] == c), 0)["repaired"], F.col(c)) for c in NUTRIENT_COLUMNS}
-    rows = rows.select(*[fixed[c].alias(c) if c in fixed else c for c in PRODUCT_COLUMNS], "corrections")
+    correction = lambda name: F.get(F.filter("corrections", lambda x: x["column_name"] == name), 0)["repaired"]
+    fixed = [F.coalesce(correction(c), F.col(c)).alias(c) if c in NUTRIENT_COLUMNS else F.col(c) for c in PRODUCT_COLUMNS]
+    rows = rows.select(*fixed, "corrections")
     rows.write.mode("errorifexists").parquet(path)
     return products.sparkSession.read.parquet(path).select("code", F.inline("corrections"))
 

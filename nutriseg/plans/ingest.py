@@ -12,22 +12,20 @@ so it is reduced to one row per file and broadcast after a size check.
 
 from __future__ import annotations
 
-import logging
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutriseg.functions.nutrients import all_of, is_writeback_leftover
 from nutriseg.operators.scoring import load_run, score_products
 from nutriseg.schema import LABEL_COLUMN, LOADED_COLUMNS, PRODUCT_COLUMNS
 from nutriseg.session import scratch_path
-from nutriseg.sources.catalog import add_label_column, append_rows, create_product_table
+from nutriseg.sources.catalog import add_label_column, create_product_table, replace_load
 from nutriseg.sources.export_lines import is_header, parse_export_lines, typed_fields
 from nutriseg.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 REJECTED = ("empty", "field_count", "bad_number")
 
 
@@ -165,35 +163,43 @@ def ingest_exports(
 ) -> DataFrame:
     """Load every listed, not yet loaded export file into ``database.table``.
 
-    Creates the database and table if absent, adds the label column if absent,
-    parses the lines once into a staging folder (cutting the lineage and making
-    the load restartable), quarantines rejected lines, appends accepted rows and
-    records the loaded files in a ledger table so a re-run loads nothing twice.
+    Creates the database, the tables and the label column if absent. Each load first notes
+    which files it takes, then writes its accepted rows and its rejected lines as one
+    partition each, and last records the files as loaded. A load that stopped on the way is
+    repeated under its own name and replaces what it had written, so every file counts once.
     Returns the accepted rows of this run with ``file_name`` and ``line_no``.
     """
-    name = create_product_table(spark, database, table, location)
+    name = create_product_table(spark, database, table, location, by_load=True)
     add_label_column(spark, name)
-    ledger = f"`{database}`.`{table}_loaded_files`"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {ledger} (file_name STRING, loaded_at TIMESTAMP) USING parquet "
-        f"LOCATION '{location}/{table}_loaded_files'"
-    )
-    quarantine = f"`{database}`.`{table}_quarantine`"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quarantine} (file_name STRING, line_no BIGINT, line STRING, reason STRING) "
-        f"USING parquet LOCATION '{location}/{table}_quarantine'"
-    )
-    todo = listed_lines(lines, export_files).join(spark.table(ledger).select("file_name"), "file_name", "left_anti")
+    columns = {
+        "planned_files": "file_name STRING, load_id STRING",
+        "loaded_files": "file_name STRING, load_id STRING, loaded_at TIMESTAMP",
+        "quarantine": "file_name STRING, line_no BIGINT, line STRING, reason STRING, load_id STRING",
+    }
+    planned, ledger, quarantine = (f"`{database}`.`{table}_{kind}`" for kind in columns)
+    for kind, ddl in columns.items():
+        by_load = "PARTITIONED BY (load_id) " if kind == "quarantine" else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}_{kind}` ({ddl}) USING parquet {by_load}LOCATION '{location}/{table}_{kind}'")
+    listed = listed_lines(lines, export_files)
+    new = listed.select("file_name").distinct().join(spark.table(planned), "file_name", "left_anti")
+    new.select("file_name", F.lit(uuid.uuid4().hex).alias("load_id")).write.insertInto(planned)
+    todo = spark.table(planned).join(spark.table(ledger), ["file_name", "load_id"], "left_anti")
+
     staging = f"{location}/_staging/{uuid.uuid4().hex[:12]}"
-    parsed_rows(todo).write.mode("errorifexists").parquet(staging)
+    parsed_rows(listed.join(todo.select("file_name"), "file_name", "left_semi")).write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-    rejected(staged).write.insertInto(quarantine)
-    good = accepted(staged)
-    append_rows(good.select(*PRODUCT_COLUMNS), name)
-    staged.select("file_name").distinct().select("file_name", F.current_timestamp().alias("loaded_at")).write.insertInto(ledger)
-    counts = staged.groupBy("status").count().collect()
-    log.info("ingest into %s: %s", name, {r["status"]: r["count"] for r in counts})
-    return good
+    for load in [r.load_id for r in todo.select("load_id").distinct().collect()]:  # this load, and any that stopped
+        files = todo.filter(F.col("load_id") == load).select("file_name", "load_id")
+        mine = staged.join(files.select("file_name"), "file_name", "left_semi")
+        replace_load(rejected(mine), quarantine, load)
+        replace_load(accepted(mine), name, load)
+        finish_load(files, ledger)
+    return accepted(staged)
+
+
+def finish_load(files: DataFrame, ledger: str) -> None:
+    """Record files as loaded: from here on their load is never repeated."""
+    files.withColumn("loaded_at", F.current_timestamp()).write.insertInto(ledger)
 
 
 def product_ingest_job(spark: SparkSession, tables_dir: str, location: str | None = None, database: str | None = None) -> DataFrame:
@@ -291,3 +297,31 @@ def incremental_rescore(
     merged = merge_by_code(t.food_products, good, labelled.select(*PRODUCT_COLUMNS))
     merged.write.mode("errorifexists").parquet(out_path or f"{base}/food_products")
     return labels
+
+
+def change_report(products: DataFrame, winners: DataFrame) -> DataFrame:
+    """What each winning export row would change among the stored rows of its code.
+
+    Returns ``code, stored_rows, status, changed_columns``; a column counts as changed when no
+    stored row of the code has the winning value. Null equals null, and NaN equals NaN.
+    """
+    others = [c for c in LOADED_COLUMNS if c != "code"]
+    stored = products.filter(~is_writeback_leftover() & (F.col("code") != 0)).select(*LOADED_COLUMNS)
+    new = winners.select("code", F.struct(*others).alias("new"))
+    equal = {c: F.col(c).eqNullSafe(F.col("new")[c]) for c in others}
+    found = stored.join(new, "code").groupBy("code").agg(
+        F.count("*").alias("stored_rows"),
+        F.bool_or(all_of(list(equal.values()))).alias("unchanged"),
+        F.array(*[F.when(~F.bool_or(same), F.lit(c)) for c, same in sorted(equal.items())]).alias("changed"),
+    )
+    status = F.when(F.col("stored_rows").isNull(), "new").when(F.col("unchanged"), "unchanged").otherwise("changed")
+    changed = F.when(status == "changed", F.array_compact("changed")).otherwise(F.array().cast("array<string>"))
+    report = winners.select("code").join(found, "code", "left")
+    return report.select("code", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), status.alias("status"), changed.alias("changed_columns"))
+
+
+def export_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For review before a merge: what the newest export row of each barcode would change in the product table."""
+    t = Tables(spark, tables_dir)
+    _, winners = upsert_winners(stage_exports(spark, t.product_csv_lines, t.export_files, scratch_path(spark, "change_report")))
+    return change_report(t.food_products, winners)

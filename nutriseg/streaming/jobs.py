@@ -27,12 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from nutriseg.functions.geometry import scaled
 from nutriseg.functions.nutrients import all_of, as_float, is_finite
 from nutriseg.operators.features import scaled_names
+from nutriseg.operators.label_table import merge_labels, read_labels
 from nutriseg.operators.scoring import CentroidModel, assign
 from nutriseg.schema import LABEL_COLUMN, LOADED_COLUMNS, PRODUCT_SCHEMA, FeatureRoles
 from nutriseg.sources.export_lines import is_header, parse_export_lines, typed_fields
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 LABELS_SCHEMA = "run_id bigint, code bigint, prediction int, written_at timestamp"
+ARRIVALS_SCHEMA = f"{LABELS_SCHEMA}, received_at timestamp"
 MANIFEST_SCHEMA = (
     "file_name string, exported_at timestamp, received_at timestamp, declared_lines bigint, sender string"
 )
@@ -90,7 +92,8 @@ def ingest_export_stream(
         seen = bspark.read.parquet(ledger).filter(F.col("batch_id") < batch_id).join(batch, "file_name", "left_semi")
         batches = [r.batch_id for r in seen.select("batch_id").distinct().collect()]
         if batches:
-            done = bspark.read.parquet(f"{out_dir}/lines").filter(F.col("batch_id").isin(batches))
+            loaded = "file_name string, line_no bigint, batch_id bigint"  # a batch of headers alone leaves no file to infer it from
+            done = bspark.read.schema(loaded).parquet(f"{out_dir}/lines").filter(F.col("batch_id").isin(batches))
             todo = todo.join(done, ["file_name", "line_no"], "left_anti")
         parsed = parse_export_lines(todo.filter(~is_header()))
         rows = parsed.select(
@@ -159,48 +162,21 @@ def label_upsert_stream(
     files_per_batch: int | None = None,
     once: bool = False,
 ) -> StreamingQuery:
-    """Keep the current label per code from the stream of label writes.
+    """Merge each batch of label writes into the keyed label table at ``out_dir``.
 
-    The state store holds one ordered ``max`` per code (newest succeeded run,
-    then latest write, then smaller label), so late or repeated rows can never
-    put an older label over a newer one.  Each batch's changed codes go to a
-    change log; :func:`read_label_table` folds it into the keyed table.
+    A merge compares a write with the stored label of its code, so late, repeated and
+    retried rows can never put an older label over a newer one, and no state is kept
+    between batches. :func:`read_label_table` reads the table at any time.
     """
-    runs = model_runs.filter(F.col("status") == "succeeded").select("run_id", "started_at")
     labels = _source(spark, landing_dir, LABELS_SCHEMA, files_per_batch)
-    best = F.max(
-        F.struct(
-            F.col("started_at"), F.col("run_id"), F.col("written_at"), (-F.col("prediction")).alias("neg"),
-            F.col("prediction"),
-        )
-    )
-    current = (
-        labels.filter(F.col("code").isNotNull())
-        .join(runs, "run_id")
-        .groupBy("code")
-        .agg(best.alias("w"))
-    )
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        _batch_write(batch, f"{out_dir}/changes", batch_id)
-
-    writer = current.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
-    return _run(writer, once=once)
+    runs = model_runs.select("run_id", "started_at", "status")
+    writer = labels.writeStream.foreachBatch(lambda batch, _: merge_labels(batch, runs, out_dir))
+    return _run(writer.option("checkpointLocation", checkpoint), once=once)
 
 
 def read_label_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The keyed current-label table: one row per code, folded from the change log."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    return (
-        changes.groupBy("code")
-        .agg(F.max("w").alias("w"))
-        .select(
-            "code",
-            F.col("w.run_id").alias("run_id"),
-            F.col("w.prediction").alias("prediction"),
-            F.col("w.written_at").alias("written_at"),
-        )
-    )
+    """The keyed current-label table: one row per code."""
+    return read_labels(spark, out_dir)
 
 
 def label_count_stream(
@@ -245,6 +221,44 @@ def read_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return changes.groupBy("run_id", "prediction", "window_start").agg(F.max("labels").alias("labels"))
 
 
+def bounded_label_count_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, max_lateness_hours: int = 24, files_per_batch: int | None = None, once: bool = False
+) -> None:
+    """Hourly counts of distinct label writes that arrived in time, with bounded state.
+
+    An arrival counts when it is received at most ``max_lateness_hours`` after it was
+    written, and not before. Files must land in the order in which rows were received.
+    Then no row that counts can be older than the newest write seen by more than that
+    time, so windows and writes behind it leave the state. A second query counts the
+    arrivals set aside. Both resume from ``checkpoint``.
+    """
+    arrivals = _source(spark, landing_dir, ARRIVALS_SCHEMA, files_per_batch)
+    delay = F.unix_micros("received_at") - F.unix_micros("written_at")
+    in_time = F.coalesce(delay.between(0, max_lateness_hours * 3_600_000_000), F.lit(False))
+    # Spark drops a row as old as the watermark itself; one more minute keeps it.
+    writes = arrivals.filter(in_time).withWatermark("written_at", f"{60 * max_lateness_hours + 1} minutes")
+    counts = (
+        writes.dropDuplicates(["run_id", "code", "prediction", "written_at"])
+        .groupBy("run_id", "prediction", F.window("written_at", "1 hour"))
+        .agg(F.count(F.lit(1)).alias("labels"))
+        .select("run_id", "prediction", F.col("window.start").alias("window_start"), "labels")
+    )
+
+    def save(folder: str):
+        return lambda batch, batch_id: _batch_write(batch, f"{out_dir}/{folder}", batch_id)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        _batch_write(batch.agg(F.count(F.lit(1)).alias("arrivals")), f"{out_dir}/set_aside", batch_id)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(save("changes")).option("checkpointLocation", f"{checkpoint}/counts"), once=once)
+    _run(arrivals.filter(~in_time).writeStream.foreachBatch(count).option("checkpointLocation", f"{checkpoint}/set_aside"), once=once)
+
+
+def read_set_aside(spark: SparkSession, out_dir: str) -> int:
+    """How many arrivals came too late, or before they were written."""
+    return spark.read.schema("arrivals long").parquet(f"{out_dir}/set_aside").agg(F.sum("arrivals")).first()[0] or 0
+
+
 # -- manifest and statistics -----------------------------------------------------------------
 
 def late_delivery_stream(
@@ -329,6 +343,8 @@ __all__ = [
     "read_label_table",
     "label_count_stream",
     "read_label_counts",
+    "bounded_label_count_stream",
+    "read_set_aside",
     "late_delivery_stream",
     "nutrient_stats_stream",
     "read_nutrient_stats",

@@ -6,6 +6,7 @@ import datetime as dt
 
 from helpers import product, products_table
 
+from nutriseg.operators.label_order import winning_labels
 from nutriseg.plans import labels, quality, runs
 from nutriseg.schema import LOADED_COLUMNS
 from nutriseg.sources.csv_files import read_export_csv
@@ -25,7 +26,7 @@ def test_latest_label_may_be_any_int(make_tables, spark):
     runs_rows = [(1, DAY, "succeeded"), (2, DAY + dt.timedelta(1), "succeeded"), (3, DAY + dt.timedelta(2), "failed")]
     written = [(1, 7, 5), (2, 7, 12000), (3, 7, 1), (1, 8, -1), (1, 8, -1), (1, 9, 2147483647), (1, 9, -2147483648), (1, None, 3)]
     table = spark.createDataFrame([(r, c, p, DAY) for r, c, p in written], "run_id long, code long, prediction int, written_at timestamp")
-    found = labels.winning_labels(table, spark.createDataFrame(runs_rows, "run_id long, started_at timestamp, status string"))
+    found = winning_labels(table, spark.createDataFrame(runs_rows, "run_id long, started_at timestamp, status string"))
     assert {(r.code, r.prediction) for r in found.collect()} == {(7, 12000), (8, -1), (9, -2147483648)}
 
 

@@ -95,7 +95,7 @@ def test_validation_split_and_scoring_report(spark, sf001, tmp_path):
 
 
 def test_current_label_is_a_hash_aggregate(spark, sf001):
-    from nutriseg.plans.labels import winning_labels
+    from nutriseg.operators.label_order import winning_labels
     from nutriseg.sources.tables import Tables
 
     t = Tables(spark, sf001)

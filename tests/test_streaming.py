@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 from compare import assert_same_rows
 from nutriseg.operators.scoring import CentroidModel
-from nutriseg.plans.labels import winning_labels
+from nutriseg.operators.label_order import winning_labels
 from nutriseg.schema import FeatureRoles
 from nutriseg.streaming import jobs
 
@@ -151,3 +153,38 @@ def test_nutrient_stats_and_late_deliveries_streams(spark, tmp_path):
         jobs.late_delivery_stream(spark, mland, sink, mck, files_per_batch=1, once=True)
     got = sorted((r["file_name"], r["delay_hours"]) for r in spark.read.parquet(sink).collect())
     assert got == [("b.csv", 30.0), ("b.csv", 50.0)]
+
+
+def test_export_ingest_when_a_header_lands_first(spark, tmp_path):
+    from nutriseg.schema import EXPORT_HEADER
+
+    t0 = dt.datetime(2026, 1, 1)
+    manifest = spark.createDataFrame([("a.csv", t0, t0, 2, "feed-north")], jobs.MANIFEST_SCHEMA)
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    data = ",".join(["5", "p"] + ["1"] * 15 + ["Snacks"])
+    for n, text in enumerate([EXPORT_HEADER, data], 1):
+        spark.createDataFrame([("a.csv", n, text)], jobs.LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"arrival={n}"))
+        jobs.ingest_export_stream(spark, landing, manifest, out, ck, files_per_batch=1)
+    assert [(r.line_no, r.code) for r in jobs.read_ingested(spark, out).collect()] == [(2, 5)]
+
+
+def test_bounded_label_counts_over_restarts(spark, tmp_path):
+    rng = random.Random(4)
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    hours = lambda x: dt.timedelta(hours=x)
+    rows = []
+    for i in range(600):
+        written = t0 + hours(rng.uniform(0, 200))
+        for delay in rng.choices([0, 0.1, 5, 23.9, 24, 24.0001, 90, -0.1], k=rng.choice([1, 1, 2])):
+            rows.append((i % 2, i % 50 or None, i % 3, written, written + hours(delay)))
+    rows.sort(key=lambda r: r[4])
+    landing, out, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    for i in range(6):
+        spark.createDataFrame(rows[i * len(rows) // 6 : (i + 1) * len(rows) // 6], jobs.ARRIVALS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"piece={i}"))
+        if i % 2:
+            jobs.bounded_label_count_stream(spark, landing, out, ck, files_per_batch=1)
+    in_time = lambda r: dt.timedelta(0) <= r[4] - r[3] <= hours(24)
+    writes = {r[:4] for r in rows if in_time(r)}
+    want = Counter((run, label, written.replace(minute=0, second=0, microsecond=0, tzinfo=None)) for run, _, label, written in writes)
+    assert {(r.run_id, r.prediction, r.window_start): r.labels for r in jobs.read_label_counts(spark, out).collect()} == want
+    assert jobs.read_set_aside(spark, out) == sum(not in_time(r) for r in rows)
