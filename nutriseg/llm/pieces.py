@@ -24,7 +24,8 @@ from nutriseg.sources.tables import read_table
 
 SPACE = "▁"
 END = b"\xfe"  # between words; no UTF-8 text holds it
-WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+MARKS = ".,;:!?)\"'|$#&%*"
+BATCH_WORDS = 50_000  # matched at a time; more no longer fit the processor's cache
 ENCODED = "doc_id long, ids binary, decoded string"
 
 
@@ -43,8 +44,13 @@ class PieceModel:
         pieces = [m.id_to_piece(int(i)) for i in self.ids]
         rank = {p: r for r, p in enumerate(pieces)}
         self.unknown = len(pieces)
-        # Words meet at a space mark unless a piece has one behind another character.
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
+        # Words meet at a space mark unless a piece has one behind another character, and end
+        # before a punctuation mark that no piece has behind a letter.
+        by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
+        behind = {b for p in pieces for a, b in zip(p, p[1:]) if a.isalpha()}
+        marks = re.escape("".join(c for c in MARKS if c not in behind) or SPACE)
+        letters = rf"{SPACE}*[^{SPACE}{marks}]*[^\W\d_](?=[{marks}])"
+        self.parts = re.compile(f"{letters}|{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if by_word else r"(?s:.+)")
         pairs = sorted(
             (rank[p[:i]] * (self.unknown + 1) + rank[p[i:]], r)
             for p, r in rank.items()
@@ -68,9 +74,11 @@ class PieceModel:
         self.raw = [p.replace(SPACE, " ").encode() for p in pieces]
         self.sizes = np.array([*map(len, self.raw), 0])
         self.usable = np.flatnonzero(reachable[:-1])
-        self.width = int(self.sizes.max())
-        self.search = np.array([self.raw[i] for i in self.usable], f"S{self.width + 1}")
-        self.beyond = np.array([self.raw[i] + b"\xff" for i in self.usable], f"S{self.width + 1}")
+        # Pieces in blocks of eight bytes, each block a number, and the bits of it that count.
+        self.width = -(-int(self.sizes.max()) // 8) * 8
+        block = lambda fill: np.array([fill(self.raw[i]).ljust(self.width, b"\0") for i in self.usable], f"S{self.width}")
+        numbers = lambda strings: strings.view(np.uint8).reshape(len(strings), -1).view(">u8").astype(np.uint64).T.copy()
+        self.blocks, self.masks = numbers(block(lambda raw: raw)), numbers(block(lambda raw: b"\xff" * len(raw)))
         self.bytes_of = {int(i): r for i, r in zip(self.ids, self.raw)} | {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.cache_bytes, self.used, self.words = cache_bytes, 0, {}
 
@@ -102,16 +110,26 @@ class PieceModel:
         return stands
 
     def edges(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Every place where a piece can stand in ``text``: where it starts, and its rank."""
-        padded = np.frombuffer(text + bytes(self.width), np.uint8)
-        windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.width)[: len(text)])
-        suffixes = windows.view(f"S{self.width}").ravel()
-        order = np.argsort(suffixes, kind="stable")
-        ranked = suffixes[order]
-        low, high = np.searchsorted(ranked, self.search), np.searchsorted(ranked, self.beyond)
-        found = high - low
-        at = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
-        return order[at], np.repeat(self.usable, found)
+        """Every place where a piece can stand in ``text``: where it starts, and its rank.
+
+        Suffixes are sorted by their first eight bytes. A longer piece's range is that of its
+        first eight bytes, and the others are compared there.
+        """
+        padded = text + bytes(self.width + 16 - len(text) % 8)
+        heads = np.empty(len(padded) - 8, np.uint64)
+        for i in range(8):
+            heads[i::8] = np.frombuffer(padded, ">u8", len(heads) // 8, i)
+        order = np.argsort(heads[: len(text)])
+        ranked = heads[order]
+        low = np.searchsorted(ranked, self.blocks[0])
+        found = np.searchsorted(ranked, self.blocks[0] | ~self.masks[0], "right") - low
+        piece = np.repeat(np.arange(len(found)), found)
+        start = order[np.repeat(low - np.cumsum(found) + found, found) + np.arange(len(piece))]
+        fits = np.ones(len(piece), bool)
+        long = np.flatnonzero(self.masks[1:2].any(0)[piece]) if len(self.masks) > 1 else piece[:0]
+        for i in range(1, len(self.masks)):
+            fits[long] &= (heads[start[long] + 8 * i] & self.masks[i][piece[long]]) == self.blocks[i][piece[long]]
+        return start[fits], self.usable[piece[fits]]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, as little-endian unsigned 32-bit integers."""
@@ -133,7 +151,7 @@ class PieceModel:
         piece = np.concatenate([piece, np.full(len(odd), self.unknown)])
         end = start + np.where(piece == self.unknown, wide[start], self.sizes[piece])
         depth = end - base[start]
-        order = np.argsort(depth, kind="stable")
+        order = np.argsort(depth.astype(np.min_scalar_type(int(depth.max(initial=0)))), kind="stable")
         start, piece, end, depth = start[order], piece[order], end[order], depth[order]
         last = np.full(len(text) + 1, -1)
         origin = np.zeros(len(text) + 1, np.int64)
@@ -168,11 +186,13 @@ class PieceModel:
         if self.used > self.cache_bytes:
             self.used, self.words = 0, {}
         marked = [self.library.normalize(t) for t in texts]
-        words = [WORDS.findall(t) if self.by_word else [t] * bool(t) for t in marked]
+        words = [self.parts.findall(t) for t in marked]
         new = list(set().union(*words).difference(self.words))
-        for word, ids in zip(new, self.encode_words(new) if new else []):
-            self.words[word] = ids
-            self.used += 200 + len(word) + len(ids)
+        for i in range(0, len(new), BATCH_WORDS):
+            part = new[i : i + BATCH_WORDS]
+            for word, ids in zip(part, self.encode_words(part)):
+                self.words[word] = ids
+                self.used += 200 + len(word) + len(ids)
         ids = self.words.__getitem__
         return [b"".join(map(ids, w)) for w in words]
 
