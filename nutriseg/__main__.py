@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from nutriseg.plans import clustering, features, ingest, labels, quality, runs, scored
+from nutriseg.plans import clustering, features, gaps, ingest, labels, lifecycle, quality, runs, scored
 
-MODULES = (features, scored, clustering, labels, quality, ingest, runs)
+MODULES = (features, gaps, scored, clustering, lifecycle, labels, quality, ingest, runs)
 
 
 def jobs() -> dict:
