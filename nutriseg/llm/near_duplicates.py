@@ -16,11 +16,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutriseg.llm.components import connected_components
-from nutriseg.llm.rows import join_groups, text_slices, texts_of
+from nutriseg.llm.rows import join_groups, sieve, text_slices, texts_of
 from nutriseg.session import staged
 from nutriseg.sources.tables import read_table
 
@@ -74,14 +74,19 @@ def signatures(rows: DataFrame, width: int) -> DataFrame:
     return rows.select("row", "text").mapInArrow(run, SIGNATURES)
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Edges from every node to the smallest node it shares a band with."""
+def bands() -> Column:
+    """One hash for each band of the column ``signature``."""
     size = 2 * BAND_WIDTH
     band = lambda i: F.xxhash64(i, F.substring("signature", i * size + 1, F.lit(size)))
-    keys = nodes.select("row", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)
+
+
+def candidates(nodes: DataFrame) -> DataFrame:
+    """Edges from every node to the smallest node it shares a band with."""
+    keys = nodes.select("row", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("row").alias("first"), F.count("*").alias("n")).filter("n > 1")
     shared = staged(shared, "shared-bands")
-    return join_groups(keys, shared, ["band"], "n").select(F.col("row").alias("u"), F.col("first").alias("v")).filter("u > v").distinct()
+    return join_groups(sieve(keys, shared, "band"), shared, ["band"], "n").select(F.col("row").alias("u"), F.col("first").alias("v")).filter("u > v").distinct()
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -133,7 +138,8 @@ def links(cells: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFr
         linked = ids[order] != lowest
         return pa.table({"u": ids[order][linked], "v": lowest[linked]})
 
-    texts = rows.select("row", "text").join(staged(cells, "cells"), "row")
+    cells = staged(cells, "cells")
+    texts = sieve(rows.select("row", "text"), cells, "row").join(cells, "row")
     return staged(texts.groupBy("component", "left", "right").applyInArrow(link, "u long, v long"), "links")
 
 
@@ -175,14 +181,14 @@ def similar_rows(rows: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     least ``percent`` (80 or more) of the union. ``group`` is the smallest row that links
     lead to. Texts without words, null or not, are linked with nothing.
     """
-    marks = staged(signatures(rows, width), "signatures")
-    sets = marks.filter("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("node"), F.count("*").alias("n"))
-    sets = staged(sets, "shingle-sets")
-    nodes = staged(marks.join(sets.select(F.col("node").alias("row")), "row"), "nodes")
+    marks = staged(signatures(rows, width).select("row", "n_shingles", "set_key", bands().alias("bands")), "signatures")
+    first = F.min(F.struct("row", "n_shingles", "bands")).alias("first")
+    sets = staged(marks.filter("n_shingles > 0").groupBy("set_key").agg(first, F.count("*").alias("n")), "shingle-sets")
+    nodes, sets = sets.select("first.*"), sets.select("set_key", F.col("first.row").alias("node"), "n")
     clusters = connected_components(candidates(nodes))
     groups = connected_components(confirm(rows, nodes, clusters, width, percent))
     named = sets.join(groups, "node", "left").select("set_key", "n", F.coalesce("component", "node").alias("group"))
-    found = join_groups(marks.drop("signature"), named, ["set_key"], "n").select("row", "n_shingles", "group")
+    found = join_groups(marks.drop("bands"), named, ["set_key"], "n").select("row", "n_shingles", "group")
     return found.unionByName(marks.filter("n_shingles = 0").select("row", "n_shingles", F.col("row").alias("group")))
 
 

@@ -28,6 +28,16 @@ def test_exact_duplicates_at_several_fan_ins(spark):
         assert {tuple(r) for r in exact_duplicates(frame(spark), fan_in).collect()} == want
 
 
+def test_sieve_keeps_every_wanted_row_and_drops_most_others(spark):
+    found = spark.range(-1000, 20000).withColumn("extra", F.lit("x"))
+    wanted = found.filter("id % 50 = 0").select("id")
+    passed = rows.sieve(found, wanted, "id")
+    assert passed.columns == found.columns
+    ids = [r.id for r in passed.collect()]
+    assert len(ids) == len(set(ids)) and set(range(-1000, 20000, 50)) <= set(ids) and len(ids) < 500
+    assert rows.sieve(found, wanted.limit(0), "id").count() == 0
+
+
 def components(nodes, links):
     name = {n: n for n in nodes}
     for a, b in links:
