@@ -20,6 +20,7 @@ from nutriseg.plans.ingest import ingest_exports
 from nutriseg.schema import LABEL_COLUMN, PRODUCT_COLUMNS, FeatureRoles
 from nutriseg.session import scratch_path, staged
 from nutriseg.sources.catalog import replace_load
+from nutriseg.sources.commits import commit_state, latest_state
 from nutriseg.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -27,27 +28,55 @@ log = logging.getLogger(__name__)
 LABEL_LOAD = "labels"  # the part of the product table that holds its label rows
 
 
-def train_and_label(products: DataFrame, roles: FeatureRoles, model_folder: str, k: int = 2, max_iter: int = MAX_ITER, tol: float = TOL) -> DataFrame:
-    """Fit k-means from the first ``k`` distinct vectors, deploy the model and return ``code, prediction``.
+SUMMARY = "rows long, excluded_rows long, k int, iterations int, cost double, silhouette double"
 
-    Without complete rows there is no model and there are no labels.
+
+def train(products: DataFrame, roles: FeatureRoles, model_folder: str, k: int = 2, max_iter: int = MAX_ITER, tol: float = TOL, strict: bool = False) -> tuple[DataFrame, tuple | None]:
+    """Fit k-means from the first ``k`` distinct vectors and deploy the model.
+
+    Returns the labels ``code, prediction`` and a row of ``SUMMARY``. Without complete rows there
+    is no model, no label and no summary. A ``strict`` run fails before it writes anything when
+    there are fewer than ``k`` distinct vectors.
     """
     spark = products.sparkSession
     rows = complete_rows(products, roles).select("code", *roles.numeric).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if rows.isEmpty():
-            return spark.createDataFrame([], "code long, prediction int")
+        if rows.isEmpty() and not strict:
+            return spark.createDataFrame([], "code long, prediction int"), None
         stats = complete_stats(rows, roles, products.count())
         names = scaled_names(len(roles.numeric))
         vectors = rows.select("code", *[x.alias(n) for x, n in zip(scaled(roles.numeric, stats.deviations), names)])
-        found = lloyd(vectors, names, list(enumerate(first_distinct_vectors(vectors, names, k))), max_iter, tol)
+        starts = first_distinct_vectors(vectors, names, k)
+        if strict and len(starts) < k:
+            raise ValueError(f"{len(starts)} distinct vectors are too few for {k} clusters")
+        found = lloyd(vectors, names, list(enumerate(starts)), max_iter, tol)
         silhouette = fused_silhouettes(vectors, {0: (names, found.centres, found.moments)})[0]
         log.info("trained on %d products in %d updates: silhouette %s", stats.n, found.iterations, silhouette)
         labels = staged(assign(vectors, names, found.centres).select("code", F.col("prediction").cast("int")), "labels")
         deploy_model(spark, CentroidModel(None, stats.deviations, found.centres), model_folder, {"k": k, "maxIter": max_iter, "tol": tol, "silhouette": silhouette})
     finally:
         rows.unpersist()
-    return labels
+    return labels, (stats.n, stats.excluded, len(starts), found.iterations, float(sum(found.costs.values())), silhouette)
+
+
+def cluster_training_job_summary(spark: SparkSession, tables_dir: str, location: str | None = None, k: int = 2) -> DataFrame:
+    """Train on today's products from a defined start and sum the run up in one row.
+
+    The model is deployed in ``location/model``. The labels are a new table, which a commit
+    record then makes the current one (``current_labels``).
+    """
+    t = Tables(spark, tables_dir)
+    location = location or scratch_path(spark, "training_summary")
+    labels, summary = train(t.food_products, t.roles, f"{location}/model", k, strict=True)
+    path = f"{location}/labels/{uuid.uuid4().hex}"
+    labels.write.mode("errorifexists").parquet(path)
+    commit_state(spark, location, {"labels": path})
+    return spark.createDataFrame([summary], SUMMARY)
+
+
+def current_labels(spark: SparkSession, location: str) -> DataFrame:
+    """``code, prediction`` as the latest complete training run at ``location`` wrote them."""
+    return spark.read.parquet(latest_state(spark, location)[1]["labels"])
 
 
 def export_to_labels_job(spark: SparkSession, tables_dir: str, location: str | None = None, database: str | None = None) -> DataFrame:
@@ -62,7 +91,8 @@ def export_to_labels_job(spark: SparkSession, tables_dir: str, location: str | N
     ingest_exports(spark, t.product_csv_lines, t.export_files, database, location)
     name = f"`{database}`.`food_products`"
     loaded = spark.table(name).filter(F.col("load_id") != LABEL_LOAD)
-    replace_load(train_and_label(loaded, t.roles, f"{location}/model"), name, LABEL_LOAD)
+    labels, _ = train(loaded, t.roles, f"{location}/model")
+    replace_load(labels, name, LABEL_LOAD)
     return spark.table(name).select(*PRODUCT_COLUMNS)
 
 
