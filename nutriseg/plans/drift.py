@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nutriseg.functions.nutrients import as_float, is_finite
 from nutriseg.operators.ordering import running_total
-from nutriseg.plans.ingest import accepted, listed_lines, parsed_rows
+from nutriseg.plans.ingest import listed_lines, parsed_rows
 from nutriseg.session import staged
 from nutriseg.sources.tables import Tables
 
@@ -59,7 +59,9 @@ def export_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     features = t.roles.numeric
-    rows = staged(accepted(parsed_rows(listed_lines(t.product_csv_lines, t.export_files))), "export-rows")
+    parsed = parsed_rows(listed_lines(t.product_csv_lines, t.export_files)).select("file_name", "status", *features)
+    # Staged before the filter, which would otherwise split each line anew for every field it judges.
+    rows = staged(parsed, "export-rows").filter(F.col("status") == "ok")
     new = staged(value_counts(rows, features, ["file_name"]), "export-values")
     drift = largest_gaps(new, value_counts(t.food_products, features, []))
     sizes = rows.groupBy("file_name").agg(F.count("*").alias("rows"))

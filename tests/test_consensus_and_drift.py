@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from nutriseg.plans import drift
 from nutriseg.plans.consensus import CONSENSUS_LABELS_SQL, consensus_labels
 from nutriseg.plans.drift import export_drift_report, largest_gaps
 from nutriseg.schema import LOADED_COLUMNS, NUTRIENT_COLUMNS
@@ -87,3 +88,10 @@ def test_drift_report_matches_plain_python(spark, odd_dir):
     assert found.keys() == want.keys()
     for k, v in want.items():
         assert found[k] == pytest.approx(v), k
+
+
+def test_drift_report_splits_each_line_once(spark, sf0001, monkeypatch, capsys):
+    staged = drift.staged
+    monkeypatch.setattr(drift, "staged", lambda df, label: (df.explain(), staged(df, label))[1])
+    export_drift_report(spark, sf0001)
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 1
