@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutriseg.operators.sieve import sieve
+
 # A group is hot when it holds more than one row in so many; there are never more hot groups than this.
 HOT_SHARE = 1000
-SIEVE_BITS = 1 << 25
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -42,17 +43,3 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str)
     hot = F.broadcast(groups.filter(F.col(size) * HOT_SHARE > total))
     rest = groups.filter(F.col(size) * HOT_SHARE <= total)
     return rows.join(hot, keys).unionByName(rows.join(hot.select(*keys), keys, "left_anti").join(rest, keys))
-
-
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most of the ``rows`` whose ``key`` is not in ``wanted``, before a join that shuffles them.
-
-    Every wanted key sets one of ``SIEVE_BITS`` bits, and rows pass when their bit is set. The
-    bits are broadcast, 64 a row, so at most ``SIEVE_BITS / 64`` rows whatever the input. No
-    wanted row is lost; the join that follows drops the few others that pass.
-    """
-    place = F.pmod(F.xxhash64(key), F.lit(SIEVE_BITS))
-    word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64({key}), 64) AS INT))")
-    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
-    passed = rows.join(F.broadcast(words), word == F.col("sieve_word")).filter(F.col("sieve_bits").bitwiseAND(bit) != 0)
-    return passed.select(*rows.columns)

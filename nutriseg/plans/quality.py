code_conflicts: shuffle whole rows only for codes that repeat

Symptom: code_conflicts shuffled 349 MB for a product table of 40 MB.
Evidence: every product row went through two shuffles, one to collapse equal rows (118 MB) and one with the least and greatest value of each column per code (231 MB), though a code with a single row cannot be in conflict.
Fix: count rows per code first, which shuffles codes only, and let the existing sieve drop rows of codes that do not repeat before either shuffle. The sieve's broadcast has a fixed upper size. It moved to nutriseg.operators, unchanged, so that catalogue jobs can use it. The table is scanned twice now.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 612 -> 375 s, shuffle 3.50 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.96 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 1812 -> 1222 s, shuffle 21.09 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 5.74 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 537 -> 554 MB; with hot keys, at 1 GB of input CPU 493 -> 388 s, shuffle 3.47 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.93 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from nutriseg.functions.nutrients import FLOAT_MAX, POS_INF, is_writeback_leftover
 from nutriseg.functions.tags import category_tags as tags_of
 from nutriseg.operators.features import complete_rows
+from nutriseg.operators.sieve import sieve
 from nutriseg.schema import LOADED_COLUMNS, NUTRIENT_COLUMNS, PRODUCT_COLUMNS, PRODUCT_NAME_WIDTH
 from nutriseg.session import scratch_path
 from nutriseg.sources.tables import Tables
@@ -231,17 +232,20 @@ SELECT v.code, v.rows, v.versions, d.differing_columns FROM v JOIN d ON v.code =
 def code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Barcodes with two or more distinct loaded rows, and the columns that disagree.
 
-    Versions are counted after collapsing equal rows (one partial aggregate over
-    all 18 loaded columns).  A column differs when its min and max differ, or
-    when it is null in some rows and set in others -- min, max and counts are
-    all partial aggregates, so even a code with millions of rows is combined per
-    task and no per-code value list is ever built.
+    A code with a single row has one version, so only codes are shuffled to find
+    those that repeat; whole rows follow for these alone.  Versions are counted
+    after collapsing equal rows (one partial aggregate over all 18 loaded
+    columns).  A column differs when its min and max differ, or when it is null in
+    some rows and set in others -- min, max and counts are all partial aggregates,
+    so even a code with millions of rows is combined per task and no per-code
+    value list is ever built.
     """
     t = Tables(spark, tables_dir)
     p = t.food_products.filter(
         F.col("code").isNotNull() & (F.col("code") != 0) & ~is_writeback_leftover()
     )
-    versions = p.groupBy(*LOADED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = p.groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    versions = sieve(p, repeated, "code").groupBy(*LOADED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     others = [c for c in LOADED_COLUMNS if c != "code"]
     aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")]
     for i, c in enumerate(others):

@@ -21,3 +21,20 @@ def product(code, values, name="p", categories="Snacks", prediction=None):
 
 def products_table(rows):
     return rows, PRODUCT_SCHEMA
+
+
+def shuffled_bytes(df):
+    """Collect ``df`` and return its rows with the bytes, before compression, that its shuffles moved."""
+
+    def moved(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return moved(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return moved(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(moved(children.apply(i)) for i in range(children.size()))
+
+    rows = df.collect()
+    return rows, moved(df._jdf.queryExecution().executedPlan())
