exact_duplicate_products: shuffle whole rows only when their hash repeats

Symptom: exact_duplicate_products shuffled 134 MB for a product table of 40 MB.
Evidence: grouping by all 19 columns sent 1,195,475 of 1,200,000 rows whole through the shuffle, though only 35,472 distinct rows have copies.
Fix: count the rows of each row hash first, which shuffles hashes only, and drop rows whose hash does not repeat with the sieve of bounded size. The rest are still grouped by all columns, so a hash shared by different rows does no harm. The table is scanned twice now.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 253 -> 239 s, shuffle 1.34 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.89 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 682 -> 574 s, shuffle 8.04 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 5.31 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 638 -> 575 MB; with hot keys, at 1 GB of input CPU 203 -> 230 s, shuffle 1.32 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.86 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -201,12 +201,17 @@ FROM food_products GROUP BY ALL HAVING count(*) >= 2
 def exact_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows stored more than once (equal in all 19 columns), with their copy counts.
 
-    A group of copies, however large, is one key of a partial aggregate: each
-    task counts its share before the shuffle.
+    Equal rows have equal hashes, so a row whose hash occurs once has no copy.
+    Only hashes are shuffled to find those that repeat; whole rows follow for
+    these alone.  A group of copies, however large, is one key of a partial
+    aggregate: each task counts its share before the shuffle.
     """
     t = Tables(spark, tables_dir)
+    rows = t.food_products.withColumn("row_hash", F.xxhash64(*PRODUCT_COLUMNS))
+    repeated = rows.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     return (
-        t.food_products.groupBy(*PRODUCT_COLUMNS)
+        sieve(rows, repeated, "row_hash")
+        .groupBy(*PRODUCT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

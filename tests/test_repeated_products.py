@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import product, products_table, shuffled_bytes
 
-from nutriseg.plans.quality import code_conflicts
+from nutriseg.plans.quality import code_conflicts, exact_duplicate_products
 
 NAN = float("nan")
 ODD = [
@@ -44,3 +44,14 @@ def test_codes_with_one_row_are_not_shuffled_whole(spark, single_products):
     rows, size = shuffled_bytes(code_conflicts(spark, single_products))
     assert [(r.code, r.rows, r.versions) for r in rows] == [(2, 2, 2)]
     assert size < 3000 * 100
+
+
+def test_copies_of_odd_rows(spark, make_tables):
+    found = exact_duplicate_products(spark, make_tables(food_products=products_table(ODD))).collect()
+    assert sorted((r.code or -1, r.prediction or 0, r.copies) for r in found) == [(-1, 0, 2), (-1, 0, 3), (2, 0, 2), (3, 1, 2), (5, 1, 2)]
+
+
+def test_rows_without_a_copy_are_not_shuffled_whole(spark, single_products):
+    rows, size = shuffled_bytes(exact_duplicate_products(spark, single_products))
+    assert [(r.code, r.copies) for r in rows] == [(1, 2)]
+    assert size < 3000 * 100
